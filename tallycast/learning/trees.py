@@ -1,0 +1,163 @@
+"""Choosing the splits of one tree from histograms of gradients.
+
+Nothing here sees a whole table. A tree is grown by asking for the summed histograms of some of
+its nodes, and `tallycast.learning.boosting` has Spark answer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+
+UNLIMITED = -1
+MIN_LEAF_HESSIAN = 1e-3
+MIN_RELATIVE_GAIN = 1e-10
+GRADIENT, HESSIAN, ROWS = range(3)  # The three sums that a histogram holds per node and bin.
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """Size and regularisation of a boosted model. Fitting draws no random numbers, so there is no seed."""
+
+    n_trees: int = 500
+    learning_rate: float = 0.05
+    max_depth: int = UNLIMITED
+    max_leaves: int = 31
+    min_leaf_rows: int = 20
+    l1_penalty: float = 0.0
+    l2_penalty: float = 0.0
+
+    def recipe(self) -> BoostingSettings:
+        """What decides each tree. Settings with one recipe differ only in how many of its trees they use."""
+        reachable = self.max_leaves if self.max_depth == UNLIMITED else 2**self.max_depth
+        return replace(self, n_trees=0, max_leaves=min(self.max_leaves, reachable))
+
+
+class Bins:
+    """Numbers the bins of all columns consecutively, numeric columns first. A split is named by a bin.
+
+    A numeric split sends its own and all lower bins left. A categorical column has a bin per
+    one-hot slot, plus one for unseen values, and a split sends just its own bin left. That is the
+    split on the slot itself, without a column for every slot.
+    """
+
+    def __init__(self, numeric_edges: Sequence[Sequence[float]], slot_counts: Sequence[int] = ()):
+        self.numeric_edges, self.slot_counts = [list(edges) for edges in numeric_edges], list(slot_counts)
+        self.edges = [np.asarray(edges, float) for edges in (*numeric_edges, *map(range, slot_counts))]
+        widths = [len(edges) + 1 for edges in self.edges]
+        self.size, self.n_numeric = sum(widths), len(numeric_edges)
+        self.starts = np.cumsum([0, *widths])
+        self.column = np.repeat(np.arange(len(widths)), widths)
+        is_slot, bin_no = self.column >= self.n_numeric, np.arange(self.size)
+        self.lowest_left = np.where(is_slot, bin_no, self.starts[self.column])
+        slot_no = bin_no - self.starts[self.n_numeric] - (self.column - self.n_numeric)
+        self.encoded_feature = np.where(is_slot, self.n_numeric + slot_no, self.column)
+
+    def encode(self, features: np.ndarray) -> np.ndarray:
+        """The bin of every cell."""
+        binned = np.empty(features.shape, np.min_scalar_type(self.size))
+        for column, edges in enumerate(self.edges):
+            binned[:, column] = self.starts[column] + edges.searchsorted(features[:, column])
+        return binned
+
+    def goes_left(self, bin_no: np.ndarray, split: np.ndarray | int) -> np.ndarray:
+        return (self.lowest_left[split] <= bin_no) & (bin_no <= split)
+
+    def left_sums(self, histograms: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Turn histograms, in place, into the sums of the rows that each split would send left."""
+        numeric = histograms[..., : self.starts[self.n_numeric]]
+        numeric[..., self.starts[1 : self.n_numeric]] -= totals[..., None]
+        np.cumsum(numeric, axis=-1, out=numeric)
+        return histograms
+
+
+class Tree(NamedTuple):
+    """Arrays by node. A node's left `child` is followed by its right one; leaves have the child 0."""
+
+    split: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+    rows: np.ndarray
+    gain: np.ndarray
+
+
+# Given the splits and children so far and some of the newest nodes: their sums by [kind, node, bin].
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def _shrunk_gradient(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    gradient, penalty = sums[GRADIENT], settings.l1_penalty
+    return gradient - gradient.clip(-penalty, penalty) if penalty else gradient
+
+
+def _curvature(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    return sums[HESSIAN] + (settings.l2_penalty + 1e-15)
+
+
+def _best_splits(left: np.ndarray, totals: np.ndarray, settings: BoostingSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best split and its second-order gain (Chen and Guestrin 2016), 0 if none helps."""
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return _shrunk_gradient(sums, settings) ** 2 / _curvature(sums, settings)
+
+    right = totals[..., None] - left
+    allowed = np.minimum(left[ROWS], right[ROWS]) >= settings.min_leaf_rows
+    allowed &= np.minimum(left[HESSIAN], right[HESSIAN]) >= MIN_LEAF_HESSIAN
+    merits = (merit(left) + merit(right)) * allowed
+    split = merits.argmax(axis=1)
+    best = merits[np.arange(len(split)), split]
+    gain = best - merit(totals)
+    return split, np.where(gain > MIN_RELATIVE_GAIN * best, gain, 0.0)
+
+
+def grow_tree(measure: Measure, bins: Bins, settings: BoostingSettings) -> Tree:
+    """Grow a tree best leaf first, with one call of `measure` per level rather than per leaf.
+
+    A split's priority is the smallest gain on its path from the root. Each level expands the nodes
+    whose priority is still within the leaf budget, and splits that drop out of it later are
+    pruned. Only the smaller child of a split is measured; the larger is its parent minus that.
+    """
+    newest = np.zeros(1, int)
+    split, child, gain, priority = np.zeros(1, int), np.zeros(1, int), np.zeros(1), np.full(1, np.inf)
+    histograms = measure(split, child, newest)
+    totals = histograms[..., : bins.starts[1]].sum(axis=-1)
+    left, depth = bins.left_sums(histograms, totals), 0
+    while True:
+        split[newest], gain[newest] = _best_splits(left, totals[:, newest[0] :], settings)
+        priority[newest] = np.minimum(priority[newest], gain[newest])
+        affordable = np.argsort(-priority, kind="stable")[: settings.max_leaves - 1]
+        inner = np.sort(affordable[priority[affordable] > 0])
+        parents = inner[inner >= newest[0]]
+        if not parents.size:
+            break
+        left = left[:, parents - newest[0]]
+        pair = np.arange(len(parents))
+        child[parents] = len(split) + 2 * pair
+        newest = len(split) + np.arange(2 * len(parents))
+        new_totals = left[:, pair, split[parents]].repeat(2, axis=1)
+        new_totals[:, 1::2] = totals[:, parents] - new_totals[:, ::2]
+        totals = np.concatenate([totals, new_totals], axis=1)
+        priority = np.concatenate([priority, priority[parents].repeat(2)])
+        split, child, gain = (np.concatenate([nodes, np.zeros(len(newest), int)]) for nodes in (split, child, gain))
+        depth += 1
+        if depth == settings.max_depth:
+            break
+        smaller = 2 * pair + (new_totals[ROWS, ::2] > new_totals[ROWS, 1::2])
+        measured = bins.left_sums(measure(split, child, newest[smaller]), new_totals[:, smaller])
+        larger, left = left - measured, np.empty((3, len(newest), bins.size))
+        left[:, smaller], left[:, smaller ^ 1] = measured, larger
+
+    kept = np.sort(np.concatenate([[0], child[inner], child[inner] + 1]))
+    is_inner = np.bincount(inner, minlength=len(split))[kept]
+    totals = totals[:, kept]
+    value = -settings.learning_rate * _shrunk_gradient(totals, settings) / _curvature(totals, settings)
+    return Tree(
+        split=split[kept] * is_inner,
+        child=kept.searchsorted(child[kept]) * is_inner,
+        value=np.where(totals[HESSIAN] >= MIN_LEAF_HESSIAN, value, 0.0),
+        rows=totals[ROWS],
+        gain=gain[kept] * is_inner,
+    )
