@@ -85,3 +85,8 @@ def stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong trend and weekly season are in each business-day series, from 0 to 1."""
     return strengths(stl_decompose(spark, data_dir))
+
+
+def demand_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of observations, date range and number of series that are available for modelling."""
+    return series_profile.panel_overview(Inputs(spark, data_dir).observations())

@@ -119,3 +119,9 @@ SELECT unique_id, break_ds, n_before, n_after, mean_before, mean_after,
        if(a_side_varies, gain / (sse / (n_before + n_after - 2)), NULL) AS f_stat
 FROM best QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY break_ds) = 1
 """
+
+DEMAND_OVERVIEW_SQL = f"""
+WITH {OBSERVATIONS}
+SELECT count(*) AS n_rows, min(ds) AS first_ds, max(ds) AS last_ds, count(DISTINCT unique_id) AS n_series
+FROM observations
+"""

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from tallycast.forecasting import methods
 from tallycast.forecasting.auto import AutoForecastModel, create_forecast_model, open_forecast_model
-from tallycast.forecasting.frames import DEFAULT_HORIZON, DEFAULT_WINDOWS, extend, hold_out_last
+from tallycast.forecasting.backtest import backtest, last_date, window_errors
+from tallycast.forecasting.frames import DEFAULT_HORIZON, DEFAULT_WINDOWS, extend, hold_out_last, is_target
 from tallycast.forecasting.importance import linear_importance
 from tallycast.forecasting.methods.smoothing import ERRORS, SEASONS, TRENDS
 from tallycast.functions.dates import Frequency
-from tallycast.functions.numeric import indicator
+from tallycast.functions.numeric import finite, indicator
 from tallycast.jobs.inputs import REGRESSORS, Inputs
 from tallycast.learning.search import full_grid
 from tallycast.operators.holidays import years_of
-from tallycast.operators.panel import PANEL_KEY, along_series, fill_regressors, whole_series
-from tallycast.plans.execution import materialize, run_concurrently
+from tallycast.operators.panel import PANEL_KEY, along_series, fill_regressors, fill_zero, to_panel, whole_series
+from tallycast.plans.execution import materialize, run_concurrently, spread
 from tallycast.sources.model_store import ModelStore
 from tallycast.sources.storage import RunFolder
 
@@ -169,3 +170,47 @@ def auto_forecast_all_series(
     )
     forecast.createOrReplaceTempView(view)
     return _forecast_and_evaluation(model, forecast)
+
+
+def auto_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The method that the one-call forecast chose for each series, and its errors on the last 14 days."""
+    return AutoForecastModel.fit(Inputs(spark, data_dir).observations(), "ds", "y", "unique_id").evaluation_metrics()
+
+
+def planned_regressor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' next 14 business days by automatic ARIMA, given its planned prices and promotions.
+
+    Where a day's plan is incomplete, `is_planned` is false; the last price and no promotion are assumed.
+    """
+    inputs = Inputs(spark, data_dir)
+    plans = inputs.plans().select(*PANEL_KEY, *[finite(name).alias(f"planned_{name}") for name in REGRESSORS])
+    known = {name: F.when(is_target(), F.col(f"planned_{name}")).otherwise(F.col(name)) for name in REGRESSORS}
+    frame = extend(inputs.panel(BUSINESS), BUSINESS).join(plans, list(PANEL_KEY), "left").withColumns(known)
+    complete = plans.dropna().select(*PANEL_KEY, F.lit(True).alias("is_planned"))
+    return (
+        methods.AutoArima(WEEK, REGRESSORS)
+        .forecast(fill_regressors(spread(frame, "unique_id").fillna(0, "promo"), ["price"]))
+        .select(*PANEL_KEY, "yhat", "fallback")
+        .join(complete, list(PANEL_KEY), "left")
+        .fillna(False, "is_planned")
+    )
+
+
+def monthly_ets_forecast(spark: SparkSession, data_dir: str, *, months: int = 6) -> DataFrame:
+    """Each article's ordered quantity in the months after its last order, by exponential smoothing."""
+    freq = Frequency.MONTHLY
+    panel = to_panel(Inputs(spark, data_dir).quantities("ordered_at"), "unique_id", "ordered_at", "quantity", freq)
+    forecasts = methods.AutoEts(freq.season_length).forecast(extend(fill_zero(panel, freq), freq, months))
+    return forecasts.select(*PANEL_KEY, "yhat", "fallback")
+
+
+def statistical_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled errors of the statistical methods and the baseline in the last three 14-day windows."""
+    panel = materialize(Inputs(spark, data_dir).panel(BUSINESS).select(*PANEL_KEY, "y"))
+    forecasters = {
+        "seasonal_naive": methods.SeasonalMedian(WEEK, n_seasons=1),
+        "sarima": methods.Sarimax(WEEK),
+        "theta": methods.Theta(WEEK),
+        "additive": methods.Additive(WEEK),
+    }
+    return window_errors(backtest(panel, forecasters, last_date(panel), BUSINESS))

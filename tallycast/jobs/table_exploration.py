@@ -87,3 +87,24 @@ def top_correlation_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest and five smallest order quantities of each series."""
     return outliers.extreme_values(Inputs(spark, data_dir).quantities(), "quantity", "line_id", by=["unique_id"])
+
+
+def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of every value of the account table's text columns."""
+    accounts = Inputs(spark, data_dir).table("account_features")
+    return profiling.value_counts(accounts, FeatureRoles.of(accounts).categorical)
+
+
+def cost_outlier_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip costs that are unusual for their vehicle, with the cost removed, clipped or replaced by the median."""
+    treated = outliers.treatments("trip_cost")
+    return outliers.flag_outliers(Inputs(spark, data_dir).costed_deliveries(), "trip_cost", by=["vehicle"]).select(
+        "delivery_id",
+        "vehicle",
+        "trip_cost",
+        "iqr_outlier",
+        "z_outlier",
+        treated["remove"].alias("cost_removed"),
+        treated["clip"].alias("cost_clipped"),
+        treated["replace"].alias("cost_replaced"),
+    )

@@ -113,3 +113,19 @@ SELECT unique_id, side,
        line_id, quantity
 FROM sides QUALIFY rank_no <= 5
 """
+
+CATEGORY_FREQUENCIES_SQL = f"""
+WITH {text_cells("account_features", (*ACCOUNT_TEXTS, "next_tier"), "account_id")}
+SELECT column_name, category, count(*) AS n_rows, count(*) / (SELECT count(*) FROM account_features) AS share
+FROM texts GROUP BY column_name, category
+"""
+
+COST_OUTLIER_TREATMENT_SQL = f"""
+WITH costed AS (FROM deliveries WHERE isfinite(trip_cost)), {fenced("costed", "trip_cost", "vehicle")}
+SELECT delivery_id, vehicle, trip_cost, is_outlier AS iqr_outlier,
+       min(trip_cost) OVER w < max(trip_cost) OVER w
+           AND abs(trip_cost - avg(trip_cost) OVER w) > 3 * stddev_samp(trip_cost) OVER w AS z_outlier,
+       if(is_outlier, NULL, trip_cost) AS cost_removed, least(greatest(trip_cost, low), high) AS cost_clipped,
+       if(is_outlier, q2, trip_cost) AS cost_replaced
+FROM fenced WINDOW w AS (PARTITION BY vehicle)
+"""

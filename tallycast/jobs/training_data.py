@@ -141,3 +141,10 @@ def yeo_johnson_transform(spark: SparkSession, data_dir: str, *, output_dir: str
         F.lit(transform and transform.lambda_value).cast("double").alias("lambda_value"),
         (transform.apply("balance") if transform else F.lit(None).cast("double")).alias("transformed"),
     )
+
+
+def split_distribution_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip cost and every numeric feature described in the training and test rows, to spot an unlucky split."""
+    deliveries = Inputs(spark, data_dir).costed_deliveries()
+    columns = FeatureRoles.of(deliveries, exclude=["delivery_id"]).numeric
+    return describe(train_test_split(deliveries, "delivery_id"), columns, by=["split_name"])

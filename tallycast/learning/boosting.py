@@ -98,37 +98,40 @@ class _Block:
         binned = start.bins.encode(to_matrix(rows["features"]))
         return cls(binned, rows["label"].to_numpy(), rows["weight"].to_numpy(), margins)
 
-    def derivatives(self, objective: Objective) -> np.ndarray:
-        return objective.derivatives(self.labels, self.weights, self.margins)
+    def add(self, newer: Forest) -> _Block:
+        """Bring the margins up to date with further trees."""
+        self.margins = self.margins + newer.leaf_totals(self.binned)
+        return self
+
+    def derivatives_after(self, newer: Forest, output: int, rows: np.ndarray) -> np.ndarray:
+        """Gradient and hessian of some rows, as they would be after adding further trees."""
+        margins = self.margins[rows] + newer.leaf_totals(self.binned[rows])
+        return newer.objective.derivatives(self.labels[rows], self.weights[rows], margins)[output]
 
     def pack(self) -> pa.RecordBatch:
         return pa.record_batch({"block": [pickle.dumps(vars(self))]})
 
     @classmethod
-    def unpack(cls, batches: Iterator[pa.RecordBatch], newer: Forest) -> Iterator[_Block]:
-        """Stored blocks, brought up to date with the trees grown since they were stored."""
-        for batch in batches:
-            for packed in batch["block"]:
-                block = cls(**pickle.loads(packed.as_buffer()))
-                block.margins = block.margins + newer.leaf_totals(block.binned)
-                yield block
+    def unpack(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+        return (cls(**pickle.loads(packed.as_buffer())) for batch in batches for packed in batch["block"])
 
 
 class _Descent:
     """Follows the rows of a block down a growing tree and builds the histograms of its newest nodes."""
 
-    def __init__(self, binned: np.ndarray, derivatives: np.ndarray, bins: Bins):
-        self.binned, self.derivatives, self.bins = binned, derivatives, bins
+    def __init__(self, binned: np.ndarray, derivatives_of: Callable[[np.ndarray], np.ndarray], bins: Bins):
+        self.binned, self.derivatives_of, self.bins = binned, derivatives_of, bins
         self.rows, self.node = np.arange(len(binned)), np.zeros(len(binned), int)
         self.level_end = 1
 
     def __call__(self, split: np.ndarray, child: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         width = self.binned.shape[1]
         while self.level_end < len(child):
-            moving = child[self.node].nonzero()[0]
-            self.rows, node = self.rows[moving], self.node[moving]
-            bin_no = self.binned.take(self.rows * width + self.bins.column[split][node])
-            self.node = (child + 1)[node] - self.bins.goes_left(bin_no, split[node])
+            moving = (child > 0).take(self.node).nonzero()[0]
+            if len(moving) < len(self.rows):
+                self.rows, self.node = self.rows[moving], self.node[moving]
+            bin_no = self.binned.take(self.rows * width + self.bins.column[split][self.node]).astype(int)
+            self.node = (child + 1)[self.node] - self.bins.goes_left(bin_no, split[self.node])
             self.level_end = child[: self.level_end].max() + 2
         first_cell = np.full(len(child), -1)
         first_cell[wanted] = np.arange(len(wanted)) * self.bins.size
@@ -136,8 +139,10 @@ class _Descent:
         inside = (first_cell >= 0).nonzero()[0]
         rows, n_cells = self.rows[inside], len(wanted) * self.bins.size
         cells = self.binned.take(rows, axis=0).ravel() + first_cell[inside].repeat(width)
-        sums = [np.bincount(cells, values[rows].repeat(width), n_cells) for values in self.derivatives]
-        return np.array([*sums, np.bincount(cells, minlength=n_cells)], float).reshape(3, len(wanted), -1)
+        (gradient, hessian), counts = self.derivatives_of(rows), np.bincount(cells, minlength=n_cells)
+        gradients = np.bincount(cells, gradient.repeat(width), n_cells)
+        hessians = counts if (hessian == 1).all() else np.bincount(cells, hessian.repeat(width), n_cells)
+        return np.array([gradients, hessians, counts], float).reshape(3, len(wanted), -1)
 
 
 def _boost_in_task(training: pa.Table, start: Forest, settings: BoostingSettings) -> Forest:
@@ -146,10 +151,10 @@ def _boost_in_task(training: pa.Table, start: Forest, settings: BoostingSettings
     block, trees = _Block.of(training, start), []
     for _ in range(settings.n_trees):
         grown = [
-            grow_tree(_Descent(block.binned, derivatives, start.bins), start.bins, settings)
-            for derivatives in block.derivatives(start.objective)
+            grow_tree(_Descent(block.binned, partial(derivatives.take, axis=1), start.bins), start.bins, settings)
+            for derivatives in start.objective.derivatives(block.labels, block.weights, block.margins)
         ]
-        block.margins += replace(start, trees=grown).leaf_totals(block.binned)
+        block.add(replace(start, trees=grown))
         trees += grown
     return replace(start, trees=trees)
 
@@ -161,8 +166,8 @@ def _sum_histograms(
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(kinds), n_cells))
-        for block in _Block.unpack(batches, newer):
-            descent = _Descent(block.binned, block.derivatives(newer.objective)[output], newer.bins)
+        for block in _Block.unpack(batches):
+            descent = _Descent(block.binned, partial(block.derivatives_after, newer, output), newer.bins)
             sums += descent(split, child, wanted).reshape(sums.shape)
         cells = sums[-1].nonzero()[0]
         yield pa.record_batch([cells, *sums[:, cells]], names=["cell", *kinds])
@@ -184,6 +189,12 @@ def _store_blocks(source: DataFrame, to_blocks: Callable[[Iterator[pa.RecordBatc
     return materialize(packed).persist()
 
 
+def _add_trees(blocks: DataFrame, newer: Forest) -> DataFrame:
+    updated = _store_blocks(blocks, lambda batches: (block.add(newer) for block in _Block.unpack(batches)))
+    blocks.unpersist()
+    return updated
+
+
 def _boost_by_rows(examples: Examples, settings: BoostingSettings) -> Forest:
     start = _untrained(examples)
     training = examples.rows.filter("is_training").select(*MODEL_INPUTS)
@@ -193,10 +204,7 @@ def _boost_by_rows(examples: Examples, settings: BoostingSettings) -> Forest:
     try:
         for _ in range(settings.n_trees):
             if len(trees) - n_stored >= TREES_PER_CHECKPOINT:
-                stale = blocks
-                blocks = _store_blocks(stale, partial(_Block.unpack, newer=replace(start, trees=trees[n_stored:])))
-                stale.unpersist()
-                n_stored = len(trees)
+                blocks, n_stored = _add_trees(blocks, replace(start, trees=trees[n_stored:])), len(trees)
             newer = replace(start, trees=trees[n_stored:])
             for output in range(len(start.objective.base)):
                 trees.append(grow_tree(partial(_sum_histograms, blocks, newer, output), start.bins, settings))

@@ -128,25 +128,25 @@ def grow_tree(measure: Measure, bins: Bins, settings: BoostingSettings) -> Tree:
     while True:
         split[newest], gain[newest] = _best_splits(left, totals[:, newest[0] :], settings)
         priority[newest] = np.minimum(priority[newest], gain[newest])
-        affordable = np.argsort(-priority, kind="stable")[: settings.max_leaves - 1]
-        inner = np.sort(affordable[priority[affordable] > 0])
+        affordable = (-priority).argsort(kind="stable")[: settings.max_leaves - 1]
+        inner = affordable[priority[affordable] > 0]
         parents = inner[inner >= newest[0]]
         if not parents.size:
             break
-        left = left[:, parents - newest[0]]
-        pair = np.arange(len(parents))
-        child[parents] = len(split) + 2 * pair
-        newest = len(split) + np.arange(2 * len(parents))
+        left = left.take(parents - newest[0], axis=1)
+        pair, newest = np.arange(len(parents)), np.arange(len(split), len(split) + 2 * len(parents))
+        child[parents] = newest[::2]
         new_totals = left[:, pair, split[parents]].repeat(2, axis=1)
-        new_totals[:, 1::2] = totals[:, parents] - new_totals[:, ::2]
+        new_totals[:, 1::2] = totals.take(parents, axis=1) - new_totals[:, ::2]
         totals = np.concatenate([totals, new_totals], axis=1)
         priority = np.concatenate([priority, priority[parents].repeat(2)])
-        split, child, gain = (np.concatenate([nodes, np.zeros(len(newest), int)]) for nodes in (split, child, gain))
+        unset = np.zeros(len(newest), int)
+        split, child, gain = (np.concatenate([nodes, unset]) for nodes in (split, child, gain))
         depth += 1
         if depth == settings.max_depth:
             break
         smaller = 2 * pair + (new_totals[ROWS, ::2] > new_totals[ROWS, 1::2])
-        measured = bins.left_sums(measure(split, child, newest[smaller]), new_totals[:, smaller])
+        measured = bins.left_sums(measure(split, child, newest[smaller]), new_totals.take(smaller, axis=1))
         larger, left = left - measured, np.empty((3, len(newest), bins.size))
         left[:, smaller], left[:, smaller ^ 1] = measured, larger
 

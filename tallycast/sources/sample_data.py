@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.dates import Frequency
 from tallycast.functions.numeric import indicator
-from tallycast.functions.randomness import DEFAULT_SEED, random_fraction
+from tallycast.functions.randomness import DEFAULT_SEED, random_fraction, random_index
+from tallycast.plans.execution import spread
 
-# Shape of the sample demand: its span, two sine waves as (amplitude, days), and calendar effects.
+# Shape of the sample demand: its span, series profiles as (base level, noise bound), two sine waves
+# as (amplitude, days), and calendar effects.
 SAMPLE_START = date(2022, 1, 1)
 SAMPLE_DAYS = 900
+PROFILES = ((150, 20), (80, 10), (200, 25), (120, 15))
 WAVES = ((30, 365.25), (15, 7))
 SUNDAY_EFFECT = -40
 MONDAY_EFFECT = 20
@@ -25,6 +28,13 @@ def date_spine(spark: SparkSession, start: date, periods: int, freq: Frequency =
     return spark.range(periods).select(period_no.alias("period_no"), freq.shift(F.lit(start), period_no).alias("ds"))
 
 
+def with_sample_profile(series: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Give each `unique_id` the `base_level` and `noise_bound` of a random one of the `PROFILES`."""
+    profiles = F.array(*[F.lit(list(profile)) for profile in PROFILES])
+    profile = profiles[random_index(len(PROFILES), "unique_id", purpose="sample profile", seed=seed)]
+    return series.select("unique_id", profile[0].alias("base_level"), profile[1].alias("noise_bound"))
+
+
 def generate_panel(
     series: DataFrame, start: date = SAMPLE_START, days: int = SAMPLE_DAYS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -40,7 +50,8 @@ def generate_panel(
         + (2 * draw - 1) * F.col("noise_bound")
     )
     return (
-        series.withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        spread(series, "unique_id")
+        .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("ds", F.date_add(F.lit(start), day_no))
         .select("unique_id", "ds", F.greatest(F.round(demand, 1), F.lit(0.0)).alias("y"))
     )
