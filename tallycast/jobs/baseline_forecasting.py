@@ -50,8 +50,8 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["unique_id", "window_no", "cutoff"]
     frames = rolling_origins(Inputs(spark, data_dir).panel(DAILY), DAILY, min_history=WEEK)
     errors = window_errors(baselines.forecast_baselines(frames, WEEK, keys=keys), ["unique_id", "model_name", "cutoff"])
-    mae_sd = F.stddev_pop("mae").over(Window.partitionBy("unique_id", "model_name"))
-    return errors.select("unique_id", "model_name", "window_no", "cutoff", "mae", "rmse", "mape", mae_sd.alias("mae_sd"))
+    mae_sd = F.stddev_pop("mae").over(Window.partitionBy("unique_id", "model_name")).alias("mae_sd")
+    return errors.select("unique_id", "model_name", "window_no", "cutoff", "mae", "rmse", "mape", mae_sd)
 
 
 def outlier_impact_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

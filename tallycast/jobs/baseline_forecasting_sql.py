@@ -8,7 +8,8 @@ WITH shipped AS (
     WHERE l_returnflag IS NOT NULL AND l_shipdate IS NOT NULL AND isfinite(l_quantity) GROUP BY ALL
 ),
 last_days AS (
-    SELECT unique_id, max(ds) - unnest(range(21))::INT AS ds FROM shipped GROUP BY unique_id HAVING max(ds) - min(ds) >= 20
+    SELECT unique_id, max(ds) - unnest(range(21))::INT AS ds
+    FROM shipped GROUP BY unique_id HAVING max(ds) - min(ds) >= 20
 ),
 tails AS (
     SELECT unique_id, list(coalesce(quantity, 0) ORDER BY ds) AS tail, unnest(range(14)) AS step
@@ -71,7 +72,9 @@ treated AS (
            unnest([y, if(is_outlier, NULL, y), least(greatest(y, low), high), if(is_outlier, q2, y)]) AS x
     FROM fenced
 ),
-overall AS (SELECT unique_id, treatment, count(*) FILTER (is_outlier) AS n_outliers, avg(x) AS mean FROM treated GROUP BY ALL),
+overall AS (
+    SELECT unique_id, treatment, count(*) FILTER (is_outlier) AS n_outliers, avg(x) AS mean FROM treated GROUP BY ALL
+),
 weekdays AS (SELECT unique_id, treatment, weekday, avg(x) AS weekday_mean FROM treated GROUP BY ALL)
 SELECT unique_id, treatment, n_outliers, avg(abs(y - coalesce(weekday_mean, mean))) AS mae
 FROM (SELECT *, isodow(ds) AS weekday FROM panel WHERE age < 14)

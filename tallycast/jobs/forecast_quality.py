@@ -32,7 +32,8 @@ def forecast_error_by_day_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's MAE and bias by weekday, holiday and month edge, and the best model for each kind of day."""
     inputs = Inputs(spark, data_dir)
     pairs = evaluation.pair_with_actuals(inputs.published_forecasts(), inputs.observations())
-    return evaluation.errors_by_day_kind(inputs.calendar().with_day_flags(pairs, years_of(inputs.table("forecast_log"))))
+    flagged = inputs.calendar().with_day_flags(pairs, years_of(inputs.table("forecast_log")))
+    return evaluation.errors_by_day_kind(flagged)
 
 
 def forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from tallycast.sources.storage import RunFolder
 from tallycast.sources.tables import INTEGER, NUMBER, TEXT, TIME, load_table, load_timeseries, require_columns
 from tallycast.sources.uploads import land_uploads, read_uploads
 
+ORDER_LINE_TYPES = {"line_id": INTEGER, "unique_id": TEXT, "ordered_at": TIME, "quantity": NUMBER}
+
 
 def daily_table_build(
     spark: SparkSession, data_dir: str, *, table: str = "data.daily_sales", output_dir: str | None = None
@@ -25,12 +27,13 @@ def daily_table_build(
     finite quantity or a catalog series are counted in `lines.json`.
     """
     inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "daily_table_build", output_dir)
-    require_columns(inputs.table("demand_lines"), {"line_id": INTEGER, "unique_id": TEXT, "ordered_at": TIME, "quantity": NUMBER})
+    require_columns(inputs.table("demand_lines"), ORDER_LINE_TYPES)
     catalog = require_columns(inputs.table("series_catalog"), {"unique_id": TEXT})
     days = materialize(
         inputs.order_lines("unique_id", "ordered_at", "quantity")
+        .withColumn("quantity", finite("quantity"))
         .groupBy("unique_id", F.col("ordered_at").cast("date").alias("ds"))
-        .agg(F.sum(finite("quantity")).alias("total"), F.count("*").alias("n"), F.count(finite("quantity")).alias("n_finite"))
+        .agg(F.sum("quantity").alias("total"), F.count("*").alias("n"), F.count("quantity").alias("n_finite"))
         .join(catalog.select("unique_id", F.lit(True).alias("is_listed")), "unique_id", "left")
     )
     is_usable = is_true(F.col("is_listed")) & F.col("ds").isNotNull() & (F.col("n_finite") > 0)
@@ -81,10 +84,12 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | N
     run, status = RunFolder.create(spark, "csv_upload_ingest", output_dir), F.col("status")
     broken = land_uploads(uploads, (run / "landing").path)
     lines = read_uploads(spark, (run / "landing").path)
+    valid_lines = lines.filter(status == "valid").select("file_id", *PANEL_KEY, "y")
+    invalid_lines = lines.filter(status == "invalid").select(*broken.columns).union(broken)
     records, invalid, n_blank, (n_lines, n_headers) = run_concurrently(
         spark,
-        lambda: write_table(lines.filter(status == "valid").select("file_id", *PANEL_KEY, "y"), (run / "records").path),
-        lambda: write_table(lines.filter(status == "invalid").select(*broken.columns).union(broken), (run / "quarantine").path),
+        lambda: write_table(valid_lines, (run / "records").path),
+        lambda: write_table(invalid_lines, (run / "quarantine").path),
         lines.filter(status == "blank").count,
         uploads.agg(F.count("*"), F.count_if(F.col("line_no") == 1)).first,
     )

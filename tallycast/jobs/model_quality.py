@@ -19,7 +19,8 @@ def _quoted_costs(inputs: Inputs) -> DataFrame:
     """Each model's latest quote for a delivery beside its true cost. Every user reads them more than once."""
     quotes = latest_rows(inputs.table("cost_quotes"), ["delivery_id", *MODEL], "quoted_at")
     pairs = quotes.filter(is_finite("predicted_cost")).join(inputs.costed_deliveries(), "delivery_id")
-    return materialize(pairs.select(*MODEL, F.col("trip_cost").alias("actual"), F.col("predicted_cost").alias("predicted")))
+    actual, predicted = F.col("trip_cost").alias("actual"), F.col("predicted_cost").alias("predicted")
+    return materialize(pairs.select(*MODEL, actual, predicted))
 
 
 def _latest_scores(inputs: Inputs) -> DataFrame:

@@ -14,7 +14,9 @@ SCORES = """scores AS (
 )"""
 
 TIERS = f"""{SCORES},
-tiers AS (SELECT model_name, next_tier AS truth, predicted_tier AS guess FROM scores WHERE truth NOTNULL AND guess NOTNULL),
+tiers AS (
+    SELECT model_name, next_tier AS truth, predicted_tier AS guess FROM scores WHERE truth NOTNULL AND guess NOTNULL
+),
 classes AS (SELECT DISTINCT model_name, unnest([truth, guess]) AS tier FROM tiers)"""
 
 CURVES = f"""{SCORES},
@@ -113,7 +115,8 @@ midranks AS (
     FROM curves
 )
 SELECT model_name, count(*) AS n, count(*) FILTER (churned = 1) AS n_positive, n_positive / n AS positive_share,
-       (sum(midrank * churned) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * (n - n_positive), 0) AS roc_auc,
+       (sum(midrank * churned) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * (n - n_positive), 0)
+           AS roc_auc,
        avg(precision_value) FILTER (churned = 1) AS pr_auc
 FROM midranks GROUP BY model_name
 """

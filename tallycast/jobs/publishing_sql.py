@@ -35,12 +35,14 @@ RUN_METRICS_SQL = f"""
 WITH {OBSERVATIONS},
 run_rows AS (
     SELECT * FROM forecast_log
-    QUALIFY row_number() OVER (PARTITION BY model_name, model_version, cutoff, unique_id, ds ORDER BY created_at DESC) = 1
+    WINDOW w AS (PARTITION BY model_name, model_version, cutoff, unique_id, ds ORDER BY created_at DESC)
+    QUALIFY row_number() OVER w = 1
 ),
 runs AS (
     SELECT model_name, model_version, cutoff, {ERROR_MEASURES},
            count(miss) AS n_pairs, count(miss) FILTER (y <> 0) AS n_nonzero
-    FROM (SELECT *, if(isfinite(yhat), y - yhat, NULL) AS miss FROM run_rows LEFT JOIN observations USING (unique_id, ds))
+    FROM (SELECT *, if(isfinite(yhat), y - yhat, NULL) AS miss
+          FROM run_rows LEFT JOIN observations USING (unique_id, ds))
     GROUP BY ALL
 )
 SELECT model_name, model_version, cutoff, unnest(['mae', 'rmse', 'mape']) AS metric,

@@ -26,7 +26,8 @@ SELECT unique_id, ds, (isodow(ds) - 1)::INT AS weekday_no, month(ds)::INT AS mon
        isodow(ds) > 5 AS is_weekend, month(ds) = 7 AS is_july, month(ds) = 12 AS is_december,
        EXISTS (FROM holidays h WHERE h.unique_id = d.unique_id AND h.ds = d.ds) AS is_holiday,
        EXISTS (FROM holidays h WHERE h.unique_id = d.unique_id AND h.ds = d.ds + 1) AS day_before_holiday,
-       EXISTS (FROM holidays h WHERE h.unique_id = d.unique_id AND yearweek(h.ds) = yearweek(d.ds) AND isodow(h.ds) <= 5)
+       EXISTS (FROM holidays h
+               WHERE h.unique_id = d.unique_id AND yearweek(h.ds) = yearweek(d.ds) AND isodow(h.ds) <= 5)
            AS is_short_week
 FROM days d
 """

@@ -75,7 +75,8 @@ def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auto_ets_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out forecasts from the exponential smoothing form chosen for each series, such as 'A,Ad,N'."""
-    parts = [F.lit(list(names))[_parameter("form")[no].cast("int")] for no, names in enumerate([ERRORS, TRENDS, SEASONS])]
+    positions = _parameter("form").cast("array<int>")
+    parts = [F.lit(list(names))[positions[no]] for no, names in enumerate([ERRORS, TRENDS, SEASONS])]
     form = F.when(~F.col("fallback"), F.concat_ws(",", *parts))
     forecasts = methods.AutoEts(WEEK).forecast(_hold_out(Inputs(spark, data_dir).panel(BUSINESS)))
     return forecasts.select(*HOLDOUT_COLUMNS, form.alias("model_form"))

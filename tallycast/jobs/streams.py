@@ -1,6 +1,7 @@
 """Jobs that backfill a streaming query from a stored table, with a restart halfway, and return its table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.jobs.inputs import Inputs, churn_task
 from tallycast.learning.pipeline import BoostedModel
@@ -17,6 +18,7 @@ from tallycast.streaming.maintenance import (
 from tallycast.streaming.upserts import MonthlyTable
 
 CURRENT_DEMAND_COLUMNS = "unique_id string, ds date, y double, price double, promo int, loaded_at timestamp_ntz"
+SCORE_COLUMNS = "account_id bigint, model_version string, score double, prediction int"
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -50,9 +52,9 @@ def stream_account_scoring(spark: SparkSession, data_dir: str, *, output_dir: st
     labelled, store, table = inputs.labelled_accounts(), ModelStore(run / "models"), run / "scores"
     store.save(BoostedModel.fit(labelled, churn_task(labelled)), "churn", "v1")
 
-    def start(accounts: DataFrame):
+    def start(accounts: DataFrame) -> StreamingQuery:
         model = BoostedModel.load(store.find("churn", "v1"))
         return append_scores(accounts, model, "account_id", "v1", table, run / "checkpoint")
 
     replay(inputs.table("account_features"), run, start)
-    return spark.read.schema("account_id bigint, model_version string, score double, prediction int").parquet(table.path)
+    return spark.read.schema(SCORE_COLUMNS).parquet(table.path)

@@ -47,7 +47,8 @@ WITH {ORDER_LINES}
 SELECT channel,
        concat_ws(',', if(account_id IS NULL, 'account_id', NULL), if(ordered_at IS NULL, 'ordered_at', NULL),
                  if(isfinite(quantity), NULL, 'quantity'), if(remark IS NULL, 'remark', NULL),
-                 if(unique_id IS NULL, 'unique_id', NULL), if(unit_price IS NULL, 'unit_price', NULL)) AS missing_columns,
+                 if(unique_id IS NULL, 'unique_id', NULL),
+                 if(unit_price IS NULL, 'unit_price', NULL)) AS missing_columns,
        count(*) AS n_lines, count(*) / sum(count(*)) OVER (PARTITION BY channel) AS share
 FROM order_lines GROUP BY channel, missing_columns
 """

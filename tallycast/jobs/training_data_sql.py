@@ -43,12 +43,16 @@ FROM deliveries WHERE isfinite(distance_km) AND isfinite(weight_kg) AND isfinite
 FEATURE_MATRIX_SQL = f"""
 WITH {ACCOUNT_CELLS}, {text_cells("account_features", ACCOUNT_TEXTS, "account_id, churned")},
 medians AS (SELECT column_name, median(x) AS middle FROM cells WHERE churned IN (0, 1) AND x IS NOT NULL GROUP BY ALL),
-imputed AS (SELECT account_id, churned, column_name, coalesce(x, middle) AS x FROM cells JOIN medians USING (column_name)),
+imputed AS (
+    SELECT account_id, churned, column_name, coalesce(x, middle) AS x FROM cells JOIN medians USING (column_name)
+),
 scales AS (
     SELECT column_name, avg(x) AS centre, if(min(x) = max(x), 1, stddev_pop(x)) AS scale
     FROM imputed WHERE churned IN (0, 1) GROUP BY ALL
 ),
-seen AS (SELECT column_name, category, count(*) AS n FROM texts WHERE churned IN (0, 1) AND category NOTNULL GROUP BY ALL),
+seen AS (
+    SELECT column_name, category, count(*) AS n FROM texts WHERE churned IN (0, 1) AND category NOTNULL GROUP BY ALL
+),
 modes AS (SELECT column_name, first(category ORDER BY n DESC, category) AS usual FROM seen GROUP BY ALL)
 SELECT account_id, 'num__' || column_name AS feature, (x - centre) / scale AS feature_value
 FROM imputed JOIN scales USING (column_name)
@@ -61,12 +65,14 @@ JOIN seen USING (column_name, category)
 ORDINAL_ENCODE_SQL = f"""
 WITH {text_cells("deliveries", DELIVERY_TEXTS, "delivery_id, trip_cost")},
 seen AS (
-    SELECT column_name, category, count(*) AS n, row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS code
+    SELECT column_name, category, count(*) AS n,
+           row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS code
     FROM texts WHERE isfinite(trip_cost) AND category IS NOT NULL GROUP BY column_name, category
 ),
 modes AS (SELECT column_name, first(category ORDER BY n DESC, category) AS usual FROM seen GROUP BY ALL),
 imputed AS (
-    SELECT delivery_id, column_name, coalesce(category, usual) AS category FROM texts LEFT JOIN modes USING (column_name)
+    SELECT delivery_id, column_name, coalesce(category, usual) AS category
+    FROM texts LEFT JOIN modes USING (column_name)
 )
 SELECT delivery_id, coalesce(max(code) FILTER (column_name = 'vehicle'), -1) AS vehicle_no,
        coalesce(max(code) FILTER (column_name = 'depot'), -1) AS depot_no,
@@ -117,10 +123,13 @@ variants AS (
     UNION ALL SELECT 'yeo_johnson', l, {YEO_JOHNSON}
     FROM (SELECT x, coalesce({best_lambda("costs", YEO_JOHNSON, "sign(x) * ln(1 + abs(x))")}, 1) AS l FROM costs)
 ),
-shapes AS (SELECT transform_name, count(*) AS n, l AS lambda_value, {skewness("t")} AS skewness FROM variants GROUP BY ALL)
+shapes AS (
+    SELECT transform_name, count(*) AS n, l AS lambda_value, {skewness("t")} AS skewness FROM variants GROUP BY ALL
+)
 SELECT *, transform_name = if(
     (SELECT abs(skewness) > 0.5 FROM shapes WHERE transform_name = 'none'),
-    (SELECT first(transform_name ORDER BY abs(skewness), transform_name) FROM shapes WHERE n = (SELECT count(*) FROM costs)),
+    (SELECT first(transform_name ORDER BY abs(skewness), transform_name)
+     FROM shapes WHERE n = (SELECT count(*) FROM costs)),
     'none'
 ) AS recommended
 FROM shapes

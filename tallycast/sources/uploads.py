@@ -11,7 +11,8 @@ from tallycast.plans.execution import materialize, spread
 
 HEADER = "unique_id,ds,y"
 LINES_PER_PIECE = 1_000_000
-LANDING_SCHEMA = "raw_line string, file_id bigint, piece_no int"
+LANDING_SCHEMA = "raw_line string"
+FILE_ID_IN_PATH = r"/file_id=(-?[0-9]+)/piece_no=[^/]+/[^/]+\z"
 
 # A field is wholly quoted, with inner quotes doubled, or holds neither quotes nor commas.
 FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -61,9 +62,9 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Every line in a landing folder, parsed. The first line of each file has the status header."""
     lines = (
         spark.read.schema(LANDING_SCHEMA)
-        .text(folder)
+        .text(folder, recursiveFileLookup=True)
         .select(
-            "file_id",
+            F.regexp_extract("_metadata.file_path", FILE_ID_IN_PATH, 1).cast("long").alias("file_id"),
             "raw_line",
             F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("head_of"),
             F.monotonically_increasing_id().alias("read_order"),

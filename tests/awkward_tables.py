@@ -101,7 +101,8 @@ class _Maker(random.Random):
                 elif self.random() > 0.08 and not 100 < number < 170:
                     for load in range(self.choice((1, 1, 2, 12) if n_days > 400 else (1, 1, 2))):
                         promo = self.sometimes(0, None, 1, 1, 2, share=0.2)
-                        rows.append((name, day, self.number(10, 20), self.number(2, 3), promo, _at(day, 26 + 22 * load)))
+                        y, price = self.number(10, 20), self.number(2, 3)
+                        rows.append((name, day, y, price, promo, _at(day, 26 + 22 * load)))
         return self.with_copies(rows)
 
     def future_regressors(self) -> list:
@@ -126,13 +127,14 @@ class _Maker(random.Random):
         return self.with_copies(rows)
 
     def demand_lines(self) -> list:
+        order_days = [LAST_DAY - timedelta(back) for back in (0, 1, 2, 5, 40, 130, 131)]
         return self.with_copies(
             [
                 (
                     line_id,
                     self.sometimes(SERIES_IDS[0], None, "unlisted ", *SERIES_IDS, share=0.5),
                     self.sometimes(self.randint(-3, 20)),
-                    self.sometimes(_at(LAST_DAY - timedelta(self.choice((0, 1, 2, 5, 40, 130, 131))), self.randint(0, 23))),
+                    self.sometimes(_at(self.choice(order_days), self.randint(0, 23))),
                     self.number(-1, 4),
                     self.sometimes(Decimal(self.randint(0, 900)) / 100),
                     self.choice(("web", "Web", "", None)),
@@ -222,7 +224,8 @@ class _Maker(random.Random):
         def event(event_id: int) -> tuple:
             start = LAST_DAY - timedelta(self.randrange(400))
             end = self.sometimes(start + timedelta(self.randint(-3, 25)), None, share=0.2)
-            return event_id, self.choice((None, *SERIES_IDS[:2])), self.choice(("outage", "Closure", "")), start, end, None
+            series, kind = self.choice((None, *SERIES_IDS[:2])), self.choice(("outage", "Closure", ""))
+            return event_id, series, kind, start, end, None
 
         return [*map(event, range(60)), (60, SERIES_IDS[0], "campaign", date(2026, 12, 1), date.max, "open end")]
 

@@ -63,7 +63,8 @@ def make_panel(spark: SparkSession, series: dict, freq: str = "B", **regressors:
         )
         for name, values in series.items()
     ]
-    return spark.createDataFrame(pa.Table.from_pandas(pd.concat(parts).sample(frac=1, random_state=0), preserve_index=False))
+    shuffled = pd.concat(parts).sample(frac=1, random_state=0)
+    return spark.createDataFrame(pa.Table.from_pandas(shuffled, preserve_index=False))
 
 
 def by_series(df: DataFrame, column: str = "yhat") -> dict[str, np.ndarray]:
@@ -74,3 +75,7 @@ def by_series(df: DataFrame, column: str = "yhat") -> dict[str, np.ndarray]:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def to_pandas(df: DataFrame) -> pd.DataFrame:
+    return df.toArrow().to_pandas()
