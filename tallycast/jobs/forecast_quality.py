@@ -17,7 +17,7 @@ def forecast_leaderboard(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "forecast_leaderboard", output_dir)
     forecasts = inputs.published_forecasts().select(*PANEL_KEY, "model_name", "model_type", "yhat")
-    pairs = materialize(evaluation.pair_with_actuals(forecasts, inputs.observations()))
+    pairs = materialize(evaluation.pair_with_actuals(forecasts, inputs.actuals()))
     run.write_frames(side_by_side=evaluation.side_by_side(pairs))
     return evaluation.leaderboard(pairs)
 
@@ -25,13 +25,13 @@ def forecast_leaderboard(spark: SparkSession, data_dir: str, *, output_dir: str
 def forecast_baseline_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, whether and by how much each published model beats the same weekday of the week before."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.lift_over_last_week(inputs.published_forecasts(), inputs.observations())
+    return evaluation.lift_over_last_week(inputs.published_forecasts(), inputs.actuals(days_before=7))
 
 
 def forecast_error_by_day_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's MAE and bias by weekday, holiday and month edge, and the best model for each kind of day."""
     inputs = Inputs(spark, data_dir)
-    pairs = evaluation.pair_with_actuals(inputs.published_forecasts(), inputs.observations())
+    pairs = evaluation.pair_with_actuals(inputs.published_forecasts(), inputs.actuals())
     flagged = inputs.calendar().with_day_flags(pairs, years_of(inputs.table("forecast_log")))
     return evaluation.errors_by_day_kind(flagged)
 
@@ -39,4 +39,4 @@ def forecast_error_by_day_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecasts of each series and day combined by mean, median and weights from earlier errors."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.combine_models(inputs.published_forecasts(), inputs.observations())
+    return evaluation.combine_models(inputs.published_forecasts(), inputs.actuals())

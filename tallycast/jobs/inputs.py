@@ -68,6 +68,12 @@ class Inputs:
         latest = latest_rows(self.table("forecast_log"), [*PANEL_KEY, "model_name"], "created_at")
         return latest.filter(is_finite("yhat"))
 
+    def actuals(self, days_before: int = 0) -> DataFrame:
+        """The observations within the forecast log's dates. The dates reach the scan, which skips other history."""
+        span = self.table("forecast_log").agg(F.min("ds"), F.max("ds")).first()
+        first, last = (F.lit(day).cast("date") for day in span)
+        return self.observations().filter(F.col("ds").between(F.date_sub(first, days_before), last))
+
     def labelled_accounts(self) -> DataFrame:
         """Accounts that are known to have churned or stayed."""
         return self.table("account_features").filter(F.col("churned").isin(*CHURN_CLASSES))

@@ -117,7 +117,7 @@ def experiment_log_append(spark: SparkSession, data_dir: str, *, table: str | No
         for metric, counted in {"mae": is_pair, "rmse": is_pair, "mape": is_pair & (F.col("y") != 0)}.items()
     ]
     metrics = (
-        pair_with_actuals(forecasts, inputs.observations(), "left")
+        pair_with_actuals(forecasts, inputs.actuals(), "left")
         .groupBy(*RUN_KEYS)
         .agg(F.array(*entries).alias("entries"))
         .select(*RUN_KEYS, F.inline("entries"))

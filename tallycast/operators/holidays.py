@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import is_business_day, monday_of
+from tallycast.plans.execution import spread
 from tallycast.plans.joins import broadcast_if_small
 
 HOLIDAY_FLAGS = ("is_holiday", "day_before_holiday", "is_short_week")
@@ -83,7 +84,7 @@ class HolidayCalendar:
         nearby_years = sorted({year + offset for year in years for offset in (-1, 0, 1)})
         year_days = F.sequence(F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31)))
         return (
-            self._regional_dates(nearby_years)
+            spread(self._regional_dates(nearby_years), "region")
             .groupBy("region")
             .agg(F.collect_set("ds").alias("holidays"))
             .withColumn("year", F.explode(F.lit(years).cast("array<int>")))

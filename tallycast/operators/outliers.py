@@ -45,7 +45,7 @@ def flag_series_outliers(panel: DataFrame, z_threshold: float = Z_THRESHOLD) ->
 
 def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), z_threshold: float = Z_THRESHOLD) -> DataFrame:
     """Add the quartiles of a column in groups of any size, `iqr_outlier` and `z_outlier`."""
-    figures = Distribution(df, column, by).summary().select(*by, *QUARTILES, "mean_value", "sd_value")
+    figures = Distribution(df, column, by).description().select(*by, *QUARTILES, "mean_value", "sd_value")
     if by:
         rows = join_groups(df, broadcast_if_small(figures), by)
     else:

@@ -9,12 +9,13 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Literal
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import as_column, finite
 from tallycast.functions.reshape import one_row_each
-from tallycast.operators.profiling import stack_categories, summarise_numbers
+from tallycast.operators.profiling import column_distributions, stack_categories
 from tallycast.operators.roles import FeatureRoles
 from tallycast.plans.execution import materialize, run_concurrently
 from tallycast.plans.joins import broadcast_if_small
@@ -56,7 +57,8 @@ def fit_scalers(
     training: DataFrame, columns: Sequence[str], strategy: FillStrategy = "median"
 ) -> dict[str, NumericScaler]:
     """A scaler for each column that has a finite value. A constant column gets the scale 1."""
-    summary = {row.column_name: row for row in summarise_numbers(training, columns).collect() if row.n}
+    described = column_distributions(training, columns).description()
+    summary = {row.column_name: row for row in described.collect() if row.n}
     if strategy == "most_frequent":
         counts = category_counts(training, columns)
         fills = most_frequent(counts.withColumn("category", F.col("category").cast("double")))
@@ -156,6 +158,17 @@ class Preprocessor:
         numbers = [scaler.standardise(name) for name, scaler in self.scalers.items()]
         return F.array(*numbers, *map(slot_no, self.modes)).cast("array<double>")
 
+    def ml_vector(self) -> Column:
+        """The encoded features as an MLlib vector in the order of `feature_names`, for any other estimator."""
+        compact, n_numeric = self.vector(), len(self.scalers)
+
+        def one_hot(position: int, size: int) -> Column:
+            slot_no = compact[position].cast("int")
+            return F.slice(F.array_insert(F.array_repeat(F.lit(0.0), size), slot_no + 1, 1.0), 1, size)
+
+        slots = [one_hot(n_numeric + no, len(values)) for no, values in enumerate(self.slots.values())]
+        return array_to_vector(F.concat(F.slice(compact, 1, n_numeric), *slots))
+
     def save(self, location: Location) -> None:
         location.write_frames(categories=self.categories)
         scalers = {name: asdict(scaler) for name, scaler in self.scalers.items()}

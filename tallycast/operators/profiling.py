@@ -58,28 +58,28 @@ def approximate_profile(df: DataFrame) -> DataFrame:
     """Per column, in a single pass: exact missing counts and a sketched number of distinct values."""
 
     def profile(name: str) -> Column:
-        value = usable(df, name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_LOG_SIZE)
-        n_rows = F.count("*")
+        n_rows, n_present = F.count("*"), F.count(as_column(name))
         return F.struct(
             F.lit(name).alias("column_name"),
             n_rows.alias("n_rows"),
-            (n_rows - F.count(value)).alias("n_missing"),
-            percent_of(n_rows - F.count(value), n_rows).alias("missing_pct"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            (n_rows - n_present).alias("n_missing"),
+            percent_of(n_rows - n_present, n_rows).alias("missing_pct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(as_column(name), SKETCH_LOG_SIZE)).alias("approx_distinct"),
         )
 
-    return df.agg(F.array(*map(profile, df.columns)).alias("columns")).select(F.inline("columns"))
+    values = {name: usable(df, name) for name in df.columns}
+    hashes = df.select(*[F.when(value.isNotNull(), F.xxhash64(value)).alias(name) for name, value in values.items()])
+    return hashes.agg(F.array(*map(profile, df.columns)).alias("columns")).select(F.inline("columns"))
 
 
 def quality_report(df: DataFrame, keys: Collection[str] = (), numeric_summary: DataFrame | None = None) -> DataFrame:
     """Per column: role, exact missing, distinct and outlier counts, and a grade from the share of bad cells.
 
-    `numeric_summary` is `summarise_numbers` of the numeric columns, if the caller already has it.
+    `numeric_summary` is the summary of the numeric `column_distributions`, if the caller has it already.
     """
     numeric = FeatureRoles.of(df, exclude=keys).numeric
     if numeric_summary is None:
-        numeric_summary = summarise_numbers(df, numeric)
+        numeric_summary = column_distributions(df, numeric).summary()
     numbers = numeric_summary.select(
         "column_name", F.lit("numeric").alias("column_role"), "n_rows", "n", "n_distinct", "n_outliers"
     )
@@ -126,17 +126,16 @@ def missing_combinations(df: DataFrame, columns: Sequence[str], by: Sequence[str
     )
 
 
-def summarise_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """`Distribution.summary` per group and `column_name`."""
-    return Distribution(stack_numbers(df, columns, by), "value", [*by, "column_name"]).summary()
+def column_distributions(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
+    """The distribution per group and `column_name`."""
+    return Distribution(stack_numbers(df, columns, by), "value", [*by, "column_name"])
 
 
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, deviation, exact quartiles and skewness per column, and whether a transform is advised."""
     advised = is_true(F.abs("skewness") > MAX_TOLERATED_SKEWNESS)
-    return summarise_numbers(df, columns, by).select(
-        *by, "column_name", *DESCRIPTION, advised.alias("transform_advised")
-    )
+    description = column_distributions(df, columns, by).description()
+    return description.select(*by, "column_name", *DESCRIPTION, advised.alias("transform_advised"))
 
 
 def box_stats(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -232,7 +231,7 @@ def target_by_category(df: DataFrame, columns: Sequence[str], target: str) -> Da
     cells = stack_categories(df, columns, [finite(target).alias("target")])
     return (
         Distribution(cells, "target", ["column_name", "category"])
-        .summary()
+        .description()
         .select(
             "column_name",
             "category",

@@ -33,6 +33,25 @@ def _quantile(probability: Column | float) -> Column:
     return below + (above - below) * F.max(rank - F.floor(rank))
 
 
+def _figures() -> dict[str, Column]:
+    value, count = F.col("value"), F.col("count")
+    mean = F.try_divide(F.col("total_mass"), F.col("total_count"))
+    n, deviation = F.zeroifnull(F.sum(count)), value - mean
+    squares = F.when(varies(value), F.sum(count * deviation * deviation)).otherwise(0.0)
+    cubes = F.sum(count * deviation * deviation * deviation)
+    return {
+        "n_rows": F.zeroifnull(F.sum("rows")),
+        "n": n,
+        "n_distinct": F.count(value),
+        "mean_value": F.when(varies(value), F.max(mean)).otherwise(F.min(value)),
+        "sd_value": F.when(n > 1, F.sqrt(squares / (n - 1))),
+        "min_value": F.min(value),
+        **{name: _quantile(probability) for name, probability in QUARTILES.items()},
+        "max_value": F.max(value),
+        "skewness": corrected_skewness(F.try_divide(F.sqrt(n) * cubes, squares**1.5), n, varies(value)),
+    }
+
+
 class Distribution:
     """The sorted value counts of a numeric column within each group.
 
@@ -47,7 +66,8 @@ class Distribution:
             .withColumn("count", F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0))
         )
         self._counts = slice_by_range(counts, by, ["value"])
-        self._ranked = accumulate(self._counts, by, ["value"], {"count": F.col("count")})
+        amounts = {"count": F.col("count"), "mass": F.col("count") * F.col("value")}
+        self._ranked = accumulate(self._counts, by, ["value"], amounts)
 
     def quantiles(self, probabilities: Sequence[float]) -> DataFrame:
         """One row per group with values and per probability: its index `quantile_no` and `quantile`."""
@@ -60,46 +80,31 @@ class Distribution:
             .agg(_quantile(F.col("probability")).alias("quantile"))
         )
 
-    def summary(self) -> DataFrame:
+    def description(self) -> DataFrame:
         """One row per group, also for groups without any value.
 
-        Counts: `n_rows`, `n` (values), `n_distinct` and `n_outliers` (outside Tukey's fences).
-        Location: `mean_value`, `min_value`, `q1`, `q2`, `q3`, `max_value`, `whisker_low` and
-        `whisker_high`. Shape: `sd_value` (sample form) and bias-corrected `skewness`.
+        Counts: `n_rows`, `n` (values) and `n_distinct`. Location: `mean_value`, `min_value`, `q1`,
+        `q2`, `q3` and `max_value`. Shape: `sd_value` (sample form) and bias-corrected `skewness`.
         """
-        value, count = F.col("value"), F.col("count")
-        mean = F.when(varies(value), F.sum(value * count) / F.sum(count)).otherwise(F.min(value))
+        return self._ranked.groupBy(*self.by).agg(*[figure.alias(name) for name, figure in _figures().items()])
+
+    def summary(self) -> DataFrame:
+        """The `description` and, from a second pass, `whisker_low`, `whisker_high` and `n_outliers`."""
+        figures, value = _figures(), F.col("value")
         # A group's figures are repeated for each of its slices, which salts the join back to its values.
-        centres = (
+        per_slice = (
             self._ranked.groupBy(*self.by)
-            .agg(
-                F.collect_set(SLICE).alias("slices"),
-                mean.alias("mean_value"),
-                *[_quantile(probability).alias(name) for name, probability in QUARTILES.items()],
-            )
-            .select(F.explode("slices").alias(SLICE), "mean_value", *QUARTILES)
+            .agg(F.collect_set(SLICE).alias("slices"), *[figure.alias(name) for name, figure in figures.items()])
+            .select(F.explode("slices").alias(SLICE), *figures)
         )
         inside = value.between(*iqr_fences(F.col("q1"), F.col("q3")))
-        deviation = value - F.col("mean_value")
-        n = F.zeroifnull(F.sum(count))
-        squares = F.sum(count * deviation * deviation)
-        cubes = F.sum(count * deviation * deviation * deviation)
-        skewness = corrected_skewness(F.try_divide(F.sqrt(n) * cubes, squares**1.5), n, varies(value))
         return (
-            self._counts.join(centres, SLICE)
+            self._counts.join(per_slice, SLICE)
             .groupBy(*self.by)
             .agg(
-                F.zeroifnull(F.sum("rows")).alias("n_rows"),
-                n.alias("n"),
-                F.count(value).alias("n_distinct"),
-                F.max("mean_value").alias("mean_value"),
-                F.sqrt(F.try_divide(squares, n - 1)).alias("sd_value"),
-                F.min(value).alias("min_value"),
-                *[F.max(name).alias(name) for name in QUARTILES],
-                F.max(value).alias("max_value"),
-                skewness.alias("skewness"),
+                *[F.max(name).alias(name) for name in figures],
                 F.min(F.when(inside, value)).alias("whisker_low"),
                 F.max(F.when(inside, value)).alias("whisker_high"),
-                F.zeroifnull(F.sum(F.when(~inside, count))).alias("n_outliers"),
+                F.zeroifnull(F.sum(F.when(~inside, F.col("count")))).alias("n_outliers"),
             )
         )

@@ -14,6 +14,7 @@ from tallycast.functions.randomness import DEFAULT_SEED, random_fraction
 from tallycast.plans.execution import materialize, task_count
 
 SLICE = "_slice"
+SLICE_ROW_BITS = 18
 
 
 def _slice_key(by: Sequence[str], slice_no: Column) -> Column:
@@ -21,13 +22,13 @@ def _slice_key(by: Sequence[str], slice_no: Column) -> Column:
 
 
 def slice_by_range(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Cut the groups into evenly sized ranges of `order`, named in the column `SLICE`.
+    """Cut the groups into runs of at most 2^`SLICE_ROW_BITS` sorted rows, named in the column `SLICE`.
 
-    Spark samples the range borders, so the result is checkpointed: every reader, and every
+    A sort samples its partition borders, so the result is checkpointed: every reader, and every
     retry, must see the same slices.
     """
-    ranges = df.repartitionByRange(*by, *order)
-    return materialize(ranges.withColumn(SLICE, _slice_key(by, F.spark_partition_id())))
+    slice_no = F.shiftright(F.monotonically_increasing_id(), SLICE_ROW_BITS)
+    return materialize(df.orderBy(*by, *order).withColumn(SLICE, _slice_key(by, slice_no)))
 
 
 def accumulate(

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tallycast.plans.execution import materialize, spread
 
 HEADER = "unique_id,ds,y"
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 100_000
 LANDING_SCHEMA = "raw_line string"
-FILE_ID_IN_PATH = r"/file_id=(-?[0-9]+)/piece_no=[^/]+/[^/]+\z"
 
 # A field is wholly quoted, with inner quotes doubled, or holds neither quotes nor commas.
-FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 RECORD = rf"\A{FIELD},{FIELD},{FIELD}\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NUMBER_OR_EMPTY = r"\A(-?[0-9]+(\.[0-9]+)?)?\z"
@@ -43,37 +42,43 @@ def land_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER
     return lines.filter(is_body & is_broken).select("file_id", "raw_line")
 
 
-def _field(number: int) -> Column:
-    text = F.regexp_extract("raw_line", RECORD, number)
-    unquoted = F.replace(F.regexp_replace(text, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.trim(unquoted)
+def _fields() -> Column:
+    """A line's three unquoted fields, or fewer if it is no record. A line break can part them, as lines have none."""
+    parted = F.regexp_replace("raw_line", RECORD, "$1$2\n$3$4\n$5$6")
+    return F.split(F.replace(parted, F.lit('""'), F.lit('"')), "\n")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def _parse(lines: DataFrame) -> DataFrame:
     """Add `unique_id`, `ds`, `y` and a `status` of valid, invalid or blank to rows with a `raw_line`."""
     day = F.when(F.col("ds").rlike(ISO_DATE), F.col("ds").try_cast("date"))
     is_valid = (F.col("unique_id") != "") & day.isNotNull() & F.col("y").rlike(NUMBER_OR_EMPTY)
     status = F.when(F.trim("raw_line") == "", "blank").when(is_valid, "valid").otherwise("invalid")
-    fields = lines.withColumns({"unique_id": _field(1), "ds": _field(2), "y": _field(3)})
-    return fields.withColumns({"status": status, "ds": day, "y": F.col("y").try_cast("double")})
+    return (
+        lines.withColumn("fields", _fields())
+        .withColumns({name: F.trim(F.get("fields", position)) for position, name in enumerate(HEADER.split(","))})
+        .withColumns({"status": status, "ds": day})
+        .withColumn("y", F.when((F.col("status") == "valid") & (F.col("y") != ""), F.col("y").cast("double")))
+        .drop("fields")
+    )
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Every line in a landing folder, parsed. The first line of each file has the status header."""
+    path = F.col("_metadata.file_path")
     lines = (
         spark.read.schema(LANDING_SCHEMA)
         .text(folder, recursiveFileLookup=True)
         .select(
-            F.regexp_extract("_metadata.file_path", FILE_ID_IN_PATH, 1).cast("long").alias("file_id"),
+            F.substring_index(F.substring_index(path, "/file_id=", -1), "/", 1).cast("long").alias("file_id"),
             "raw_line",
-            F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("head_of"),
+            F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(path)).alias("head_of"),
             F.monotonically_increasing_id().alias("read_order"),
         )
     )
-    parsed = materialize(parse_lines(lines))
+    parsed = materialize(_parse(lines))
     first_lines = (
         parsed.filter(F.col("head_of").isNotNull())
-        .groupBy("head_of")
+        .groupBy("file_id", "head_of")
         .agg(F.min("read_order").alias("read_order"))
         .select("read_order", F.lit(True).alias("is_first"))
     )

@@ -4,10 +4,7 @@ Each keeps its progress in a `checkpoint` folder. Started again on the same fold
 without losing or repeating a row. None has a watermark, because a row counts however late it is.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,6 +12,7 @@ from tallycast.functions.numeric import finite, is_finite
 from tallycast.learning.pipeline import BoostedModel
 from tallycast.operators.panel import PANEL_KEY, latest_rows
 from tallycast.operators.profiling import usable
+from tallycast.plans.execution import materialize
 from tallycast.sources.storage import Location
 from tallycast.streaming.upserts import MonthlyTable
 
@@ -22,45 +20,45 @@ DAILY_TOTAL_COLUMNS = "unique_id string, ds date, y double, n_lines bigint"
 PAIR_COLUMNS = "unique_id string, ds date, model_name string, error double, loaded_at timestamp_ntz"
 ERROR_SUM_COLUMNS = "unique_id string, model_name string, ds date, n bigint, signed double, size double, square double"
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def _writer(stream: DataFrame, checkpoint: Location) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", (checkpoint / "progress").path)
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in this block keep state in RocksDB, unless the session names a store itself."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
 
+def _first_sightings(lines: DataFrame, batch_id: int, ledger: Location) -> DataFrame:
+    """The lines of a batch that no earlier batch had, once each, as entered in the ledger.
 
-def _writer(stream: DataFrame, checkpoint: Location) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", (checkpoint / "progress").path)
+    A copy may come at any time, so the lines seen can never be forgotten, and they are kept in a
+    table rather than in the state store. Copies share their `received_at`, which lets the scan of
+    the ledger skip everything outside the batch's own span.
+    """
+    spark, entries = lines.sparkSession, ledger / f"batch={batch_id}"
+    ledger.make_folder()
+    span = lines.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+    is_in_span = F.col("received_at").between(*[F.lit(end).cast(lines.schema["received_at"].dataType) for end in span])
+    seen = spark.read.schema(f"{lines.schema.toDDL()}, batch bigint").parquet(ledger.path)
+    earlier = seen.filter((F.col("batch") < batch_id) & is_in_span)
+    lines.distinct().join(earlier, "line_id", "left_anti").write.parquet(entries.path, mode="overwrite")
+    return spark.read.schema(lines.schema).parquet(entries.path)
 
 
 def maintain_daily_totals(order_lines: DataFrame, table: Location, checkpoint: Location) -> StreamingQuery:
     """Keep `DAILY_TOTAL_COLUMNS` per series and order date, counting each `line_id` once."""
-    totals = (
-        order_lines.filter(F.col("unique_id").isNotNull() & F.col("ordered_at").isNotNull() & is_finite("quantity"))
-        .select("line_id", "unique_id", F.col("ordered_at").cast("date").alias("ds"), "quantity")
-        .dropDuplicates(["line_id"])
-        .groupBy(*PANEL_KEY)
-        .agg(F.sum("quantity").alias("y"), F.count("*").alias("n_lines"))
-    )
 
-    def replace_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, list(PANEL_KEY), "left_anti").unionByName(changed)
+    def add_up(stored: DataFrame, lines: DataFrame) -> DataFrame:
+        additions = lines.select(*PANEL_KEY, F.col("quantity").alias("y"), F.lit(1).alias("n_lines"))
+        sums = [F.sum(name).alias(name) for name in ("y", "n_lines")]
+        return stored.unionByName(additions).groupBy(*PANEL_KEY).agg(*sums)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        MonthlyTable(table, DAILY_TOTAL_COLUMNS).merge(changed, replace_days, batch_id, checkpoint / "staging")
+    def upsert(arrived: DataFrame, batch_id: int) -> None:
+        new_lines = _first_sightings(arrived, batch_id, checkpoint / "counted_lines")
+        MonthlyTable(table, DAILY_TOTAL_COLUMNS).merge(new_lines, add_up, batch_id, checkpoint / "staging")
 
-    with _state_on_disk(order_lines.sparkSession):
-        return _writer(totals, checkpoint).outputMode("update").foreachBatch(upsert).start()
+    is_countable = F.col("unique_id").isNotNull() & F.col("ordered_at").isNotNull() & is_finite("quantity")
+    lines = order_lines.filter(is_countable).select(
+        "line_id", "received_at", "unique_id", F.col("ordered_at").cast("date").alias("ds"), "quantity"
+    )
+    return _writer(lines, checkpoint).foreachBatch(upsert).start()
 
 
 def maintain_panel(loads: DataFrame, table: MonthlyTable, checkpoint: Location) -> StreamingQuery:
@@ -108,8 +106,13 @@ def maintain_accuracy(loads: DataFrame, forecasts: DataFrame, table: Location, c
         accuracy_of(monthly_sums.read()).write.parquet(table.path, mode="overwrite")
 
     def update(arrived: DataFrame, batch_id: int) -> None:
+        errors = materialize(
+            latest_rows(arrived, PANEL_KEY, "loaded_at")
+            .join(forecasts.select(*PANEL_KEY, "model_name", "yhat"), list(PANEL_KEY))
+            .select(*PANEL_KEY, "model_name", (finite("y") - F.col("yhat")).alias("error"), "loaded_at")
+        )
         monthly_sums.replace_months(
-            pairs.merge(arrived, keep_latest, batch_id, checkpoint / "staging")
+            pairs.merge(errors, keep_latest, batch_id, checkpoint / "staging")
             .groupBy("unique_id", "model_name", F.trunc("ds", "month").alias("ds"))
             .agg(
                 F.count(error).alias("n"),
@@ -122,10 +125,7 @@ def maintain_accuracy(loads: DataFrame, forecasts: DataFrame, table: Location, c
 
     if not table.exists():
         publish()
-    errors = loads.join(forecasts.select(*PANEL_KEY, "model_name", "yhat"), list(PANEL_KEY)).select(
-        *PANEL_KEY, "model_name", (finite("y") - F.col("yhat")).alias("error"), "loaded_at"
-    )
-    return _writer(errors, checkpoint).foreachBatch(update).start()
+    return _writer(loads, checkpoint).foreachBatch(update).start()
 
 
 def append_scores(

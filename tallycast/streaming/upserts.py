@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.plans.execution import materialize
 from tallycast.sources.storage import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -43,7 +42,7 @@ class MonthlyTable:
         dies while months are being swapped, the replayed batch finds them there and swaps again,
         so the stored rows are never lost.
         """
-        changes, receipt = materialize(changes), staging / f"_batch-{batch_id}"
+        receipt = staging / f"_batch-{batch_id}"
         if not receipt.exists():
             months = [row[0] for row in changes.select(F.trunc("ds", "month")).distinct().collect()]
             stored = self._partitioned().filter(F.col("month").isin(months)).drop("month")

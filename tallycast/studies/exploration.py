@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallycast.operators.correlation import pairwise_correlations
-from tallycast.operators.profiling import column_histograms, preview, quality_report, summarise_numbers, value_counts
+from tallycast.operators.profiling import column_distributions, column_histograms, preview, quality_report, value_counts
 from tallycast.operators.roles import FeatureRoles
 from tallycast.plans.execution import run_concurrently
 from tallycast.sources.storage import RunFolder
@@ -20,7 +20,7 @@ def explore_table(df: DataFrame, run: RunFolder, keys: Sequence[str] = ()) -> Da
     roles = FeatureRoles.of(df, exclude=keys)
     numeric_summary, *_ = run_concurrently(
         df.sparkSession,
-        lambda: (run / "numeric_summary").write_frame(summarise_numbers(df, roles.numeric)),
+        lambda: (run / "numeric_summary").write_frame(column_distributions(df, roles.numeric).summary()),
         lambda: run.write_frames(histograms=column_histograms(df, roles.numeric)),
         lambda: run.write_frames(
             preview=preview(df, keys),

@@ -123,6 +123,8 @@ def test_a_reloaded_preprocessor_handles_missing_and_unseen_values(spark, traini
     assert names == ["num__x", "cat__kind_a", "cat__kind_b", "cat__kind_c"]
     later = spark.createDataFrame([(None, "c"), (1.0, None), (1.0, "unseen")], "x double, kind string")
     assert [row[0][1] for row in later.select(preprocessor.vector()).collect()] == [2, 0, 3]
+    slots = [row[0][1:].tolist() for row in later.select(preprocessor.ml_vector()).collect()]
+    assert slots == [[0, 0, 1], [1, 0, 0], [0, 0, 0]]
 
 
 def test_too_many_categories_are_refused_for_models_but_not_for_the_long_form(training, monkeypatch):
