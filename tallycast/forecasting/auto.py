@@ -76,7 +76,8 @@ class AutoForecastModel:
     @classmethod
     def load(cls, location: Location) -> AutoForecastModel:
         freq = Frequency((location / "frequency.json").read_json())
-        history, evaluation = (location / "history").read_frame(), (location / "evaluation").read_frame()
+        history = (location / "history").read_frame()
+        evaluation = (location / "evaluation").read_frame()
         return cls(freq, history, PerSeriesModel.load(location), evaluation)
 
 

@@ -22,7 +22,8 @@ def linear_importance(panel: DataFrame, freq: Frequency, extra: Mapping[str, Col
     `extra` ones. Series under `MIN_SEASONS` seasons are left out, and a series that no feature
     moves has a null `importance`.
     """
-    season, series = freq.season_length, whole_series()
+    season = freq.season_length
+    series = whole_series()
     features = {
         "trend": freq.period("ds").cast("double"),
         "weekend": indicator(~is_business_day("ds")),

@@ -21,7 +21,8 @@ class LagSpectrum:
     """
 
     def __init__(self, n_rows: int, max_lag: int):
-        self.n_rows, self.size = n_rows, 1 << int(1.2 * n_rows + max_lag).bit_length()
+        self.n_rows = n_rows
+        self.size = 1 << int(1.2 * n_rows + max_lag).bit_length()
         decay = WRAP_AROUND_WEIGHT ** (1 / self.size)
         self.damping = decay ** np.arange(n_rows)
         one_lag = decay * np.exp(-2j * np.pi * np.fft.rfftfreq(self.size))

@@ -125,7 +125,8 @@ class PerSeriesModel:
         method = self.method
 
         def predict_series(rows: pa.Table, stored: pa.Table) -> pa.Table:
-            rows, entries = rows.sort_by("ds"), stored["parameters"][0].as_py() if stored.num_rows else None
+            rows = rows.sort_by("ds")
+            entries = stored["parameters"][0].as_py() if stored.num_rows else None
             parameters = None if entries is None else {name: np.array(values) for name, values in entries}
             return _forecast_table(method, rows, _series_of(rows, method), parameters)
 
@@ -169,7 +170,8 @@ def _forecast_table(method: SeriesMethod, rows: pa.Table, series: Series, parame
     components = method.try_extrapolate(parameters, series) if targets.num_rows else {}
     yhat = sum(components.values(), np.zeros(targets.num_rows))
     if targets.num_rows and not components:
-        parameters, yhat = None, series.last_season_repeated(method.season_length)
+        parameters = None
+        yhat = series.last_season_repeated(method.season_length)
     by_row = [[(name, values[step]) for name, values in components.items()] for step in range(targets.num_rows)]
     return (
         _parameter_table(targets["unique_id"], parameters)

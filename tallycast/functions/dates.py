@@ -23,7 +23,8 @@ def monday_of(day: Column | str) -> Column:
 def same_day_of_prior_iso_year(day: Column | str) -> Column:
     """The day with the same ISO week and weekday a year earlier; week 53 becomes 52 where needed."""
     day = as_column(day)
-    back_52_weeks, back_53_weeks = F.date_sub(day, 52 * 7), F.date_sub(day, 53 * 7)
+    back_52_weeks = F.date_sub(day, 52 * 7)
+    back_53_weeks = F.date_sub(day, 53 * 7)
     return F.when(F.weekofyear(back_53_weeks) == F.least(F.weekofyear(day), F.lit(52)), back_53_weeks).otherwise(
         back_52_weeks
     )

@@ -73,8 +73,10 @@ def sample_skewness(value: Column | str) -> Column:
 
 def pearson(first: Column | str, second: Column | str) -> Column:
     """Aggregate: correlation over rows that have both values; null if either is constant on them."""
-    first, second = as_column(first), as_column(second)
-    x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
+    first = as_column(first)
+    second = as_column(second)
+    x = F.when(second.isNotNull(), first)
+    y = F.when(first.isNotNull(), second)
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 

@@ -15,7 +15,8 @@ def forecast_leaderboard(spark: SparkSession, data_dir: str, *, output_dir: str
 
     The table `side_by_side` has each day's actual next to every model's forecast.
     """
-    inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "forecast_leaderboard", output_dir)
+    inputs = Inputs(spark, data_dir)
+    run = RunFolder.create(spark, "forecast_leaderboard", output_dir)
     forecasts = inputs.published_forecasts().select(*PANEL_KEY, "model_name", "model_type", "yhat")
     pairs = materialize(evaluation.pair_with_actuals(forecasts, inputs.actuals()))
     run.write_frames(side_by_side=evaluation.side_by_side(pairs))

@@ -26,7 +26,8 @@ def daily_table_build(
     A day's `y` is its summed quantity, to one decimal and not below 0. Lines without a time, a
     finite quantity or a catalog series are counted in `lines.json`.
     """
-    inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "daily_table_build", output_dir)
+    inputs = Inputs(spark, data_dir)
+    run = RunFolder.create(spark, "daily_table_build", output_dir)
     require_columns(inputs.table("demand_lines"), ORDER_LINE_TYPES)
     catalog = require_columns(inputs.table("series_catalog"), {"unique_id": TEXT})
     days = materialize(
@@ -81,7 +82,8 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | N
     for every input line, and the job fails if its counts don't add up.
     """
     uploads = Inputs(spark, data_dir).table("demand_uploads")
-    run, status = RunFolder.create(spark, "csv_upload_ingest", output_dir), F.col("status")
+    run = RunFolder.create(spark, "csv_upload_ingest", output_dir)
+    status = F.col("status")
     broken = land_uploads(uploads, (run / "landing").path)
     lines = read_uploads(spark, (run / "landing").path)
     valid_lines = lines.filter(status == "valid").select("file_id", *PANEL_KEY, "y")

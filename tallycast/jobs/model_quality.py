@@ -19,7 +19,8 @@ def _quoted_costs(inputs: Inputs) -> DataFrame:
     """Each model's latest quote for a delivery beside its true cost. Every user reads them more than once."""
     quotes = latest_rows(inputs.table("cost_quotes"), ["delivery_id", *MODEL], "quoted_at")
     pairs = quotes.filter(is_finite("predicted_cost")).join(inputs.costed_deliveries(), "delivery_id")
-    actual, predicted = F.col("trip_cost").alias("actual"), F.col("predicted_cost").alias("predicted")
+    actual = F.col("trip_cost").alias("actual")
+    predicted = F.col("predicted_cost").alias("predicted")
     return materialize(pairs.select(*MODEL, actual, predicted))
 
 
@@ -56,7 +57,8 @@ def residual_diagnostics(spark: SparkSession, data_dir: str, *, output_dir: str
 
     Also stored: the tables `residual_histogram` and `residual_qq_points`.
     """
-    quotes, run = _quoted_costs(Inputs(spark, data_dir)), RunFolder.create(spark, "residual_diagnostics", output_dir)
+    quotes = _quoted_costs(Inputs(spark, data_dir))
+    run = RunFolder.create(spark, "residual_diagnostics", output_dir)
     residuals = regression_quality.with_residual(quotes)
     run_concurrently(
         spark,

@@ -37,8 +37,10 @@ def sql_result_write(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
     The table ends with the rows of `write_no` 2 and 3. `writes.json` has each write's mode and row count.
     """
-    run, lines = RunFolder.create(spark, "sql_result_write", output_dir), Inputs(spark, data_dir).table("demand_lines")
-    table, path = f"account_revenue_{run.run_id}", (run / "account_revenue").path
+    run = RunFolder.create(spark, "sql_result_write", output_dir)
+    lines = Inputs(spark, data_dir).table("demand_lines")
+    table = f"account_revenue_{run.run_id}"
+    path = (run / "account_revenue").path
     writes = [
         write_query_result(spark, ACCOUNT_REVENUE_REQUEST, table, overwrite, path, {"write_no": no}, demand_lines=lines)
         for no, overwrite in enumerate([False, True, False], start=1)
@@ -58,8 +60,10 @@ def forecast_publish_append(
 
     Every series of at least a week repeats its last seven days over the next 14.
     """
-    inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "forecast_publish_append", output_dir)
-    table, freq = (run / "forecasts").path, Frequency.DAILY
+    inputs = Inputs(spark, data_dir)
+    run = RunFolder.create(spark, "forecast_publish_append", output_dir)
+    table = (run / "forecasts").path
+    freq = Frequency.DAILY
     if not (run / "forecasts").exists():
         write_table(inputs.table("forecast_log"), table)
     forecast = (

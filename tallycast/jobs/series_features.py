@@ -46,7 +46,8 @@ def future_regressor_frame(spark: SparkSession, data_dir: str, *, output_dir: st
 
     The table `incomplete_series` lists the series that cannot be forecast with regressors yet.
     """
-    inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "future_regressor_frame", output_dir)
+    inputs = Inputs(spark, data_dir)
+    run = RunFolder.create(spark, "future_regressor_frame", output_dir)
     future = future_periods(inputs.observations(), DEFAULT_HORIZON, Frequency.BUSINESS)
     planned = materialize(attach_plans(future, inputs.plans().withColumn("price", finite("price")), REGRESSORS))
     lacking = planned.filter(~F.col("is_complete")).groupBy("unique_id").agg(F.count("*").alias("n_incomplete_days"))

@@ -97,7 +97,8 @@ def ces_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out forecasts as the sum of trend, seasons, autoregression, and price, promotion and holiday effects."""
-    inputs, holidays = Inputs(spark, data_dir), ("is_holiday", "day_before_holiday")
+    inputs = Inputs(spark, data_dir)
+    holidays = ("is_holiday", "day_before_holiday")
     frame = _hold_out(fill_regressors(inputs.panel(BUSINESS), REGRESSORS))
     flagged = inputs.calendar().with_day_flags(frame, years_of(inputs.demand_loads()))
     parts = [F.col("components")[name].alias(name) for name in ("trend", "seasonal", "regressors", "autoregression")]
@@ -110,7 +111,8 @@ def sarimax_order_tuning(spark: SparkSession, data_dir: str, *, output_dir: str
 
     Also stored: `search.json`, the refitted `model`, and the tables `best_orders` and `forecast`.
     """
-    run, orders = RunFolder.create(spark, "sarimax_order_tuning", output_dir), full_grid(ORDER_GRID)
+    run = RunFolder.create(spark, "sarimax_order_tuning", output_dir)
+    orders = full_grid(ORDER_GRID)
     candidates = [
         methods.Sarimax(WEEK, order=(o["p"], o["d"], o["q"]), seasonal_order=(o["seasonal_p"], 1, o["seasonal_q"]))
         for o in orders
@@ -146,7 +148,8 @@ def auto_forecast_single_series(
     Also stored: the tables `evaluation_metrics` and `feature_importance`.
     """
     run = RunFolder.create(spark, "auto_forecast_single_series", output_dir)
-    store, history = ModelStore(run / "models"), Inputs(spark, data_dir).observations(unique_id)
+    store = ModelStore(run / "models")
+    history = Inputs(spark, data_dir).observations(unique_id)
     create_forecast_model(store, "single_series", history, time="ds", target="y")
     model = open_forecast_model(store, "single_series")
     run.write_frames(evaluation_metrics=model.evaluation_metrics(), feature_importance=model.feature_importance())
@@ -161,7 +164,8 @@ def auto_forecast_all_series(
     SQL can read the forecast from `view`. Also stored: the table `evaluation_metrics`.
     """
     run = RunFolder.create(spark, "auto_forecast_all_series", output_dir)
-    store, history = ModelStore(run / "models"), Inputs(spark, data_dir).observations()
+    store = ModelStore(run / "models")
+    history = Inputs(spark, data_dir).observations()
     create_forecast_model(store, "all_series", history, series="unique_id", time="ds", target="y")
     model = open_forecast_model(store, "all_series")
     forecast, _ = run_concurrently(

@@ -24,7 +24,8 @@ SCORE_COLUMNS = "account_id bigint, model_version string, score double, predicti
 def stream_daily_rollup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Each series' daily quantity `y` and `n_lines`, kept from order lines that arrive late and repeated."""
     run = RunFolder.create(spark, "stream_daily_rollup", output_dir)
-    lines, table = Inputs(spark, data_dir).table("demand_lines"), run / "daily_totals"
+    lines = Inputs(spark, data_dir).table("demand_lines")
+    table = run / "daily_totals"
     replay(lines, run, lambda stream: maintain_daily_totals(stream, table, run / "checkpoint"))
     return MonthlyTable(table, DAILY_TOTAL_COLUMNS).read()
 
@@ -39,17 +40,22 @@ def stream_panel_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Each published model's errors per series, kept current as actuals arrive and are restated."""
-    inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "stream_forecast_accuracy", output_dir)
+    inputs = Inputs(spark, data_dir)
+    run = RunFolder.create(spark, "stream_forecast_accuracy", output_dir)
     standing = inputs.published_forecasts().select("unique_id", "ds", "model_name", "yhat")
-    forecasts, table = (run / "forecasts").write_frame(standing), run / "accuracy"
+    forecasts = (run / "forecasts").write_frame(standing)
+    table = run / "accuracy"
     replay(inputs.demand_loads(), run, lambda loads: maintain_accuracy(loads, forecasts, table, run / "checkpoint"))
     return table.read_frame()
 
 
 def stream_account_scoring(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fit and save the churn classifier, then give every arriving account its `score` and `prediction` once."""
-    inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "stream_account_scoring", output_dir)
-    labelled, store, table = inputs.labelled_accounts(), ModelStore(run / "models"), run / "scores"
+    inputs = Inputs(spark, data_dir)
+    run = RunFolder.create(spark, "stream_account_scoring", output_dir)
+    labelled = inputs.labelled_accounts()
+    store = ModelStore(run / "models")
+    table = run / "scores"
     store.save(BoostedModel.fit(labelled, churn_task(labelled)), "churn", "v1")
 
     def start(accounts: DataFrame) -> StreamingQuery:

@@ -89,7 +89,8 @@ def feature_matrix(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     The `preprocessor` and the table `feature_names` are stored for reuse.
     """
-    inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "feature_matrix", output_dir)
+    inputs = Inputs(spark, data_dir)
+    run = RunFolder.create(spark, "feature_matrix", output_dir)
     accounts = inputs.table("account_features")
     preprocessor = Preprocessor.fit(inputs.labelled_accounts(), FeatureRoles.of(accounts, ACCOUNT_NON_FEATURES))
     matrix, *_ = run_concurrently(
@@ -133,7 +134,8 @@ def yeo_johnson_transform(spark: SparkSession, data_dir: str, *, output_dir: str
 
     `transform.json` holds the fields of the `PowerTransform`, which can also invert the values.
     """
-    inputs, run = Inputs(spark, data_dir), RunFolder.create(spark, "yeo_johnson_transform", output_dir)
+    inputs = Inputs(spark, data_dir)
+    run = RunFolder.create(spark, "yeo_johnson_transform", output_dir)
     transform = PowerTransform.fit(inputs.labelled_accounts(), "balance")
     run.report("transform", **(asdict(transform) if transform else {}))
     return inputs.table("account_features").select(

@@ -120,8 +120,11 @@ class _Descent:
     """Follows the rows of a block down a growing tree and builds the histograms of its newest nodes."""
 
     def __init__(self, binned: np.ndarray, derivatives_of: Callable[[np.ndarray], np.ndarray], bins: Bins):
-        self.binned, self.derivatives_of, self.bins = binned, derivatives_of, bins
-        self.rows, self.node = np.arange(len(binned)), np.zeros(len(binned), int)
+        self.binned = binned
+        self.derivatives_of = derivatives_of
+        self.bins = bins
+        self.rows = np.arange(len(binned))
+        self.node = np.zeros(len(binned), int)
         self.level_end = 1
 
     def __call__(self, split: np.ndarray, child: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -129,7 +132,8 @@ class _Descent:
         while self.level_end < len(child):
             moving = (child > 0).take(self.node).nonzero()[0]
             if len(moving) < len(self.rows):
-                self.rows, self.node = self.rows[moving], self.node[moving]
+                self.rows = self.rows[moving]
+                self.node = self.node[moving]
             bin_no = self.binned.take(self.rows * width + self.bins.column[split][self.node]).astype(int)
             self.node = (child + 1)[self.node] - self.bins.goes_left(bin_no, split[self.node])
             self.level_end = child[: self.level_end].max() + 2
@@ -137,9 +141,11 @@ class _Descent:
         first_cell[wanted] = np.arange(len(wanted)) * self.bins.size
         first_cell = first_cell[self.node]
         inside = (first_cell >= 0).nonzero()[0]
-        rows, n_cells = self.rows[inside], len(wanted) * self.bins.size
+        rows = self.rows[inside]
+        n_cells = len(wanted) * self.bins.size
         cells = self.binned.take(rows, axis=0).ravel() + first_cell[inside].repeat(width)
-        (gradient, hessian), counts = self.derivatives_of(rows), np.bincount(cells, minlength=n_cells)
+        gradient, hessian = self.derivatives_of(rows)
+        counts = np.bincount(cells, minlength=n_cells)
         gradients = np.bincount(cells, gradient.repeat(width), n_cells)
         hessians = counts if (hessian == 1).all() else np.bincount(cells, hessian.repeat(width), n_cells)
         return np.array([gradients, hessians, counts], float).reshape(3, len(wanted), -1)
@@ -162,7 +168,8 @@ def _boost_in_task(training: pa.Table, start: Forest, settings: BoostingSettings
 def _sum_histograms(
     blocks: DataFrame, newer: Forest, output: int, split: np.ndarray, child: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
-    kinds, n_cells = ("gradient", "hessian", "rows"), len(wanted) * newer.bins.size
+    kinds = ("gradient", "hessian", "rows")
+    n_cells = len(wanted) * newer.bins.size
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(kinds), n_cells))
@@ -204,7 +211,8 @@ def _boost_by_rows(examples: Examples, settings: BoostingSettings) -> Forest:
     try:
         for _ in range(settings.n_trees):
             if len(trees) - n_stored >= TREES_PER_CHECKPOINT:
-                blocks, n_stored = _add_trees(blocks, replace(start, trees=trees[n_stored:])), len(trees)
+                blocks = _add_trees(blocks, replace(start, trees=trees[n_stored:]))
+                n_stored = len(trees)
             newer = replace(start, trees=trees[n_stored:])
             for output in range(len(start.objective.base)):
                 trees.append(grow_tree(partial(_sum_histograms, blocks, newer, output), start.bins, settings))
@@ -224,7 +232,8 @@ def _one_task_per_fit(
     schema: T.StructType | str,
 ) -> DataFrame:
     """Fit every setting on every sample, and return what `report` makes of the setting's number, forest and rows."""
-    starts, n_samples = [_untrained(sample) for sample in samples], len(samples)
+    starts = [_untrained(sample) for sample in samples]
+    n_samples = len(samples)
     n_fits = n_samples * len(settings)
 
     def fit(key: tuple, rows: pa.Table) -> pa.Table:

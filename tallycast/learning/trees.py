@@ -45,13 +45,16 @@ class Bins:
     """
 
     def __init__(self, numeric_edges: Sequence[Sequence[float]], slot_counts: Sequence[int] = ()):
-        self.numeric_edges, self.slot_counts = [list(edges) for edges in numeric_edges], list(slot_counts)
+        self.numeric_edges = [list(edges) for edges in numeric_edges]
+        self.slot_counts = list(slot_counts)
         self.edges = [np.asarray(edges, float) for edges in (*numeric_edges, *map(range, slot_counts))]
         widths = [len(edges) + 1 for edges in self.edges]
-        self.size, self.n_numeric = sum(widths), len(numeric_edges)
+        self.size = sum(widths)
+        self.n_numeric = len(numeric_edges)
         self.starts = np.cumsum([0, *widths])
         self.column = np.repeat(np.arange(len(widths)), widths)
-        is_slot, bin_no = self.column >= self.n_numeric, np.arange(self.size)
+        is_slot = self.column >= self.n_numeric
+        bin_no = np.arange(self.size)
         self.lowest_left = np.where(is_slot, bin_no, self.starts[self.column])
         slot_no = bin_no - self.starts[self.n_numeric] - (self.column - self.n_numeric)
         self.encoded_feature = np.where(is_slot, self.n_numeric + slot_no, self.column)
@@ -89,7 +92,8 @@ Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def _shrunk_gradient(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    gradient, penalty = sums[GRADIENT], settings.l1_penalty
+    gradient = sums[GRADIENT]
+    penalty = settings.l1_penalty
     return gradient - gradient.clip(-penalty, penalty) if penalty else gradient
 
 
@@ -121,10 +125,14 @@ def grow_tree(measure: Measure, bins: Bins, settings: BoostingSettings) -> Tree:
     pruned. Only the smaller child of a split is measured; the larger is its parent minus that.
     """
     newest = np.zeros(1, int)
-    split, child, gain, priority = np.zeros(1, int), np.zeros(1, int), np.zeros(1), np.full(1, np.inf)
+    split = np.zeros(1, int)
+    child = np.zeros(1, int)
+    gain = np.zeros(1)
+    priority = np.full(1, np.inf)
     histograms = measure(split, child, newest)
     totals = histograms[..., : bins.starts[1]].sum(axis=-1)
-    left, depth = bins.left_sums(histograms, totals), 0
+    left = bins.left_sums(histograms, totals)
+    depth = 0
     while True:
         split[newest], gain[newest] = _best_splits(left, totals[:, newest[0] :], settings)
         priority[newest] = np.minimum(priority[newest], gain[newest])
@@ -134,7 +142,8 @@ def grow_tree(measure: Measure, bins: Bins, settings: BoostingSettings) -> Tree:
         if not parents.size:
             break
         left = left.take(parents - newest[0], axis=1)
-        pair, newest = np.arange(len(parents)), np.arange(len(split), len(split) + 2 * len(parents))
+        pair = np.arange(len(parents))
+        newest = np.arange(len(split), len(split) + 2 * len(parents))
         child[parents] = newest[::2]
         new_totals = left[:, pair, split[parents]].repeat(2, axis=1)
         new_totals[:, 1::2] = totals.take(parents, axis=1) - new_totals[:, ::2]
@@ -147,8 +156,10 @@ def grow_tree(measure: Measure, bins: Bins, settings: BoostingSettings) -> Tree:
             break
         smaller = 2 * pair + (new_totals[ROWS, ::2] > new_totals[ROWS, 1::2])
         measured = bins.left_sums(measure(split, child, newest[smaller]), new_totals.take(smaller, axis=1))
-        larger, left = left - measured, np.empty((3, len(newest), bins.size))
-        left[:, smaller], left[:, smaller ^ 1] = measured, larger
+        larger = left - measured
+        left = np.empty((3, len(newest), bins.size))
+        left[:, smaller] = measured
+        left[:, smaller ^ 1] = larger
 
     kept = np.sort(np.concatenate([[0], child[inner], child[inner] + 1]))
     is_inner = np.bincount(inner, minlength=len(split))[kept]

@@ -44,7 +44,9 @@ def class_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     tallies = F.array(
         F.struct("actual", n, none, n_correct).cast(tally_type), F.struct("predicted", none, n, none).cast(tally_type)
     )
-    support, n_predicted, hits = F.sum("support"), F.sum("n_predicted"), F.sum("n_correct")
+    support = F.sum("support")
+    n_predicted = F.sum("n_predicted")
+    hits = F.sum("n_correct")
     return (
         _cell_counts(scored, by)
         .select(*by, F.inline(tallies))
@@ -78,7 +80,8 @@ def label_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, a row for each class and for the macro and weighted averages, told apart by `row_kind`."""
-    group, row_kind = Window.partitionBy(*by), F.col("row_kind")
+    group = Window.partitionBy(*by)
+    row_kind = F.col("row_kind")
     class_label = F.when(row_kind == "class", F.col("label").cast("string")).otherwise("")
     return (
         class_scores(scored, by)
@@ -124,7 +127,8 @@ def threshold_curves(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def areas_under_curves(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact `roc_auc`, in which ties count half, and `pr_auc` as step-wise average precision."""
     tp, fp, positives, negatives = F.col("tp"), F.col("fp"), F.col("positives"), F.col("negatives")
-    n, n_positive = F.sum(positives + negatives), F.sum(positives)
+    n = F.sum(positives + negatives)
+    n_positive = F.sum(positives)
     ordered_pairs = F.sum(negatives * (tp - positives / 2))
     return (
         _threshold_counts(scored, by)

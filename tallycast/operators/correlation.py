@@ -15,7 +15,8 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     One triangle of the matrix is summed map-side in a single scan and then mirrored.
     """
     names = F.lit(list(columns)).cast("array<string>")
-    first, second = F.col("first"), F.col("first") + F.col("offset")
+    first = F.col("first")
+    second = F.col("first") + F.col("offset")
     triangle = (
         df.select(F.array(*map(finite, columns)).cast("array<double>").alias("values"))
         .select("values", F.posexplode("values").alias("first", "x"))

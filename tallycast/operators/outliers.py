@@ -58,7 +58,8 @@ def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), z_threshol
 
 def treatments(value: Column | str) -> dict[str, Column]:
     """A flagged value under each policy: keep it, remove it, clip it to its fence or replace it by the median."""
-    value, is_outlier = as_column(value), F.col("iqr_outlier")
+    value = as_column(value)
+    is_outlier = F.col("iqr_outlier")
     low, high = iqr_fences(F.col("q1"), F.col("q3"))
     return {
         "keep": value,

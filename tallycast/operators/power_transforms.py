@@ -53,12 +53,14 @@ def _best_lambda(training: DataFrame, column: str, family: Family) -> float | No
     likelihood = lambda_value * (mean - centre) - safe_log(variance) / 2
     best, reach = 0, LAMBDA_LIMIT
     for step in SEARCH_STEPS:
-        low, high = max(best - reach, -LAMBDA_LIMIT), min(best + reach, LAMBDA_LIMIT)
+        low = max(best - reach, -LAMBDA_LIMIT)
+        high = min(best + reach, LAMBDA_LIMIT)
         grid = logs.withColumn("thousandths", F.explode(F.sequence(F.lit(low), F.lit(high), F.lit(step))))
         scores = grid.groupBy("thousandths").agg(likelihood.alias("likelihood")).dropna().collect()
         if not scores:
             return None
-        best, reach = max(scores, key=lambda row: (row.likelihood, -row.thousandths)).thousandths, step
+        best = max(scores, key=lambda row: (row.likelihood, -row.thousandths)).thousandths
+        reach = step
     return best / 1000
 
 

@@ -67,7 +67,8 @@ def fit_scalers(
 
     def scaler(name: str) -> NumericScaler:
         row = summary[name]
-        filled_share, shift = 1 - row.n / row.n_rows, fills[name] - row.mean_value
+        filled_share = 1 - row.n / row.n_rows
+        shift = fills[name] - row.mean_value
         observed_variance = (row.sd_value or 0.0) ** 2 * (row.n - 1) / row.n
         variance = (1 - filled_share) * (observed_variance + filled_share * shift**2)
         return NumericScaler(fills[name], row.mean_value + filled_share * shift, math.sqrt(variance) or 1.0)
@@ -160,7 +161,8 @@ class Preprocessor:
 
     def ml_vector(self) -> Column:
         """The encoded features as an MLlib vector in the order of `feature_names`, for any other estimator."""
-        compact, n_numeric = self.vector(), len(self.scalers)
+        compact = self.vector()
+        n_numeric = len(self.scalers)
 
         def one_hot(position: int, size: int) -> Column:
             slot_no = compact[position].cast("int")

@@ -58,7 +58,8 @@ def approximate_profile(df: DataFrame) -> DataFrame:
     """Per column, in a single pass: exact missing counts and a sketched number of distinct values."""
 
     def profile(name: str) -> Column:
-        n_rows, n_present = F.count("*"), F.count(as_column(name))
+        n_rows = F.count("*")
+        n_present = F.count(as_column(name))
         return F.struct(
             F.lit(name).alias("column_name"),
             n_rows.alias("n_rows"),
@@ -72,6 +73,25 @@ def approximate_profile(df: DataFrame) -> DataFrame:
     return hashes.agg(F.array(*map(profile, df.columns)).alias("columns")).select(F.inline("columns"))
 
 
+def _counts_as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact `n_rows`, `n` and `n_distinct` of columns of any type."""
+    return (
+        stack_categories(df, columns)
+        .groupBy("column_name", "category")
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.col("category").isNotNull(), F.col("count")).otherwise(0)).alias("n"),
+            F.count("category").alias("n_distinct"),
+        )
+    )
+
+
+def _is_wider_than_double(data_type: T.DataType) -> bool:
+    return isinstance(data_type, T.LongType) or (isinstance(data_type, T.DecimalType) and data_type.precision > 15)
+
+
 def quality_report(df: DataFrame, keys: Collection[str] = (), numeric_summary: DataFrame | None = None) -> DataFrame:
     """Per column: role, exact missing, distinct and outlier counts, and a grade from the share of bad cells.
 
@@ -80,27 +100,21 @@ def quality_report(df: DataFrame, keys: Collection[str] = (), numeric_summary: D
     numeric = FeatureRoles.of(df, exclude=keys).numeric
     if numeric_summary is None:
         numeric_summary = column_distributions(df, numeric).summary()
-    numbers = numeric_summary.select(
-        "column_name", F.lit("numeric").alias("column_role"), "n_rows", "n", "n_distinct", "n_outliers"
-    )
-    others = (
-        stack_categories(df, [name for name in df.columns if name not in numeric])
-        .groupBy("column_name", "category")
-        .count()
+    # Doubles merge neighbouring values of the widest number types, so those are counted as text too.
+    as_text = [field.name for field in df.schema if field.name not in numeric or _is_wider_than_double(field.dataType)]
+    counts = (
+        numeric_summary.unionByName(_counts_as_text(df, as_text), allowMissingColumns=True)
         .groupBy("column_name")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(F.col("category").isNotNull(), F.col("count")).otherwise(0)).alias("n"),
-            F.count("category").alias("n_distinct"),
-        )
-        .withColumn("column_role", F.when(F.col("column_name").isin(list(keys)), "key").otherwise("categorical"))
+        .agg(*[F.max(count).alias(count) for count in ("n_rows", "n", "n_distinct", "n_outliers")])
     )
+    name = F.col("column_name")
+    role = F.when(name.isin(list(keys)), "key").when(name.isin(list(numeric)), "numeric").otherwise("categorical")
     n_missing = F.col("n_rows") - F.col("n")
     n_bad = n_missing + F.zeroifnull("n_outliers")
     grades = [F.when(100 * n_bad < limit * F.col("n_rows"), grade) for grade, limit in GRADE_LIMITS_PCT.items()]
-    return numbers.unionByName(others, allowMissingColumns=True).select(
-        "column_name",
-        "column_role",
+    return counts.select(
+        name,
+        role.alias("column_role"),
         "n_rows",
         n_missing.alias("n_missing"),
         percent_of(n_missing, "n_rows").alias("missing_pct"),
@@ -207,7 +221,9 @@ def qq_points(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
             normal_quantiles[F.col("quantile_no")].alias("normal_quantile"),
         )
     )
-    y, x, curve = F.col("sample_quantile"), F.col("normal_quantile"), Window.partitionBy(*by)
+    y = F.col("sample_quantile")
+    x = F.col("normal_quantile")
+    curve = Window.partitionBy(*by)
     return points.withColumns(
         {
             "fitted": F.regr_intercept(y, x).over(curve) + F.regr_slope(y, x).over(curve) * x,

@@ -36,7 +36,8 @@ def _quantile(probability: Column | float) -> Column:
 def _figures() -> dict[str, Column]:
     value, count = F.col("value"), F.col("count")
     mean = F.try_divide(F.col("total_mass"), F.col("total_count"))
-    n, deviation = F.zeroifnull(F.sum(count)), value - mean
+    n = F.zeroifnull(F.sum(count))
+    deviation = value - mean
     squares = F.when(varies(value), F.sum(count * deviation * deviation)).otherwise(0.0)
     cubes = F.sum(count * deviation * deviation * deviation)
     return {

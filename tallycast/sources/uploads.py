@@ -27,7 +27,8 @@ def land_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER
     standard header, which takes the place of the upload's own first line. Returns the lines that
     cannot be landed because they contain a line break.
     """
-    is_body, is_broken = F.col("line_no") != 1, F.col("raw_line").rlike(r"[\r\n]")
+    is_body = F.col("line_no") != 1
+    is_broken = F.col("raw_line").rlike(r"[\r\n]")
     body = lines.filter(is_body & ~is_broken).select(
         "file_id", F.floor(F.col("line_no") / lines_per_piece).alias("piece_no"), "line_no", "raw_line"
     )

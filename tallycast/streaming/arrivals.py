@@ -24,7 +24,8 @@ def replay(
     This backfills the job's tables and rehearses its recovery. Rows are dealt in turn, so old and
     new versions of a row, and its copies, arrive in any order and in different batches.
     """
-    waiting, landing = folder / "waiting", folder / "landing"
+    waiting = folder / "waiting"
+    landing = folder / "landing"
     dealt = table.withColumn("batch", F.pmod(F.monotonically_increasing_id(), n_batches))
     dealt.write.partitionBy("batch").parquet(waiting.path)
     batches = [name for name in waiting.children() if name.startswith("batch=")]

@@ -32,7 +32,8 @@ def _first_sightings(lines: DataFrame, batch_id: int, ledger: Location) -> DataF
     table rather than in the state store. Copies share their `received_at`, which lets the scan of
     the ledger skip everything outside the batch's own span.
     """
-    spark, entries = lines.sparkSession, ledger / f"batch={batch_id}"
+    spark = lines.sparkSession
+    entries = ledger / f"batch={batch_id}"
     ledger.make_folder()
     span = lines.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
     is_in_span = F.col("received_at").between(*[F.lit(end).cast(lines.schema["received_at"].dataType) for end in span])

@@ -101,7 +101,8 @@ class _Maker(random.Random):
                 elif self.random() > 0.08 and not 100 < number < 170:
                     for load in range(self.choice((1, 1, 2, 12) if n_days > 400 else (1, 1, 2))):
                         promo = self.sometimes(0, None, 1, 1, 2, share=0.2)
-                        y, price = self.number(10, 20), self.number(2, 3)
+                        y = self.number(10, 20)
+                        price = self.number(2, 3)
                         rows.append((name, day, y, price, promo, _at(day, 26 + 22 * load)))
         return self.with_copies(rows)
 
@@ -224,7 +225,8 @@ class _Maker(random.Random):
         def event(event_id: int) -> tuple:
             start = LAST_DAY - timedelta(self.randrange(400))
             end = self.sometimes(start + timedelta(self.randint(-3, 25)), None, share=0.2)
-            series, kind = self.choice((None, *SERIES_IDS[:2])), self.choice(("outage", "Closure", ""))
+            series = self.choice((None, *SERIES_IDS[:2]))
+            kind = self.choice(("outage", "Closure", ""))
             return event_id, series, kind, start, end, None
 
         return [*map(event, range(60)), (60, SERIES_IDS[0], "campaign", date(2026, 12, 1), date.max, "open end")]

@@ -40,7 +40,8 @@ def test_sketched_quartiles_are_within_one_percent_in_rank(spark, data_dir):
         values = ordered[row.unique_id]
         assert (row.n, row.min_value, row.max_value) == (len(values), values[0], values[-1])
         for p, estimate in ((0.25, row.q1), (0.5, row.q2), (0.75, row.q3)):
-            lowest, highest = max(math.floor((p - 0.01) * row.n), 1), min(math.ceil((p + 0.01) * row.n) + 1, row.n)
+            lowest = max(math.floor((p - 0.01) * row.n), 1)
+            highest = min(math.ceil((p + 0.01) * row.n) + 1, row.n)
             assert values[lowest - 1] <= estimate <= values[highest - 1]
 
 
@@ -48,7 +49,8 @@ def test_qq_points_match_numpy(spark, data_dir):
     costs = run_sql(data_dir, "SELECT trip_cost FROM deliveries WHERE isfinite(trip_cost)")[0].to_numpy()
     sample = np.percentile(costs, range(1, 100))
     normal = np.array([NormalDist().inv_cdf(percent / 100) for percent in range(1, 100)])
-    fitted, r2 = np.polyval(np.polyfit(normal, sample, 1), normal), np.corrcoef(normal, sample)[0, 1] ** 2
+    fitted = np.polyval(np.polyfit(normal, sample, 1), normal)
+    r2 = np.corrcoef(normal, sample)[0, 1] ** 2
     expected = np.column_stack([range(1, 100), sample, normal, fitted, np.full(99, r2)])
     np.testing.assert_allclose(sorted(target_qq_points(spark, data_dir).collect()), expected, atol=1e-9)
 
@@ -74,7 +76,7 @@ def test_any_table_can_be_explored_and_leaves_its_side_tables(spark, run):
     assert {name: (run / name).read_frame().count() for name in sizes} == sizes
 
 
-@pytest.mark.parametrize("column", ["id", "string(id)"])
+@pytest.mark.parametrize("column", ["double(id)", "string(id)", "id + 4611686018427387904"])
 def test_a_table_with_only_one_kind_of_column_can_be_explored(spark, run, column):
     assert explore_table(spark.range(3).selectExpr(column), run).first().n_distinct == 3
 

@@ -63,7 +63,8 @@ def test_pure_differences_give_the_naive_forecasts():
 
 
 def test_sarimax_recovers_planted_coefficients_and_forecasts_by_its_recursion():
-    price, flat = noise(3014, seed=1), np.r_[np.ones(3000), np.full(14, 9.0)]
+    price = noise(3014, seed=1)
+    flat = np.r_[np.ones(3000), np.full(14, 9.0)]
     errors = arma(np.r_[noise(3000), np.zeros(14)], {1: 0.7}, {5: 0.4})
     method = methods.Sarimax(order=(1, 0, 0), seasonal_order=(0, 0, 1), constant=True)
     parameters, forecast = fit(method, (20 - 3 * price + errors)[:3000], price, flat)
@@ -119,7 +120,8 @@ def test_complex_smoothing_follows_growth_and_finds_a_season():
 
 
 def test_the_additive_model_separates_its_parts_despite_spikes():
-    time, promo = np.arange(414), (noise(414, seed=2) > 1).astype(float)
+    time = np.arange(414)
+    promo = (noise(414, seed=2) > 1).astype(float)
     bent_trend = 100 + 0.2 * np.maximum(time - 150, 0)
     planted = {"trend": bent_trend, "seasonal": np.resize(WEEK, 414), "regressors": 30 * promo}
     series = series_of((sum(planted.values()) + noise(414) + 500 * (time % 97 == 0))[:400], promo)

@@ -81,7 +81,8 @@ def test_synthetic_rows_lie_between_true_neighbours(spark, data_dir):
     for sample in samples.itertuples():
         distances = np.sqrt(((points - points.loc[sample.base_id]) ** 2).sum(axis=1)).drop(sample.base_id)
         assert distances[sample.neighbour_id] <= np.sort(distances)[4] + 1e-9
-        base, neighbour = values.loc[sample.base_id], values.loc[sample.neighbour_id]
+        base = values.loc[sample.base_id]
+        neighbour = values.loc[sample.neighbour_id]
         np.testing.assert_allclose(sample.features, base + sample.gap * (neighbour - base))
 
 
@@ -112,7 +113,8 @@ def training(spark):
 
 @pytest.mark.parametrize(("strategy", "fill"), [("median", 2.0), ("mean", 4.0), ("most_frequent", 2.0)])
 def test_scaling_is_learned_after_imputing(training, strategy, fill):
-    scaler, imputed = fit_scalers(training, ["x"], strategy)["x"], np.array([1, 2, 2, 11, 4, fill])
+    scaler = fit_scalers(training, ["x"], strategy)["x"]
+    imputed = np.array([1, 2, 2, 11, 4, fill])
     assert (scaler.fill, scaler.mean, scaler.scale) == pytest.approx((fill, imputed.mean(), imputed.std()))
 
 
