@@ -9,7 +9,7 @@ from tallycast.jobs.inputs import Inputs
 from tallycast.operators.panel import PANEL_KEY, complete_grid, fill_forward, fill_zero, handle_zeros, latest_rows
 from tallycast.operators.series_profile import panel_overview, series_summary
 from tallycast.plans.execution import materialize, run_concurrently
-from tallycast.sources.sample_data import generate_panel, with_sample_profile
+from tallycast.sources.sample_data import generate_panel
 from tallycast.sources.sinks import write_table
 from tallycast.sources.storage import RunFolder
 from tallycast.sources.tables import INTEGER, NUMBER, TEXT, TIME, load_table, load_timeseries, require_columns
@@ -124,5 +124,5 @@ def sample_demand_build(spark: SparkSession, data_dir: str, *, output_dir: str |
     The table lets a team rehearse the forecasting jobs at full width before real history exists.
     """
     run = RunFolder.create(spark, "sample_demand_build", output_dir)
-    panel = generate_panel(with_sample_profile(Inputs(spark, data_dir).table("series_catalog")))
+    panel = generate_panel(Inputs(spark, data_dir).table("series_catalog"))
     return series_summary((run / "sample_demand").write_frame(panel))

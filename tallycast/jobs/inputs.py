@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.dates import Frequency
 from tallycast.functions.numeric import is_finite
-from tallycast.learning.pipeline import LearningTask
+from tallycast.learning.model import LearningTask
 from tallycast.operators.holidays import HolidayCalendar
 from tallycast.operators.panel import PANEL_KEY, fill_forward, latest_rows
 from tallycast.sources.tables import load_table, load_timeseries

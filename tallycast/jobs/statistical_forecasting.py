@@ -13,6 +13,7 @@ from tallycast.forecasting.backtest import backtest, last_date, window_errors
 from tallycast.forecasting.frames import DEFAULT_HORIZON, DEFAULT_WINDOWS, extend, hold_out_last, is_target
 from tallycast.forecasting.importance import linear_importance
 from tallycast.forecasting.methods.smoothing import ERRORS, SEASONS, TRENDS
+from tallycast.forecasting.per_series import PerSeriesModel
 from tallycast.functions.dates import Frequency
 from tallycast.functions.numeric import finite, indicator
 from tallycast.jobs.inputs import REGRESSORS, Inputs
@@ -58,10 +59,12 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sarimax_forecast(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Hold-out forecasts from price and promotion with (1,1,1)(1,1,1) errors. The `model` is stored."""
-    frame = materialize(_hold_out(fill_regressors(Inputs(spark, data_dir).panel(BUSINESS), REGRESSORS)))
-    model = methods.Sarimax(WEEK, REGRESSORS).fit(frame)
-    model.save(RunFolder.create(spark, "sarimax_forecast", output_dir) / "model")
-    return model.predict(frame).select(*HOLDOUT_COLUMNS)
+    frame = _hold_out(fill_regressors(Inputs(spark, data_dir).panel(BUSINESS), REGRESSORS))
+    method = methods.Sarimax(WEEK, REGRESSORS)
+    forecasts = materialize(method.forecast(frame))
+    coefficients = forecasts.groupBy("unique_id").agg(F.first("parameters").alias("parameters"))
+    PerSeriesModel(method, coefficients).save(RunFolder.create(spark, "sarimax_forecast", output_dir) / "model")
+    return forecasts.select(*HOLDOUT_COLUMNS)
 
 
 def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.jobs.inputs import Inputs, churn_task
-from tallycast.learning.pipeline import BoostedModel
+from tallycast.learning.model import BoostedModel
 from tallycast.sources.model_store import ModelStore
 from tallycast.sources.storage import RunFolder
 from tallycast.streaming.arrivals import replay

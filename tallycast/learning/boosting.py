@@ -38,8 +38,10 @@ MODEL_INPUTS = ("features", "label", "weight")
 
 
 def _learn_bins(training: DataFrame, n_numeric: int, slot_counts: Sequence[int]) -> Bins:
+    """Equally filled bins. Their edges are values that occur, so rounding cannot move a row across one."""
     cells = training.select(F.posexplode(F.slice("features", 1, n_numeric)).alias("column_no", "cell"))
-    quantiles = Distribution(cells, "cell", ["column_no"]).quantiles(np.arange(N_BINS) / N_BINS).collect()
+    distribution = Distribution(cells, "cell", ["column_no"])
+    quantiles = distribution.quantiles(np.arange(N_BINS) / N_BINS, interpolate=False).collect()
     edges = [sorted({row.quantile for row in quantiles if row.column_no == column}) for column in range(n_numeric)]
     return Bins(edges, slot_counts)
 
@@ -125,18 +127,24 @@ class _Descent:
         self.bins = bins
         self.rows = np.arange(len(binned))
         self.node = np.zeros(len(binned), int)
-        self.level_end = 1
+        self.n_nodes_reached = 1
+
+    def _step_down(self, split: np.ndarray, child: np.ndarray) -> None:
+        """Move the rows to the next level, and let go of those that have reached a leaf."""
+        moving = (child > 0).take(self.node).nonzero()[0]
+        if len(moving) < len(self.rows):
+            self.rows = self.rows[moving]
+            self.node = self.node[moving]
+        tested_cell = self.rows * self.binned.shape[1] + self.bins.column[split][self.node]
+        goes_left = self.bins.goes_left(self.binned.take(tested_cell).astype(int), split[self.node])
+        self.node = (child + 1)[self.node] - goes_left
+        self.n_nodes_reached = child[: self.n_nodes_reached].max() + 2
 
     def __call__(self, split: np.ndarray, child: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        while self.n_nodes_reached < len(child):
+            self._step_down(split, child)
+        # The histograms lie end to end; a row adds to one cell per column in that of its node.
         width = self.binned.shape[1]
-        while self.level_end < len(child):
-            moving = (child > 0).take(self.node).nonzero()[0]
-            if len(moving) < len(self.rows):
-                self.rows = self.rows[moving]
-                self.node = self.node[moving]
-            bin_no = self.binned.take(self.rows * width + self.bins.column[split][self.node]).astype(int)
-            self.node = (child + 1)[self.node] - self.bins.goes_left(bin_no, split[self.node])
-            self.level_end = child[: self.level_end].max() + 2
         first_cell = np.full(len(child), -1)
         first_cell[wanted] = np.arange(len(wanted)) * self.bins.size
         first_cell = first_cell[self.node]

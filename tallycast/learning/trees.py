@@ -6,6 +6,7 @@ its nodes, and `tallycast.learning.boosting` has Spark answer.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -30,6 +31,18 @@ class BoostingSettings:
     l1_penalty: float = 0.0
     l2_penalty: float = 0.0
 
+    def __post_init__(self) -> None:
+        is_valid = (
+            self.n_trees >= 0
+            and self.learning_rate > 0
+            and (self.max_depth >= 1 or self.max_depth == UNLIMITED)
+            and self.max_leaves >= 2
+            and self.min_leaf_rows >= 1
+            and min(self.l1_penalty, self.l2_penalty) >= 0
+        )
+        if not is_valid:
+            raise ValueError(f"A value is out of range in {self}.")
+
     def recipe(self) -> BoostingSettings:
         """What decides each tree. Settings with one recipe differ only in how many of its trees they use."""
         reachable = self.max_leaves if self.max_depth == UNLIMITED else 2**self.max_depth
@@ -117,58 +130,89 @@ def _best_splits(left: np.ndarray, totals: np.ndarray, settings: BoostingSetting
     return split, np.where(gain > MIN_RELATIVE_GAIN * best, gain, 0.0)
 
 
+class _GrowingTree:
+    """Arrays by node, in the order the nodes were made. Those of the deepest level are the `newest`.
+
+    `left` holds, for each of the newest nodes and every possible split, the sums it would send left.
+    """
+
+    def __init__(self, measure: Measure, bins: Bins, settings: BoostingSettings):
+        self.measure = measure
+        self.bins = bins
+        self.settings = settings
+        self.newest = np.zeros(1, int)
+        self.split = np.zeros(1, int)
+        self.child = np.zeros(1, int)
+        self.gain = np.zeros(1)
+        self.priority = np.full(1, np.inf)
+        histograms = measure(self.split, self.child, self.newest)
+        self.totals = histograms[..., : bins.starts[1]].sum(axis=-1)
+        self.left = bins.left_sums(histograms, self.totals)
+
+    def rate_newest(self) -> np.ndarray:
+        """Find the newest nodes' best splits, and return all nodes whose split is within the leaf budget."""
+        newest = self.newest
+        self.split[newest], self.gain[newest] = _best_splits(self.left, self.totals[:, newest[0] :], self.settings)
+        self.priority[newest] = np.minimum(self.priority[newest], self.gain[newest])
+        affordable = (-self.priority).argsort(kind="stable")[: self.settings.max_leaves - 1]
+        return affordable[self.priority[affordable] > 0]
+
+    def add_children(self, parents: np.ndarray) -> np.ndarray:
+        """Split some of the newest nodes, and return their part of `left`."""
+        parents_left = self.left.take(parents - self.newest[0], axis=1)
+        totals = parents_left[:, np.arange(len(parents)), self.split[parents]].repeat(2, axis=1)
+        totals[:, 1::2] = self.totals.take(parents, axis=1) - totals[:, ::2]
+        self.newest = np.arange(len(self.split), len(self.split) + 2 * len(parents))
+        self.child[parents] = self.newest[::2]
+
+        unset = np.zeros(len(self.newest), int)
+        self.split = np.concatenate([self.split, unset])
+        self.child = np.concatenate([self.child, unset])
+        self.gain = np.concatenate([self.gain, unset])
+        self.priority = np.concatenate([self.priority, self.priority[parents].repeat(2)])
+        self.totals = np.concatenate([self.totals, totals], axis=1)
+        return parents_left
+
+    def measure_newest(self, parents_left: np.ndarray) -> None:
+        """Measure the smaller of each two siblings. The larger is their parent minus that."""
+        totals = self.totals[:, self.newest[0] :]
+        smaller = np.arange(0, len(self.newest), 2) + (totals[ROWS, ::2] > totals[ROWS, 1::2])
+        histograms = self.measure(self.split, self.child, self.newest[smaller])
+        measured = self.bins.left_sums(histograms, totals.take(smaller, axis=1))
+        self.left = np.empty((3, len(self.newest), self.bins.size))
+        self.left[:, smaller] = measured
+        self.left[:, smaller ^ 1] = parents_left - measured
+
+    def pruned_to(self, inner: np.ndarray) -> Tree:
+        """The finished tree in which only the `inner` nodes are split."""
+        kept = np.sort(np.concatenate([[0], self.child[inner], self.child[inner] + 1]))
+        is_inner = np.bincount(inner, minlength=len(self.split))[kept]
+        totals = self.totals[:, kept]
+        step = -_shrunk_gradient(totals, self.settings) / _curvature(totals, self.settings)
+        return Tree(
+            split=self.split[kept] * is_inner,
+            child=kept.searchsorted(self.child[kept]) * is_inner,
+            value=np.where(totals[HESSIAN] >= MIN_LEAF_HESSIAN, self.settings.learning_rate * step, 0.0),
+            rows=totals[ROWS],
+            gain=self.gain[kept] * is_inner,
+        )
+
+
 def grow_tree(measure: Measure, bins: Bins, settings: BoostingSettings) -> Tree:
     """Grow a tree best leaf first, with one call of `measure` per level rather than per leaf.
 
-    A split's priority is the smallest gain on its path from the root. Each level expands the nodes
-    whose priority is still within the leaf budget, and splits that drop out of it later are
-    pruned. Only the smaller child of a split is measured; the larger is its parent minus that.
+    A split's priority is the smallest gain on its path from the root, and of equal priorities the
+    shallower comes first. Each level expands the nodes whose priority is still within the leaf
+    budget, and splits that drop out of it later are pruned.
     """
-    newest = np.zeros(1, int)
-    split = np.zeros(1, int)
-    child = np.zeros(1, int)
-    gain = np.zeros(1)
-    priority = np.full(1, np.inf)
-    histograms = measure(split, child, newest)
-    totals = histograms[..., : bins.starts[1]].sum(axis=-1)
-    left = bins.left_sums(histograms, totals)
-    depth = 0
-    while True:
-        split[newest], gain[newest] = _best_splits(left, totals[:, newest[0] :], settings)
-        priority[newest] = np.minimum(priority[newest], gain[newest])
-        affordable = (-priority).argsort(kind="stable")[: settings.max_leaves - 1]
-        inner = affordable[priority[affordable] > 0]
-        parents = inner[inner >= newest[0]]
+    tree = _GrowingTree(measure, bins, settings)
+    for depth in itertools.count(1):
+        inner = tree.rate_newest()
+        parents = inner[inner >= tree.newest[0]]
         if not parents.size:
             break
-        left = left.take(parents - newest[0], axis=1)
-        pair = np.arange(len(parents))
-        newest = np.arange(len(split), len(split) + 2 * len(parents))
-        child[parents] = newest[::2]
-        new_totals = left[:, pair, split[parents]].repeat(2, axis=1)
-        new_totals[:, 1::2] = totals.take(parents, axis=1) - new_totals[:, ::2]
-        totals = np.concatenate([totals, new_totals], axis=1)
-        priority = np.concatenate([priority, priority[parents].repeat(2)])
-        unset = np.zeros(len(newest), int)
-        split, child, gain = (np.concatenate([nodes, unset]) for nodes in (split, child, gain))
-        depth += 1
+        parents_left = tree.add_children(parents)
         if depth == settings.max_depth:
             break
-        smaller = 2 * pair + (new_totals[ROWS, ::2] > new_totals[ROWS, 1::2])
-        measured = bins.left_sums(measure(split, child, newest[smaller]), new_totals.take(smaller, axis=1))
-        larger = left - measured
-        left = np.empty((3, len(newest), bins.size))
-        left[:, smaller] = measured
-        left[:, smaller ^ 1] = larger
-
-    kept = np.sort(np.concatenate([[0], child[inner], child[inner] + 1]))
-    is_inner = np.bincount(inner, minlength=len(split))[kept]
-    totals = totals[:, kept]
-    value = -settings.learning_rate * _shrunk_gradient(totals, settings) / _curvature(totals, settings)
-    return Tree(
-        split=split[kept] * is_inner,
-        child=kept.searchsorted(child[kept]) * is_inner,
-        value=np.where(totals[HESSIAN] >= MIN_LEAF_HESSIAN, value, 0.0),
-        rows=totals[ROWS],
-        gain=gain[kept] * is_inner,
-    )
+        tree.measure_newest(parents_left)
+    return tree.pruned_to(inner)

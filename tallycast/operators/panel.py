@@ -19,14 +19,14 @@ from tallycast.plans.execution import spread
 PANEL_KEY = ("unique_id", "ds")
 
 
-def whole_series() -> WindowSpec:
-    """The window over all rows of a series."""
-    return Window.partitionBy("unique_id")
-
-
 def along_series() -> WindowSpec:
     """The window over a series in date order."""
-    return whole_series().orderBy("ds")
+    return Window.partitionBy("unique_id").orderBy("ds")
+
+
+def whole_series() -> WindowSpec:
+    """The window over all rows of a series. It is ordered so that sums repeat exactly and sorts are shared."""
+    return along_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
@@ -95,7 +95,7 @@ def fill_variants(panel: DataFrame, freq: Frequency) -> DataFrame:
     return fill_forward(panel, freq).select(
         *PANEL_KEY,
         observed.alias("y"),
-        F.coalesce(observed, F.median(observed).over(whole_series())).alias("y_median"),
+        F.coalesce(observed, F.percentile(observed, 0.5).over(whole_series())).alias("y_median"),
         F.col("y").alias("y_forward"),
         F.coalesce(observed, F.lit(0.0)).alias("y_zero"),
     )
@@ -153,13 +153,12 @@ def attach_plans(future: DataFrame, plans: DataFrame, regressors: Sequence[str])
 
 def fill_regressors(panel: DataFrame, regressors: Sequence[str]) -> DataFrame:
     """Replace a missing regressor by its last known value, else by its first one, else by 0."""
-    all_rows = along_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = along_series().rowsBetween(Window.unboundedPreceding, 0)
     return panel.withColumns(
         {
             name: F.coalesce(
                 F.last(finite(name), ignorenulls=True).over(so_far),
-                F.first(finite(name), ignorenulls=True).over(all_rows),
+                F.first(finite(name), ignorenulls=True).over(whole_series()),
                 F.lit(0.0),
             )
             for name in regressors

@@ -25,12 +25,12 @@ def _holds(rank: Column) -> Column:
     return (F.col("running_count") - F.col("count") <= rank) & (rank < F.col("running_count"))
 
 
-def _quantile(probability: Column | float) -> Column:
-    """Aggregate: the linear interpolation between the two values around position p(n - 1)."""
+def _quantile(probability: Column | float, interpolate: bool = True) -> Column:
+    """Aggregate: the linear interpolation between the two values around position p(n - 1), or the lower one."""
     rank = _rank(probability)
     below = F.max(F.when(_holds(F.floor(rank)), F.col("value")))
     above = F.max(F.when(_holds(F.ceil(rank)), F.col("value")))
-    return below + (above - below) * F.max(rank - F.floor(rank))
+    return below + (above - below) * F.max(rank - F.floor(rank)) if interpolate else below
 
 
 def _figures() -> dict[str, Column]:
@@ -70,7 +70,7 @@ class Distribution:
         amounts = {"count": F.col("count"), "mass": F.col("count") * F.col("value")}
         self._ranked = accumulate(self._counts, by, ["value"], amounts)
 
-    def quantiles(self, probabilities: Sequence[float]) -> DataFrame:
+    def quantiles(self, probabilities: Sequence[float], interpolate: bool = True) -> DataFrame:
         """One row per group with values and per probability: its index `quantile_no` and `quantile`."""
         wanted = F.posexplode(F.lit([float(p) for p in probabilities])).alias("quantile_no", "probability")
         rank = _rank(F.col("probability"))
@@ -78,7 +78,7 @@ class Distribution:
             self._ranked.select("*", wanted)
             .filter(_holds(F.floor(rank)) | _holds(F.ceil(rank)))
             .groupBy(*self.by, "quantile_no")
-            .agg(_quantile(F.col("probability")).alias("quantile"))
+            .agg(_quantile(F.col("probability"), interpolate).alias("quantile"))
         )
 
     def description(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Synthetic demand series for trying the forecasting workflow before real history exists."""
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,17 +29,16 @@ def date_spine(spark: SparkSession, start: date, periods: int, freq: Frequency =
     return spark.range(periods).select(period_no.alias("period_no"), freq.shift(F.lit(start), period_no).alias("ds"))
 
 
-def with_sample_profile(series: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Give each `unique_id` the `base_level` and `noise_bound` of a random one of the `PROFILES`."""
-    profiles = F.array(*[F.lit(list(profile)) for profile in PROFILES])
-    profile = profiles[random_index(len(PROFILES), "unique_id", purpose="sample profile", seed=seed)]
-    return series.select("unique_id", profile[0].alias("base_level"), profile[1].alias("noise_bound"))
-
-
 def generate_panel(
-    series: DataFrame, start: date = SAMPLE_START, days: int = SAMPLE_DAYS, seed: int = DEFAULT_SEED
+    series: DataFrame,
+    profiles: Sequence[tuple[float, float]] = PROFILES,
+    start: date = SAMPLE_START,
+    days: int = SAMPLE_DAYS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Daily demand for each `unique_id, base_level, noise_bound` row, to one decimal and never negative."""
+    """Daily demand for each `unique_id`, after a random one of the profiles, to one decimal and never negative."""
+    choices = F.array(*[F.lit(list(profile)) for profile in profiles])
+    profile = choices[random_index(len(profiles), "unique_id", purpose="sample profile", seed=seed)]
     day_no = F.col("day_no")
     draw = random_fraction("unique_id", "day_no", purpose="sample noise", seed=seed)
     demand = (
@@ -51,6 +51,7 @@ def generate_panel(
     )
     return (
         spread(series, "unique_id")
+        .select("unique_id", profile[0].alias("base_level"), profile[1].alias("noise_bound"))
         .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("ds", F.date_add(F.lit(start), day_no))
         .select("unique_id", "ds", F.greatest(F.round(demand, 1), F.lit(0.0)).alias("y"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallycast.functions.numeric import finite, is_finite
-from tallycast.learning.pipeline import BoostedModel
+from tallycast.learning.model import BoostedModel
 from tallycast.operators.panel import PANEL_KEY, latest_rows
 from tallycast.operators.profiling import usable
 from tallycast.plans.execution import materialize

@@ -144,13 +144,13 @@ def test_a_changed_or_lost_prediction_fails_the_reload_check(spark):
             verify_reload(before, after, ["id"], "yhat")
 
 
-def test_sample_demand_follows_its_formula_within_the_noise_bound(spark):
-    series = spark.createDataFrame([("quiet", 80, 0), ("noisy", 80, 10)], ["unique_id", "base_level", "noise_bound"])
-    for row in generate_panel(series).collect():
+@pytest.mark.parametrize("noise_bound", [0, 10])
+def test_sample_demand_follows_its_formula_within_the_noise_bound(spark, noise_bound):
+    for row in generate_panel(spark.sql("SELECT 'a' AS unique_id"), [(80, noise_bound)]).collect():
         day = (row.ds - date(2022, 1, 1)).days
         expected = 80 + 30 * math.sin(math.tau * day / 365.25) + 15 * math.sin(math.tau * day / 7)
         expected += {6: -40, 0: 20}.get(row.ds.weekday(), 0) + 30 * (row.ds.month == 12)
-        assert abs(row.y - expected) <= 0.0501 + 10 * (row.unique_id == "noisy")
+        assert abs(row.y - expected) <= 0.0501 + noise_bound
 
 
 def test_sample_demand_covers_the_catalog(spark, awkward_dir):
