@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.plans.execution import materialize, spread
+from tallycast.plans.joins import broadcast_if_small
 
 HEADER = "unique_id,ds,y"
 LINES_PER_PIECE = 100_000
@@ -84,6 +85,6 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
         .select("read_order", F.lit(True).alias("is_first"))
     )
     status = F.when(F.col("is_first"), "header").otherwise(F.col("status"))
-    return parsed.join(first_lines, "read_order", "left").select(
+    return parsed.join(broadcast_if_small(first_lines), "read_order", "left").select(
         "file_id", "raw_line", status.alias("status"), "unique_id", "ds", "y"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tallycast.session import build_session
 from tallycast.sources.storage import RunFolder
 from tests.awkward_tables import write_awkward_tables
+from tests.support import cluster_like_plans
 
 
 @pytest.fixture(scope="session")
@@ -25,13 +26,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Keep small data in several partitions and join it by shuffling, as happens to large data."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with cluster_like_plans(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

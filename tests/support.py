@@ -1,6 +1,8 @@
 """Helpers for comparing results and for building small inputs."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -73,6 +75,19 @@ def by_series(df: DataFrame, column: str = "yhat") -> dict[str, np.ndarray]:
     return {name: group[column].to_numpy() for name, group in rows.groupby("unique_id")}
 
 
+@contextmanager
+def cluster_like_plans(spark: SparkSession) -> Iterator[None]:
+    """Keep small data in several partitions and join it by shuffling, as happens to large data."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

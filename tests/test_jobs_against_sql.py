@@ -1,5 +1,8 @@
 """Every job that SQL can state must agree with its DuckDB version, on ordinary and on awkward tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,7 +11,7 @@ import pytest
 from tallycast.__main__ import available_jobs
 from tallycast.jobs.publishing import experiment_log_append
 from tallycast.jobs.publishing_sql import RUN_METRICS_SQL
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, cluster_like_plans, physical_plan, run_sql
 
 JOBS = available_jobs()
 
@@ -18,22 +21,27 @@ def sql_of(name: str) -> str | None:
     return find_spec(module) and getattr(import_module(module), f"{name.upper()}_SQL", None)
 
 
-EXACT_JOBS = [name for name in JOBS if sql_of(name)]
+@pytest.fixture(scope="module", params=["tiny_dir", "awkward_dir"])
+def outcomes(request, spark) -> Iterator[dict[str, Future]]:
+    """Plan, result and SQL result by selected job. Small jobs mostly wait, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test.callspec.params["name"] for test in request.session.items if "outcomes" in test.fixturenames]
 
+    def run(name: str) -> tuple:
+        result = JOBS[name](spark, data_dir)
+        return physical_plan(result), result.toArrow(), run_sql(data_dir, sql_of(name))
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_agrees_with_sql(spark, tiny_dir, name):
-    result = JOBS[name](spark, tiny_dir).toArrow()
-    assert result.num_rows > 0
-    assert_same_rows(result, run_sql(tiny_dir, sql_of(name)))
+    with cluster_like_plans(spark) if request.param == "awkward_dir" else nullcontext(), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_agrees_with_sql_on_awkward_tables(spark, awkward_dir, as_on_a_cluster, name):
-    result = JOBS[name](spark, awkward_dir)
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+def test_job_agrees_with_sql(outcomes, name):
+    plan, result, expected = outcomes[name].result()
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in physical_plan(result)
-    assert_same_rows(result, run_sql(awkward_dir, sql_of(name)))
+        assert slow_operator not in plan
+    assert result.num_rows > 0
+    assert_same_rows(result, expected)
 
 
 def test_experiment_log_holds_each_run_once_however_often_it_is_called(spark, awkward_dir, tmp_path):
