@@ -120,6 +120,7 @@ class PerSeriesModel:
     def predict(self, frame: DataFrame) -> DataFrame:
         """`FORECAST_COLUMNS` for the targets of every series with history.
 
+        A history may have grown since it was fitted, but must still start on the same date.
         A series without usable parameters repeats its last season and is flagged as `fallback`.
         """
         method = self.method

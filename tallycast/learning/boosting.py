@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallycast.functions.arrays import from_matrix, to_matrix
+from tallycast.functions.numeric import finite
 from tallycast.learning.forest import Forest, Objective
 from tallycast.learning.trees import Bins, BoostingSettings, Tree, grow_tree
 from tallycast.plans.distribution import Distribution
@@ -47,6 +48,7 @@ def _learn_bins(training: DataFrame, n_numeric: int, slot_counts: Sequence[int])
 
 
 def _learn_objective(training: DataFrame, n_classes: int) -> Objective:
+    """Start from the class shares or the mean, cut short so that the order of summation doesn't show."""
     if n_classes:
         mass = dict(training.groupBy("label").agg(F.sum("weight").cast("float")).collect())
         logs = [math.log(mass.get(label) or 1e-6) for label in range(n_classes)]
@@ -75,11 +77,14 @@ class Examples:
         """
         rows = materialize(rows)
         training = rows.filter("is_training")
-        bins, objective, n_rows = run_concurrently(
+        is_unlabelled = F.col("is_training") & finite(F.col("label") * F.col("weight")).isNull()
+        n_rows, n_unlabelled = rows.agg(F.count("*"), F.count_if(is_unlabelled)).first()
+        if n_unlabelled:
+            raise ValueError(f"{n_unlabelled} training rows have no usable label or weight; filter them out first.")
+        bins, objective = run_concurrently(
             rows.sparkSession,
             lambda: _learn_bins(training, n_numeric, slot_counts),
             lambda: _learn_objective(training, n_classes),
-            rows.count,
         )
         width = len(bins.edges) + len(objective.base)
         return cls(rows, bins, objective, fit_in_one_task=n_rows * width <= MAX_CELLS_PER_TASK)

@@ -19,7 +19,7 @@ from tallycast.operators.profiling import column_distributions, stack_categories
 from tallycast.operators.roles import FeatureRoles
 from tallycast.plans.execution import materialize, run_concurrently
 from tallycast.plans.joins import broadcast_if_small
-from tallycast.plans.ordering import with_position
+from tallycast.plans.ordering import POSITION, with_position
 from tallycast.sources.storage import Location
 
 MAX_ONE_HOT_SLOTS = 10_000
@@ -118,7 +118,8 @@ class Preprocessor:
         )
         features = numeric.union(self.categories.select("column_name", self._slot_name()))
         column_no = F.array_position(F.lit(self.columns).cast("array<string>"), F.col("column_name"))
-        return with_position(features, [], [column_no, "feature"]).select("position", "feature")
+        ordered = with_position(features, [], [column_no, "feature"])
+        return ordered.select(F.col(POSITION).alias("position"), "feature")
 
     def sparse_matrix(self, df: DataFrame, key: str) -> DataFrame:
         """`key, feature, feature_value` for each numeric feature and each slot that is set.

@@ -46,5 +46,6 @@ def look_up(
         .join(F.broadcast(hot), "_key", "left")
         .withColumn("_key", salted)
         .join(entries.select(unsalted.alias("_key"), value), "_key", "left")
-        .select(*rows.columns, F.coalesce(F.col("_hot")[value], F.col(value)).alias(value))
+        .withColumn(value, F.coalesce(F.col("_hot")[value], F.col(value)))
+        .drop("_key", "_hot")
     )

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from tallycast.functions.randomness import DEFAULT_SEED, random_fraction
 from tallycast.plans.execution import materialize, task_count
 
+# Helper columns, named so that they cannot replace one of the caller's.
 SLICE = "_slice"
+POSITION = "_position"
+GROUP_SIZE = "_group_size"
+
 SLICE_ROW_BITS = 18
 
 
@@ -66,21 +70,21 @@ def running_totals(
 
 def _positions(sliced: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     return (
-        accumulate(sliced, by, order, {"rows": F.lit(1)})
-        .withColumns({"position": F.col("running_rows") - 1, "group_size": F.col("total_rows")})
-        .drop(SLICE, "running_rows", "total_rows")
+        accumulate(sliced, by, order, {"_rows": F.lit(1)})
+        .withColumns({POSITION: F.col("running__rows") - 1, GROUP_SIZE: F.col("total__rows")})
+        .drop(SLICE, "running__rows", "total__rows")
     )
 
 
 def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's `position` in its group, from 0, and the `group_size`."""
+    """Add each row's `POSITION` in its group, from 0, and the `GROUP_SIZE`."""
     return _positions(slice_by_range(df, by, order), by, order)
 
 
 def with_random_position(
     df: DataFrame, key: str, by: Sequence[str] = (), *, purpose: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add `position` and `group_size` for a seeded shuffle of each group. `key` identifies a row.
+    """Add `POSITION` and `GROUP_SIZE` for a seeded shuffle of each group. `key` identifies a row.
 
     Draws are uniform, so equal ranges of them are even slices and nothing has to be sampled.
     """

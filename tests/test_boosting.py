@@ -105,6 +105,25 @@ def test_dividing_the_work_by_rows_gives_the_very_same_trees(spark, features, ta
     assert fit_forests(large, [settings])[0].to_json() == in_one_task.to_json()
 
 
+def test_fitting_by_rows_survives_the_loss_of_all_cached_rows(spark, examples, monkeypatch):
+    sum_histograms = boosting._sum_histograms
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return sum_histograms(*arguments)
+
+    monkeypatch.setattr(boosting, "_sum_histograms", after_losing_the_cache)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    settings = [BoostingSettings(n_trees=3, max_depth=1)]
+    (by_rows,) = fit_forests(replace(examples, fit_in_one_task=False), settings)
+    assert by_rows.to_json() == fit_forests(examples, settings)[0].to_json()
+
+
+def test_training_rows_without_a_label_are_refused(spark, features, target):
+    with pytest.raises(ValueError, match="2 training rows have no usable label"):
+        prepare(spark, features, np.r_[np.nan, np.inf, target[2:]])
+
+
 def test_shared_fits_predict_what_separate_fits_would(spark, features, target):
     is_training = np.arange(N_ROWS) % 3 > 0
     sample = prepare(spark, features, target, is_training=is_training)

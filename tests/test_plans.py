@@ -11,7 +11,7 @@ from tallycast.jobs.table_exploration import extreme_quantities
 from tallycast.plans.distribution import Distribution
 from tallycast.plans.execution import map_concurrently, materialize, shared_folder
 from tallycast.plans.joins import broadcast_if_small, look_up
-from tallycast.plans.ordering import SLICE, running_totals, slice_by_range, with_random_position
+from tallycast.plans.ordering import POSITION, SLICE, running_totals, slice_by_range, with_random_position
 from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -68,7 +68,7 @@ def test_running_totals_continue_across_slices(spark):
 
 def test_random_positions_are_a_permutation_that_ignores_partitioning(spark):
     shuffled = with_random_position(spark.range(1000), "id", purpose="test")
-    assert sorted(row.position for row in shuffled.collect()) == list(range(1000))
+    assert sorted(row[POSITION] for row in shuffled.collect()) == list(range(1000))
     assert_same_rows(with_random_position(spark.range(999, -1, -1, 7), "id", purpose="test"), shuffled)
 
 

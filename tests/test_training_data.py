@@ -51,6 +51,11 @@ def test_folds_depend_on_the_seed_but_not_on_the_partitioning(spark):
     assert sorted(assign_folds(spark.range(200), "id", seed=1).collect()) != sorted(folds.collect())
 
 
+def test_splitting_leaves_the_table_s_own_columns_alone(spark):
+    table = spark.range(20).selectExpr("id", "-id AS position", "7 AS total_rows", "id AS `unit.price`")
+    assert_same_rows(train_test_split(table, "id").drop("split_name", "fold_no"), table)
+
+
 def test_both_sides_of_the_split_are_described(spark, awkward_dir):
     costs = to_pandas(training_data.split_distribution_compare(spark, awkward_dir)).query("column_name == 'trip_cost'")
     assert costs.set_index("split_name").n["test"] == math.ceil(costs.n.sum() / 5)
@@ -67,7 +72,8 @@ def test_undersampling_keeps_the_smaller_class_whole(spark, data_dir, run):
 def test_class_weights_give_every_class_the_same_mass(spark, awkward_dir, run):
     training_data.class_balance_weights(spark, awkward_dir, output_dir=run.path)
     weighted = to_pandas((run / "weighted_next_tier").read_frame())
-    np.testing.assert_allclose(weighted.groupby("next_tier").weight.sum(), len(weighted) / weighted.next_tier.nunique())
+    masses = weighted.groupby("next_tier").class_weight.sum()
+    np.testing.assert_allclose(masses, len(weighted) / len(masses))
 
 
 def test_synthetic_rows_lie_between_true_neighbours(spark, data_dir):
