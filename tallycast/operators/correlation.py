@@ -1,4 +1,7 @@
-"""Relations between numeric columns, and between features and a class label."""
+"""Relations between numeric columns, and between features and a class label.
+
+Every ranking and broadcast here concerns at most one row per column of the input.
+"""
 
 from collections.abc import Sequence
 
