@@ -160,9 +160,8 @@ class Preprocessor:
         numbers = [scaler.standardise(name) for name, scaler in self.scalers.items()]
         return F.array(*numbers, *map(slot_no, self.modes)).cast("array<double>")
 
-    def ml_vector(self) -> Column:
-        """The encoded features as an MLlib vector in the order of `feature_names`, for any other estimator."""
-        compact = self.vector()
+    def ml_vector(self, compact: Column) -> Column:
+        """A column of `vector` values as MLlib vectors with every slot, in the order of `feature_names`."""
         n_numeric = len(self.scalers)
 
         def one_hot(position: int, size: int) -> Column:

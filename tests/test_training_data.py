@@ -9,7 +9,7 @@ from tallycast.functions.arrays import from_matrix
 from tallycast.jobs import training_data
 from tallycast.jobs.inputs_sql import ACCOUNT_NUMBERS
 from tallycast.operators import preprocessing
-from tallycast.operators.encoders import target_encode
+from tallycast.operators.encoders import position_in, target_encode
 from tallycast.operators.imbalance import smote
 from tallycast.operators.neighbours import nearest_neighbours
 from tallycast.operators.power_transforms import PowerTransform
@@ -131,7 +131,7 @@ def test_a_reloaded_preprocessor_handles_missing_and_unseen_values(spark, traini
     assert names == ["num__x", "cat__kind_a", "cat__kind_b", "cat__kind_c"]
     later = spark.createDataFrame([(None, "c"), (1.0, None), (1.0, "unseen")], "x double, kind string")
     assert [row[0][1] for row in later.select(preprocessor.vector()).collect()] == [2, 0, 3]
-    slots = [row[0][1:].tolist() for row in later.select(preprocessor.ml_vector()).collect()]
+    slots = [row[0][1:].tolist() for row in later.select(preprocessor.ml_vector(preprocessor.vector())).collect()]
     assert slots == [[0, 0, 1], [1, 0, 0], [0, 0, 0]]
 
 
@@ -143,6 +143,10 @@ def test_too_many_categories_are_refused_for_models_but_not_for_the_long_form(tr
         preprocessor.vector()
 
 
+def test_categories_can_be_numbered_in_a_known_order(training):
+    assert [row[0] for row in training.select(position_in(["b", "a"], "kind")).collect()] == [0, 1, 0, 1, None, -1]
+
+
 def test_a_row_never_sees_its_own_target(training):
     def encoding_of_first_row(its_target: float) -> float:
         target = F.when(F.col("id") == 1, its_target).otherwise(F.col("x"))
