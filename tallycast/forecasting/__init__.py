@@ -1 +1 @@
-"""Forecasting all series of a panel at once, and judging the forecasts."""
+"""Forecasting all series of a panel at once, and evaluating the forecasts."""

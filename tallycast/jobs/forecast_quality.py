@@ -1,4 +1,4 @@
-"""Jobs that judge and combine the forecasts that outside systems have published."""
+"""Jobs that evaluate and combine the forecasts that outside systems have published."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -38,12 +38,12 @@ FROM kinds GROUP BY day_kind, model_name
 
 FORECAST_ENSEMBLE_SQL = f"""
 WITH {FORECAST_PAIRS},
-judged AS (
+rated AS (
     SELECT *, (SELECT avg(abs(miss)) FROM pairs p
                WHERE p.unique_id = f.unique_id AND p.model_name = f.model_name AND p.ds <= f.cutoff) AS past_mae
     FROM forecasts f
 )
 SELECT unique_id, ds, count(*) AS n_models, avg(yhat) AS yhat_mean, median(yhat) AS yhat_median,
        coalesce(sum(yhat * weight) / sum(weight), yhat_mean) AS yhat_weighted
-FROM (SELECT *, if(past_mae IS NULL, NULL, 1 / greatest(past_mae, 1e-9)) AS weight FROM judged) GROUP BY unique_id, ds
+FROM (SELECT *, if(past_mae IS NULL, NULL, 1 / greatest(past_mae, 1e-9)) AS weight FROM rated) GROUP BY unique_id, ds
 """

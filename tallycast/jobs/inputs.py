@@ -1,7 +1,7 @@
 """The wholesaler's tables, and the cleaned views of them that jobs share.
 
 Most feeds are append-only: a later row restates an earlier one, even with a null. Every view
-therefore picks the latest row first and judges its values afterwards.
+therefore picks the latest row first and checks its values afterwards.
 """
 
 from dataclasses import dataclass

@@ -1,4 +1,4 @@
-"""Jobs that judge outside classifiers and cost models, and the constant predictors they have to beat."""
+"""Jobs that evaluate outside classifiers and cost models, and the constant predictors they have to beat."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -15,7 +15,7 @@ from tallycast.streaming.maintenance import (
     maintain_daily_totals,
     maintain_panel,
 )
-from tallycast.streaming.upserts import MonthlyTable
+from tallycast.streaming.upserts import DatedTable
 
 CURRENT_DEMAND_COLUMNS = "unique_id string, ds date, y double, price double, promo int, loaded_at timestamp_ntz"
 SCORE_COLUMNS = "account_id bigint, model_version string, score double, prediction int"
@@ -25,15 +25,15 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Each series' daily quantity `y` and `n_lines`, kept from order lines that arrive late and repeated."""
     run = RunFolder.create(spark, "stream_daily_rollup", output_dir)
     lines = Inputs(spark, data_dir).table("demand_lines")
-    table = run / "daily_totals"
+    table = DatedTable(run / "daily_totals", DAILY_TOTAL_COLUMNS)
     replay(lines, run, lambda stream: maintain_daily_totals(stream, table, run / "checkpoint"))
-    return MonthlyTable(table, DAILY_TOTAL_COLUMNS).read()
+    return table.read()
 
 
 def stream_panel_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The current row of each series and day, kept from loads and restatements that arrive in any order."""
     run = RunFolder.create(spark, "stream_panel_upsert", output_dir)
-    table = MonthlyTable(run / "current_demand", CURRENT_DEMAND_COLUMNS)
+    table = DatedTable(run / "current_demand", CURRENT_DEMAND_COLUMNS)
     replay(Inputs(spark, data_dir).demand_loads(), run, lambda loads: maintain_panel(loads, table, run / "checkpoint"))
     return table.read()
 

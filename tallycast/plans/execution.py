@@ -43,7 +43,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by key ahead of compute-heavy work.
 
-    The partition count is explicit because adaptive execution judges by bytes, and would merge a
+    The partition count is explicit because adaptive execution goes by bytes, and would merge a
     few megabytes that take minutes to process into one task.
     """
     return df.repartition(task_count(df.sparkSession), *keys)

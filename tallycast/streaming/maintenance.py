@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallycast.functions.dates import Frequency
 from tallycast.functions.numeric import finite, is_finite
 from tallycast.learning.model import BoostedModel
 from tallycast.operators.panel import PANEL_KEY, latest_rows
 from tallycast.operators.profiling import usable
 from tallycast.plans.execution import materialize
 from tallycast.sources.storage import Location
-from tallycast.streaming.upserts import MonthlyTable
+from tallycast.streaming.upserts import DatedTable
 
 DAILY_TOTAL_COLUMNS = "unique_id string, ds date, y double, n_lines bigint"
 PAIR_COLUMNS = "unique_id string, ds date, model_name string, error double, loaded_at timestamp_ntz"
@@ -43,7 +44,7 @@ def _first_sightings(lines: DataFrame, batch_id: int, ledger: Location) -> DataF
     return spark.read.schema(lines.schema).parquet(entries.path)
 
 
-def maintain_daily_totals(order_lines: DataFrame, table: Location, checkpoint: Location) -> StreamingQuery:
+def maintain_daily_totals(order_lines: DataFrame, table: DatedTable, checkpoint: Location) -> StreamingQuery:
     """Keep `DAILY_TOTAL_COLUMNS` per series and order date, counting each `line_id` once."""
 
     def add_up(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def maintain_daily_totals(order_lines: DataFrame, table: Location, checkpoint: L
 
     def upsert(arrived: DataFrame, batch_id: int) -> None:
         new_lines = _first_sightings(arrived, batch_id, checkpoint / "counted_lines")
-        MonthlyTable(table, DAILY_TOTAL_COLUMNS).merge(new_lines, add_up, batch_id, checkpoint / "staging")
+        table.merge(new_lines, add_up, batch_id, checkpoint / "staging")
 
     is_countable = F.col("unique_id").isNotNull() & F.col("ordered_at").isNotNull() & is_finite("quantity")
     lines = order_lines.filter(is_countable).select(
@@ -62,7 +63,7 @@ def maintain_daily_totals(order_lines: DataFrame, table: Location, checkpoint: L
     return _writer(lines, checkpoint).foreachBatch(upsert).start()
 
 
-def maintain_panel(loads: DataFrame, table: MonthlyTable, checkpoint: Location) -> StreamingQuery:
+def maintain_panel(loads: DataFrame, table: DatedTable, checkpoint: Location) -> StreamingQuery:
     """Keep the row with the greatest `loaded_at` per series and day, with non-finite numbers as null."""
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -90,21 +91,23 @@ def accuracy_of(error_sums: DataFrame) -> DataFrame:
     )
 
 
-def maintain_accuracy(loads: DataFrame, forecasts: DataFrame, table: Location, checkpoint: Location) -> StreamingQuery:
+def maintain_accuracy(
+    loads: DataFrame, forecasts: DataFrame, table: Location, checkpoint: Location, grain: Frequency = Frequency.MONTHLY
+) -> StreamingQuery:
     """Keep `accuracy_of` standing forecasts current as actuals arrive, are restated or are withdrawn.
 
-    The latest error of every pair is stored by month, and so are its monthly sums. A batch
-    recomputes the months it touches, and the accuracy table is then added up from the sums.
+    The latest error of every pair is stored by period of the `grain`, and so are each period's sums.
+    A batch recomputes the periods it touches, and the accuracy table is then added up from the sums.
     """
-    pairs = MonthlyTable(checkpoint / "pairs", PAIR_COLUMNS)
-    monthly_sums = MonthlyTable(checkpoint / "monthly_sums", ERROR_SUM_COLUMNS)
+    pairs = DatedTable(checkpoint / "pairs", PAIR_COLUMNS, grain)
+    period_sums = DatedTable(checkpoint / "period_sums", ERROR_SUM_COLUMNS, grain)
     error = F.col("error")
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return latest_rows(stored.unionByName(arrived), [*PANEL_KEY, "model_name"], "loaded_at")
 
     def publish() -> None:
-        accuracy_of(monthly_sums.read()).write.parquet(table.path, mode="overwrite")
+        accuracy_of(period_sums.read()).write.parquet(table.path, mode="overwrite")
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         errors = materialize(
@@ -112,9 +115,9 @@ def maintain_accuracy(loads: DataFrame, forecasts: DataFrame, table: Location, c
             .join(forecasts.select(*PANEL_KEY, "model_name", "yhat"), list(PANEL_KEY))
             .select(*PANEL_KEY, "model_name", (finite("y") - F.col("yhat")).alias("error"), "loaded_at")
         )
-        monthly_sums.replace_months(
+        period_sums.replace_periods(
             pairs.merge(errors, keep_latest, batch_id, checkpoint / "staging")
-            .groupBy("unique_id", "model_name", F.trunc("ds", "month").alias("ds"))
+            .groupBy("unique_id", "model_name", pairs.period().alias("ds"))
             .agg(
                 F.count(error).alias("n"),
                 F.sum(error).alias("signed"),

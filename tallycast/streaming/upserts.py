@@ -1,53 +1,63 @@
-"""Merging micro-batches into a plain Parquet table that is partitioned by month."""
+"""Merging micro-batches into a plain Parquet table that is partitioned by date."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.dates import Frequency
 from tallycast.sources.storage import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class MonthlyTable:
-    """A table with a `ds` column among its `columns`, of which a batch only rewrites the months it touches."""
+class DatedTable:
+    """A table with a `ds` among its `columns`, of which a batch only rewrites the periods it touches.
+
+    A monthly `grain` keeps files large. Choose a daily one once a day fills files of its own; a late
+    row then costs a thirtieth as much.
+    """
 
     location: Location
     columns: str
+    grain: Frequency = Frequency.MONTHLY
+
+    def period(self) -> Column:
+        """The first day of a row's partition."""
+        return self.grain.shift("ds", 0)
 
     def _partitioned(self) -> DataFrame:
         self.location.make_folder()
-        return self.location.spark.read.schema(f"{self.columns}, month date").parquet(self.location.path)
+        return self.location.spark.read.schema(f"{self.columns}, period date").parquet(self.location.path)
 
     def read(self) -> DataFrame:
-        return self._partitioned().drop("month")
+        return self._partitioned().drop("period")
 
-    def replace_months(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the months they fall in."""
+    def replace_periods(self, rows: DataFrame) -> None:
+        """Make `rows` the content of the periods they fall in."""
         (
-            rows.withColumn("month", F.trunc("ds", "month"))
-            .hint("rebalance", "month")
-            .write.partitionBy("month")
+            rows.withColumn("period", self.period())
+            .hint("rebalance", "period")
+            .write.partitionBy("period")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.location.path, mode="overwrite")
         )
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int, staging: Location) -> DataFrame:
-        """Replace the touched months by `combine(their stored rows, changes)`, and return their new rows.
+        """Replace the touched periods by `combine(their stored rows, changes)`, and return their new rows.
 
         Those rows are first written to `staging`, which belongs to the streaming query. If the job
-        dies while months are being swapped, the replayed batch finds them there and swaps again,
+        dies while periods are being swapped, the replayed batch finds them there and swaps again,
         so the stored rows are never lost.
         """
         receipt = staging / f"_batch-{batch_id}"
         if not receipt.exists():
-            months = [row[0] for row in changes.select(F.trunc("ds", "month")).distinct().collect()]
-            stored = self._partitioned().filter(F.col("month").isin(months)).drop("month")
+            touched = [row[0] for row in changes.select(self.period()).distinct().collect()]
+            stored = self._partitioned().filter(F.col("period").isin(touched)).drop("period")
             combine(stored, changes).write.parquet(staging.path, mode="overwrite")
             receipt.make_folder()
         merged = self.location.spark.read.schema(self.columns).parquet(staging.path)
-        self.replace_months(merged)
+        self.replace_periods(merged)
         return merged

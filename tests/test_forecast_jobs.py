@@ -1,4 +1,4 @@
-"""The forecasting jobs, judged by brute force where their result is exact and by held-out accuracy otherwise."""
+"""The forecasting jobs, checked by brute force where their result is exact and by held-out accuracy otherwise."""
 
 from functools import cache
 
