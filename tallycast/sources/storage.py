@@ -73,6 +73,13 @@ class Location:
         df.write.parquet(self.path)
         return self.spark.read.schema(df.schema).parquet(self.path)
 
+    def publish_frame(self, df: DataFrame) -> None:
+        """Store a frame as a new Parquet table that appears at this path only when it is complete."""
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        draft = Location(self.spark, f"{parent}/_{name}-{uuid.uuid4().hex}")
+        df.write.parquet(draft.path)
+        draft.move_to(self)
+
     def read_frame(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
