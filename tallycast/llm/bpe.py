@@ -25,8 +25,8 @@ from tallycast.llm.frames import arrow_function
 from tallycast.llm.texts import TextBatch, byte_class
 
 CACHED_WORDS = 1 << 18
-# Below this code point, text is always in normal form C and all versions of Unicode agree.
-END_OF_LATIN = 0x250
+# Below this code point, text is in normal form C, all Unicode versions agree, and every capital has its small letter.
+END_OF_LATIN = 0x180
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -66,22 +66,22 @@ def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _key_parts(df: DataFrame, id_column: str, text_column: str) -> list[Column]:
-    row_id, text = df[id_column], df[text_column]
+def _key_parts(id_column: str, text_column: str) -> list[Column]:
+    row_id, text = F.col(id_column), F.col(text_column)
     return [F.xxhash64(row_id), F.xxhash64(row_id.isNull(), text.isNull(), text)]
 
 
-def row_key(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[Column]:
+def row_key(id_column: str = "doc_id", text_column: str = "text") -> list[Column]:
     """The `ROW_KEY` columns. They are never null, and tell rows apart even where ids are missing or reused."""
-    return [part.alias(name) for part, name in zip(_key_parts(df, id_column, text_column), ROW_KEY)]
+    return [part.alias(name) for part, name in zip(_key_parts(id_column, text_column), ROW_KEY)]
 
 
 def attach(df: DataFrame, results: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Add the columns of `results`, which has at most one row per `ROW_KEY`. They are null for other rows."""
     rows = df.drop(*[name for name in results.columns if name not in ROW_KEY])
-    keys = [results[name] for name in ROW_KEY]
-    matches = [part == key for part, key in zip(_key_parts(rows, id_column, text_column), keys)]
-    return rows.join(results, matches, "left").drop(*keys)
+    keys = [f"{name}_{uuid.uuid4().hex}" for name in ROW_KEY]
+    matches = [part == F.col(key) for part, key in zip(_key_parts(id_column, text_column), keys)]
+    return rows.join(results.withColumnsRenamed(dict(zip(ROW_KEY, keys))), matches, "left").drop(*keys)
 
 
 def join_skewed(rows: DataFrame, entries: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:

@@ -134,6 +134,10 @@ class LineReader(HTMLParser):
             if self._n_open["a"]:
                 self._link_chars += len(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip `<![...>` as browsers do. The standard parser would fail on a keyword that it doesn't know."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()

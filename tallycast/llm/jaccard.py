@@ -100,7 +100,7 @@ def _ordered_sets(docs: DataFrame, sets: DataFrame, n_words: int, threshold: Fra
     A set's own shingles would come first and match nothing, so they only shorten its prefix.
     """
     examples = sets.filter("may_link").select("node", "size", "copies", "first.id_hash", "first.text_hash")
-    texts = docs.select(*row_key(docs), "text").join(examples, ROW_KEY).dropDuplicates(["node"])
+    texts = docs.select(*row_key(), "text").join(examples, ROW_KEY).dropDuplicates(["node"])
     shingles = text_function(partial(_list_shingles, n_words=n_words), "array<long>")
     listed = settle(texts.select("node", "size", "copies", shingles("text").alias("shingles")))
     postings = listed.select("node", "size", "copies", F.explode("shingles").alias("shingle"))
@@ -204,7 +204,7 @@ def _classify(docs: DataFrame, n_words: int, threshold: float, tile_sets: int) -
         partial(_summarise, n_words=n_words, probe_share=1.5 * (1 - threshold)),
         "struct<size: long, set_sum: long, set_mix: long, probes: array<long>>",
     )
-    summaries = docs.select("doc_id", *row_key(docs), summarise("text").alias("summary"))
+    summaries = docs.select("doc_id", *row_key(), summarise("text").alias("summary"))
     summaries = settle(summaries.select("doc_id", *ROW_KEY, "summary.*"))
     sets = _distinct_sets(summaries, exact)
     links = _links(_with_tiles(_ordered_sets(docs, sets, n_words, exact), tile_sets), exact)
@@ -247,5 +247,5 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     """
     is_first = (F.col("first.id_hash") == F.col("id_hash")) & (F.col("first.text_hash") == F.col("text_hash"))
     losers = settle(_classify(docs, n_words, threshold, TILE_SETS).filter(~is_first).select(*ROW_KEY).distinct())
-    rows = docs.select(*row_key(docs), F.struct("*").alias("row")).dropDuplicates(ROW_KEY)
+    rows = docs.select(*row_key(), F.struct("*").alias("row")).dropDuplicates(ROW_KEY)
     return rows.join(losers, ROW_KEY, "left_anti").select("row.*")

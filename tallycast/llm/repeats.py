@@ -120,7 +120,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _segments_with_shared_anchors(docs: DataFrame, window: int, anchor_size: int) -> DataFrame:
     long_enough = docs.filter(F.octet_length("text") >= window)
-    texts = long_enough.select(*row_key(docs), F.col("text").cast("binary").alias("content"))
+    texts = long_enough.select(*row_key(), F.col("text").cast("binary").alias("content"))
     cuts = settle(texts.select(*ROW_KEY, _cuts(window, anchor_size).alias("cuts"))).select(*ROW_KEY, F.inline("cuts"))
     shared = settle(cuts.groupBy("anchor").agg(F.sum("uses").alias("n_uses")).filter("n_uses > 1"))
     wanted = (

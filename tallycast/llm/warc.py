@@ -42,7 +42,7 @@ _RECORDS = pa.schema(
 def _revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The `ROW_KEY` of each page whose payload a page with a smaller id also has, and that `original`."""
     large = pages.filter(F.length("payload") >= min_revisit_bytes)
-    digests = settle(large.select(*row_key(pages, "page_id", "payload"), "page_id", F.sha2("payload", 256).alias("sha")))
+    digests = settle(large.select(*row_key("page_id", "payload"), "page_id", F.sha2("payload", 256).alias("sha")))
     originals = digests.groupBy("sha").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
     copies = join_skewed(digests, settle(originals.filter("copies > 1")), ["sha"], "copies")
     later = copies.filter(~F.col("page_id").eqNullSafe(F.col("first_id")))
