@@ -1,323 +1,81 @@
-"""Fitting gradient-boosted trees on Spark.
-
-MLlib's boosted trees have no leaf limit, no L1 or L2 penalty and only two classes, so the
-histogram method is laid out here. The work is divided in one of two ways, chosen by the counted
-size of the examples. Both use every row and give the same trees.
-
-* By rows, for any size: the rows stay partitioned, each task builds the histograms of its own
-  rows, and Spark adds them up. Only the sums, at most leaves times bins, are collected.
-* By fits, up to `MAX_CELLS_PER_TASK`: every fold and setting gets a task of its own, so that a
-  search over hundreds of small fits is one job instead of a million.
-"""
+"""Settings of gradient-boosted trees, which MLlib fits on partitioned rows at every size."""
 
 from __future__ import annotations
 
-import math
-import pickle
-from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tallycast.functions.arrays import from_matrix, to_matrix
-from tallycast.functions.numeric import finite
-from tallycast.learning.forest import Forest, Objective
-from tallycast.learning.trees import Bins, BoostingSettings, Tree, grow_tree
-from tallycast.plans.distribution import Distribution
-from tallycast.plans.execution import map_concurrently, materialize, run_concurrently, task_count, union_all
 
-N_BINS = 64
-MAX_CELLS_PER_TASK = 8_000_000
-TREES_PER_CHECKPOINT = 20
-MODEL_INPUTS = ("features", "label", "weight")
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import SparkSession
 
+from tallycast.functions.randomness import DEFAULT_SEED
 
-def _learn_bins(training: DataFrame, n_numeric: int, slot_counts: Sequence[int]) -> Bins:
-    """Equally filled bins. Their edges are values that occur, so rounding cannot move a row across one."""
-    cells = training.select(F.posexplode(F.slice("features", 1, n_numeric)).alias("column_no", "cell"))
-    distribution = Distribution(cells, "cell", ["column_no"])
-    quantiles = distribution.quantiles(np.arange(N_BINS) / N_BINS, interpolate=False).collect()
-    edges = [sorted({row.quantile for row in quantiles if row.column_no == column}) for column in range(n_numeric)]
-    return Bins(edges, slot_counts)
+UNLIMITED = -1
 
-
-def _learn_objective(training: DataFrame, n_classes: int) -> Objective:
-    """Start from the class shares or the mean, cut short so that the order of summation doesn't show."""
-    if n_classes:
-        mass = dict(training.groupBy("label").agg(F.sum("weight").cast("float")).collect())
-        logs = [math.log(mass.get(label) or 1e-6) for label in range(n_classes)]
-        return Objective(n_classes, [logs[1] - logs[0]] if n_classes == 2 else logs, 2.0**-20)
-    weighted_mean = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
-    mean, deviation = training.agg(weighted_mean, F.stddev_pop("label")).first()
-    resolution = 2.0 ** (math.frexp(deviation or 1.0)[1] - 20)
-    return Objective(0, [round((mean or 0.0) / resolution) * resolution], resolution)
+BoostedTrees = GBTRegressionModel | GBTClassificationModel
 
 
 @dataclass(frozen=True)
-class Examples:
-    """Rows that are ready for boosting, with the bins and objective learned from their training part."""
-
-    rows: DataFrame
-    bins: Bins
-    objective: Objective
-    fit_in_one_task: bool
-
-    @classmethod
-    def prepare(cls, rows: DataFrame, n_numeric: int, slot_counts: Sequence[int] = (), n_classes: int = 0) -> Examples:
-        """Take rows with `label`, `weight`, `is_training` and a `features` array without nulls.
-
-        The first `n_numeric` features are numbers, and the others are slot numbers of categorical
-        columns. A class label counts from 0. Other columns are passed on to predictions.
-        """
-        rows = materialize(rows)
-        training = rows.filter("is_training")
-        is_unlabelled = F.col("is_training") & finite(F.col("label") * F.col("weight")).isNull()
-        n_rows, n_unlabelled = rows.agg(F.count("*"), F.count_if(is_unlabelled)).first()
-        if n_unlabelled:
-            raise ValueError(f"{n_unlabelled} training rows have no usable label or weight; filter them out first.")
-        bins, objective = run_concurrently(
-            rows.sparkSession,
-            lambda: _learn_bins(training, n_numeric, slot_counts),
-            lambda: _learn_objective(training, n_classes),
-        )
-        width = len(bins.edges) + len(objective.base)
-        return cls(rows, bins, objective, fit_in_one_task=n_rows * width <= MAX_CELLS_PER_TASK)
-
-
-@dataclass
-class _Block:
-    """Some binned training rows and their current margins."""
-
-    binned: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
-    margins: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch, start: Forest) -> _Block:
-        margins = np.tile(start.objective.base, (rows.num_rows, 1))
-        binned = start.bins.encode(to_matrix(rows["features"]))
-        return cls(binned, rows["label"].to_numpy(), rows["weight"].to_numpy(), margins)
-
-    def add(self, newer: Forest) -> _Block:
-        """Bring the margins up to date with further trees."""
-        self.margins = self.margins + newer.leaf_totals(self.binned)
-        return self
-
-    def derivatives_after(self, newer: Forest, output: int, rows: np.ndarray) -> np.ndarray:
-        """Gradient and hessian of some rows, as they would be after adding further trees."""
-        margins = self.margins[rows] + newer.leaf_totals(self.binned[rows])
-        return newer.objective.derivatives(self.labels[rows], self.weights[rows], margins)[output]
-
-    def pack(self) -> pa.RecordBatch:
-        return pa.record_batch({"block": [pickle.dumps(vars(self))]})
-
-    @classmethod
-    def unpack(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-        return (cls(**pickle.loads(packed.as_buffer())) for batch in batches for packed in batch["block"])
-
-
-class _Descent:
-    """Follows the rows of a block down a growing tree and builds the histograms of its newest nodes."""
-
-    def __init__(self, binned: np.ndarray, derivatives_of: Callable[[np.ndarray], np.ndarray], bins: Bins):
-        self.binned = binned
-        self.derivatives_of = derivatives_of
-        self.bins = bins
-        self.rows = np.arange(len(binned))
-        self.node = np.zeros(len(binned), int)
-        self.n_nodes_reached = 1
-
-    def _step_down(self, split: np.ndarray, child: np.ndarray) -> None:
-        """Move the rows to the next level, and let go of those that have reached a leaf."""
-        moving = (child > 0).take(self.node).nonzero()[0]
-        if len(moving) < len(self.rows):
-            self.rows = self.rows[moving]
-            self.node = self.node[moving]
-        tested_cell = self.rows * self.binned.shape[1] + self.bins.column[split][self.node]
-        goes_left = self.bins.goes_left(self.binned.take(tested_cell).astype(int), split[self.node])
-        self.node = (child + 1)[self.node] - goes_left
-        self.n_nodes_reached = child[: self.n_nodes_reached].max() + 2
-
-    def __call__(self, split: np.ndarray, child: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        while self.n_nodes_reached < len(child):
-            self._step_down(split, child)
-        # The histograms lie end to end; a row adds to one cell per column in that of its node.
-        width = self.binned.shape[1]
-        first_cell = np.full(len(child), -1)
-        first_cell[wanted] = np.arange(len(wanted)) * self.bins.size
-        first_cell = first_cell[self.node]
-        inside = (first_cell >= 0).nonzero()[0]
-        rows = self.rows[inside]
-        n_cells = len(wanted) * self.bins.size
-        cells = self.binned.take(rows, axis=0).ravel() + first_cell[inside].repeat(width)
-        gradient, hessian = self.derivatives_of(rows)
-        counts = np.bincount(cells, minlength=n_cells)
-        gradients = np.bincount(cells, gradient.repeat(width), n_cells)
-        hessians = counts if (hessian == 1).all() else np.bincount(cells, hessian.repeat(width), n_cells)
-        return np.array([gradients, hessians, counts], float).reshape(3, len(wanted), -1)
-
-
-def _boost_in_task(training: pa.Table, start: Forest, settings: BoostingSettings) -> Forest:
-    if not training.num_rows or not start.bins.size:
-        return start
-    block, trees = _Block.of(training, start), []
-    for _ in range(settings.n_trees):
-        grown = [
-            grow_tree(_Descent(block.binned, partial(derivatives.take, axis=1), start.bins), start.bins, settings)
-            for derivatives in start.objective.derivatives(block.labels, block.weights, block.margins)
-        ]
-        block.add(replace(start, trees=grown))
-        trees += grown
-    return replace(start, trees=trees)
-
-
-def _sum_histograms(
-    blocks: DataFrame, newer: Forest, output: int, split: np.ndarray, child: np.ndarray, wanted: np.ndarray
-) -> np.ndarray:
-    kinds = ("gradient", "hessian", "rows")
-    n_cells = len(wanted) * newer.bins.size
+class BoostingSettings:
+    """Size and regularisation of a boosted model.
 
-    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(kinds), n_cells))
-        for block in _Block.unpack(batches):
-            descent = _Descent(block.binned, partial(block.derivatives_after, newer, output), newer.bins)
-            sums += descent(split, child, wanted).reshape(sums.shape)
-        cells = sums[-1].nonzero()[0]
-        yield pa.record_batch([cells, *sums[:, cells]], names=["cell", *kinds])
-
-    totals = (
-        blocks.mapInArrow(measure_partition, "cell bigint, gradient double, hessian double, rows double")
-        .groupBy("cell")
-        .agg(*[F.sum(kind).alias(kind) for kind in kinds])
-        .toArrow()
-    )
-    histograms = np.zeros((len(kinds), n_cells))
-    histograms[:, totals["cell"].to_numpy()] = [totals[kind].to_numpy() for kind in kinds]
-    return histograms.reshape(len(kinds), len(wanted), -1)
-
-
-def _store_blocks(source: DataFrame, to_blocks: Callable[[Iterator[pa.RecordBatch]], Iterator[_Block]]) -> DataFrame:
-    """Blocks cached for the many passes to come, and checkpointed in case an executor is lost."""
-    packed = source.mapInArrow(lambda batches: (block.pack() for block in to_blocks(batches)), "block binary")
-    return materialize(packed).persist()
-
-
-def _add_trees(blocks: DataFrame, newer: Forest) -> DataFrame:
-    updated = _store_blocks(blocks, lambda batches: (block.add(newer) for block in _Block.unpack(batches)))
-    blocks.unpersist()
-    return updated
-
-
-def _boost_by_rows(examples: Examples, settings: BoostingSettings) -> Forest:
-    start = _untrained(examples)
-    training = examples.rows.filter("is_training").select(*MODEL_INPUTS)
-    balanced = training.repartition(task_count(training.sparkSession))
-    blocks = _store_blocks(balanced, lambda batches: (_Block.of(batch, start) for batch in batches))
-    trees, n_stored = [], 0
-    try:
-        for _ in range(settings.n_trees):
-            if len(trees) - n_stored >= TREES_PER_CHECKPOINT:
-                blocks = _add_trees(blocks, replace(start, trees=trees[n_stored:]))
-                n_stored = len(trees)
-            newer = replace(start, trees=trees[n_stored:])
-            for output in range(len(start.objective.base)):
-                trees.append(grow_tree(partial(_sum_histograms, blocks, newer, output), start.bins, settings))
-    finally:
-        blocks.unpersist()
-    return replace(start, trees=trees)
-
-
-def _untrained(examples: Examples) -> Forest:
-    return Forest(examples.bins, examples.objective, [])
-
-
-def _one_task_per_fit(
-    samples: Sequence[Examples],
-    settings: Sequence[BoostingSettings],
-    report: Callable[[int, Forest, pa.Table], pa.Table],
-    schema: T.StructType | str,
-) -> DataFrame:
-    """Fit every setting on every sample, and return what `report` makes of the setting's number, forest and rows."""
-    starts = [_untrained(sample) for sample in samples]
-    n_samples = len(samples)
-    n_fits = n_samples * len(settings)
-
-    def fit(key: tuple, rows: pa.Table) -> pa.Table:
-        setting_no, sample_no = divmod(key[0].as_py(), n_samples)
-        forest = _boost_in_task(rows.filter(rows["is_training"]), starts[sample_no], settings[setting_no])
-        return report(setting_no, forest, rows)
-
-    copies = union_all(
-        sample.rows.withColumn("fit_no", F.explode(F.sequence(F.lit(sample_no), F.lit(n_fits - 1), F.lit(n_samples))))
-        for sample_no, sample in enumerate(samples)
-    )
-    return copies.repartitionById(n_fits, "fit_no").groupBy("fit_no").applyInArrow(fit, schema)
-
-
-def fit_forests(examples: Examples, settings: Sequence[BoostingSettings]) -> list[Forest]:
-    """A forest for each setting, fitted on the training rows."""
-    if not examples.fit_in_one_task:
-        return map_concurrently(examples.rows.sparkSession, partial(_boost_by_rows, examples), settings)
-
-    def tree_table(setting_no: int, forest: Forest, _rows: pa.Table) -> pa.Table:
-        return pa.table({"setting_no": [setting_no], "trees": [pickle.dumps([tuple(tree) for tree in forest.trees])]})
-
-    fitted = _one_task_per_fit([examples], settings, tree_table, "setting_no bigint, trees binary").collect()
-    trees = {row.setting_no: [Tree(*nodes) for nodes in pickle.loads(row.trees)] for row in fitted}
-    return [replace(_untrained(examples), trees=trees.get(setting_no, [])) for setting_no in range(len(settings))]
-
-
-def _shared_fits(settings: Sequence[BoostingSettings]) -> dict[BoostingSettings, list[int]]:
-    """The fits to run, costliest first, each with the numbers of the settings that are a prefix of it."""
-    by_recipe: dict[BoostingSettings, list[int]] = {}
-    for setting_no, setting in enumerate(settings):
-        by_recipe.setdefault(setting.recipe(), []).append(setting_no)
-    fits = {
-        replace(recipe, n_trees=max(settings[number].n_trees for number in served)): served
-        for recipe, served in by_recipe.items()
-    }
-    return dict(sorted(fits.items(), key=lambda entry: -entry[0].n_trees * entry[0].max_leaves))
-
-
-def fit_and_predict(
-    samples: Sequence[Examples], settings: Sequence[BoostingSettings], training_too: bool = False
-) -> DataFrame:
-    """Fit every setting on every sample, and score the sample's other rows.
-
-    Returns the passed-on columns with `setting_no` and the array `expected`.
+    MLlib grows trees level by level, so `max_leaves` limits them to the least depth that has room for
+    that many. It has no L1 or L2 penalty; `min_gain` per split and a `row_share` per tree serve instead.
+    Fitting takes one Spark job per tree and level.
     """
-    fits = _shared_fits(settings)
-    served = list(fits.values())
-    passed_on = [field for field in samples[0].rows.schema if field.name not in MODEL_INPUTS]
-    names = [field.name for field in passed_on]
 
-    def predict_by_rows(job: tuple[Examples, BoostingSettings]) -> DataFrame:
-        sample, fit = job
-        forest = _boost_by_rows(sample, fit)
-        scores = {number: forest.first(settings[number].n_trees).score(F.col("features")) for number in fits[fit]}
-        outputs = [F.struct(F.lit(no).alias("setting_no"), score.alias("expected")) for no, score in scores.items()]
-        rows = sample.rows if training_too else sample.rows.filter(~F.col("is_training"))
-        return materialize(rows.select(*names, F.inline(F.array(*outputs))))
-
-    def predict_in_task(fit_no: int, forest: Forest, rows: pa.Table) -> pa.Table:
-        rows = rows if training_too else rows.filter(pc.invert(rows["is_training"]))
-        features = to_matrix(rows["features"], len(forest.bins.edges))
-        return pa.concat_tables(
-            rows.select(names)
-            .append_column("setting_no", pa.repeat(pa.scalar(number, pa.int32()), rows.num_rows))
-            .append_column("expected", from_matrix(forest.first(settings[number].n_trees).expected(features)))
-            for number in served[fit_no]
+    n_trees: int = 500
+    learning_rate: float = 0.05
+    max_depth: int = 3
+    max_leaves: int = 31
+    min_leaf_rows: int = 20
+    min_gain: float = 0.0
+    row_share: float = 1.0
+    n_bins: int = 64
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        is_valid = (
+            min(self.n_trees, self.min_leaf_rows) >= 1
+            and min(self.max_leaves, self.n_bins) >= 2
+            and (self.max_depth >= 1 or self.max_depth == UNLIMITED)
+            and 0 < self.learning_rate <= 1
+            and 0 < self.row_share <= 1
+            and self.min_gain >= 0
+        )
+        if not is_valid:
+            raise ValueError(f"A value is out of range in {self}.")
+
+    @property
+    def depth(self) -> int:
+        needed = (self.max_leaves - 1).bit_length()
+        return needed if self.max_depth == UNLIMITED else min(needed, self.max_depth)
+
+    def recipe(self) -> BoostingSettings:
+        """What decides each tree. Settings with one recipe differ only in how many of its trees they use."""
+        return replace(self, n_trees=1, max_depth=self.depth, max_leaves=2**self.depth)
+
+    def estimator(self, classify: bool) -> GBTClassifier | GBTRegressor:
+        return (GBTClassifier if classify else GBTRegressor)(
+            maxIter=self.n_trees,
+            stepSize=self.learning_rate,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            minInfoGain=self.min_gain,
+            subsamplingRate=self.row_share,
+            maxBins=self.n_bins,
+            seed=self.seed,
         )
 
-    if all(sample.fit_in_one_task for sample in samples):
-        schema = T.StructType(passed_on).add("setting_no", "integer").add("expected", T.ArrayType(T.DoubleType()))
-        return _one_task_per_fit(samples, list(fits), predict_in_task, schema)
-    jobs = [(sample, fit) for fit in fits for sample in samples]
-    return union_all(map_concurrently(samples[0].rows.sparkSession, predict_by_rows, jobs))
+
+def first_trees(model: BoostedTrees, n_trees: int) -> BoostedTrees:
+    """The model as it stood after `n_trees` trees."""
+    if n_trees >= model.getNumTrees:
+        return model
+    jvm, whole = SparkSession.active()._jvm, model._java_obj
+    trees, weights = whole.trees()[:n_trees], whole.treeWeights()[:n_trees]
+    if isinstance(model, GBTRegressionModel):
+        constructor = jvm.org.apache.spark.ml.regression.GBTRegressionModel
+        return GBTRegressionModel(constructor(model.uid, trees, weights, model.numFeatures))
+    constructor = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(constructor(model.uid, trees, weights, model.numFeatures, model.numClasses))

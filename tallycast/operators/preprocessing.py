@@ -87,9 +87,16 @@ class Preprocessor:
     scalers: dict[str, NumericScaler]
     modes: dict[str, str]
     categories: DataFrame
+    max_slots: int = MAX_ONE_HOT_SLOTS
 
     @classmethod
-    def fit(cls, training: DataFrame, roles: FeatureRoles, strategy: FillStrategy = "median") -> Preprocessor:
+    def fit(
+        cls,
+        training: DataFrame,
+        roles: FeatureRoles,
+        strategy: FillStrategy = "median",
+        max_slots: int = MAX_ONE_HOT_SLOTS,
+    ) -> Preprocessor:
         def learn_categories() -> tuple[DataFrame, dict[str, str]]:
             counts = materialize(category_counts(training, roles.categorical))
             return counts.drop("count"), most_frequent(counts)
@@ -97,7 +104,7 @@ class Preprocessor:
         scalers, (categories, modes) = run_concurrently(
             training.sparkSession, lambda: fit_scalers(training, roles.numeric, strategy), learn_categories
         )
-        return cls(scalers, {name: modes[name] for name in roles.categorical if name in modes}, categories)
+        return cls(scalers, {name: modes[name] for name in roles.categorical if name in modes}, categories, max_slots)
 
     @property
     def columns(self) -> list[str]:
@@ -137,11 +144,11 @@ class Preprocessor:
 
     @cached_property
     def slots(self) -> dict[str, list[str]]:
-        """The sorted training values of each text column. A model can only hold a limited number."""
-        rows = self.categories.take(MAX_ONE_HOT_SLOTS + 1)
-        if len(rows) > MAX_ONE_HOT_SLOTS:
+        """The sorted training values of each text column. A model holds at most `max_slots` of them."""
+        rows = self.categories.take(self.max_slots + 1)
+        if len(rows) > self.max_slots:
             raise ValueError(
-                f"The columns {list(self.modes)} have over {MAX_ONE_HOT_SLOTS} values, too many for one-hot "
+                f"The columns {list(self.modes)} have over {self.max_slots} values, too many for one-hot "
                 "coding. Pass the many-valued ones through target_encode or ordinal_encode first."
             )
         return {name: sorted(row.category for row in rows if row.column_name == name) for name in self.modes}
@@ -160,24 +167,40 @@ class Preprocessor:
         numbers = [scaler.standardise(name) for name, scaler in self.scalers.items()]
         return F.array(*numbers, *map(slot_no, self.modes)).cast("array<double>")
 
-    def ml_vector(self, compact: Column) -> Column:
-        """A column of `vector` values as MLlib vectors with every slot, in the order of `feature_names`."""
-        n_numeric = len(self.scalers)
+    @property
+    def encoded_names(self) -> list[str]:
+        """The encoded features in the order of `feature_names`."""
+        slots = [f"cat__{column}_{value}" for column, values in self.slots.items() for value in values]
+        return [*(f"num__{column}" for column in self.scalers), *slots]
+
+    @property
+    def width(self) -> int:
+        """The length of `dense_array`, which is a single 0 if there are no features, as MLlib needs one."""
+        return max(len(self.encoded_names), 1)
+
+    def dense_array(self) -> Column:
+        """Model input with one element per encoded feature."""
+        compact, n_numeric = self.vector(), len(self.scalers)
 
         def one_hot(position: int, size: int) -> Column:
             slot_no = compact[position].cast("int")
             return F.slice(F.array_insert(F.array_repeat(F.lit(0.0), size), slot_no + 1, 1.0), 1, size)
 
         slots = [one_hot(n_numeric + no, len(values)) for no, values in enumerate(self.slots.values())]
-        return array_to_vector(F.concat(F.slice(compact, 1, n_numeric), *slots))
+        numbers = F.array(*[compact[position] for position in range(n_numeric)]).cast("array<double>")
+        return F.concat(numbers, *slots) if self.columns else F.array(F.lit(0.0))
+
+    def ml_vector(self) -> Column:
+        return array_to_vector(self.dense_array())
 
     def save(self, location: Location) -> None:
         location.write_frames(categories=self.categories)
         scalers = {name: asdict(scaler) for name, scaler in self.scalers.items()}
-        (location / "statistics.json").write_json({"scalers": scalers, "modes": self.modes})
+        statistics = {"scalers": scalers, "modes": self.modes, "max_slots": self.max_slots}
+        (location / "statistics.json").write_json(statistics)
 
     @classmethod
     def load(cls, location: Location) -> Preprocessor:
         stored = (location / "statistics.json").read_json()
         scalers = {name: NumericScaler(**figures) for name, figures in stored["scalers"].items()}
-        return cls(scalers, stored["modes"], (location / "categories").read_frame())
+        return cls(scalers, stored["modes"], (location / "categories").read_frame(), stored["max_slots"])

@@ -1,6 +1,5 @@
 """Checkpointing and parallelism."""
 
-import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -15,17 +14,21 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; its checkpoints then go inside its warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallycast-"))
+        context.setCheckpointDir(configured or f"{warehouse_folder(spark)}/checkpoints")
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

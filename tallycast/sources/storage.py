@@ -5,15 +5,18 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.plans.execution import map_concurrently, shared_folder
+from tallycast.plans.execution import map_concurrently, warehouse_folder
 
 log = logging.getLogger(__name__)
 
+OUTPUT_SETTING = "spark.tallycast.output.dir"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -68,24 +71,44 @@ class Location:
         finally:
             stream.close()
 
+    def hidden_child(self, label: str) -> Location:
+        """An unused path in this folder that Spark's readers pass over."""
+        return self / f".{label}-{uuid.uuid4().hex}"
+
+    def vacate(self, name: str) -> Location:
+        """The child of this name, free to be written. What was there is kept under a hidden name, not removed."""
+        if (self / name).exists():
+            (self / name).move_to(self.hidden_child(f"replaced-{name}"))
+        return self / name
+
+    def _split(self) -> tuple[Location, str]:
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        return Location(self.spark, parent), name
+
     def write_frame(self, df: DataFrame) -> DataFrame:
-        """Store a frame as a new Parquet table and return it as written."""
-        df.write.parquet(self.path)
+        """Store a frame as a Parquet table, in place of any earlier one, and return it as written."""
+        parent, name = self._split()
+        df.write.parquet(parent.vacate(name).path)
         return self.spark.read.schema(df.schema).parquet(self.path)
 
-    def publish_frame(self, df: DataFrame) -> None:
+    def publish_frame(self, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a frame as a new Parquet table that appears at this path only when it is complete."""
-        parent, _, name = self.path.rstrip("/").rpartition("/")
-        draft = Location(self.spark, f"{parent}/_{name}-{uuid.uuid4().hex}")
-        df.write.parquet(draft.path)
+        parent, name = self._split()
+        draft = parent.hidden_child(name)
+        df.write.partitionBy(*partition_by).parquet(draft.path)
         draft.move_to(self)
 
     def read_frame(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
     def write_frames(self, **frames: DataFrame) -> None:
-        """Store each frame as a new Parquet table, in a child of its name."""
-        map_concurrently(self.spark, lambda name: frames[name].write.parquet((self / name).path), frames)
+        """Store each frame as a Parquet table in a child of its name, in place of any earlier one."""
+        map_concurrently(self.spark, lambda name: frames[name].write.parquet(self.vacate(name).path), frames)
+
+
+def output_root(spark: SparkSession) -> Location:
+    """Where lasting outputs go: the folder named by `OUTPUT_SETTING`, or else one inside the warehouse."""
+    return Location(spark, spark.conf.get(OUTPUT_SETTING, None) or f"{warehouse_folder(spark)}/tallycast")
 
 
 @dataclass(frozen=True)
@@ -96,12 +119,16 @@ class RunFolder(Location):
 
     @classmethod
     def create(cls, spark: SparkSession, job: str, path: str | None = None) -> RunFolder:
-        """Use `path`, or else a fresh folder inside the cluster's shared folder."""
+        """Use `path`, or else a fresh folder inside the `output_root`."""
         run_id = uuid.uuid4().hex[:12]
-        path = path or f"{shared_folder(spark)}/tallycast/{job}-{run_id}"
+        path = path or (output_root(spark) / f"{job}-{run_id}").path
         log.info("Outputs of %s go to %s", job, path)
         return cls(spark, path, run_id)
 
+    def part(self, name: str) -> RunFolder:
+        """A subfolder for one part of the same run."""
+        return RunFolder(self.spark, (self / name).path, self.run_id)
+
     def report(self, name: str, /, **figures: Any) -> None:
         """Log a few figures and keep them as `<name>.json`."""
         log.info("%s: %s", name, figures)

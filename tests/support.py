@@ -12,7 +12,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.learning.boosting import BoostingSettings
+
 MONDAY = date(2024, 1, 1)
+# Every level of every tree is a Spark job, so tests boost with few trees and larger steps.
+FEW_TREES = BoostingSettings(n_trees=15, learning_rate=0.25)
 
 
 def run_sql(data_dir: str | Path, query: str) -> pa.Table:

@@ -1,40 +1,49 @@
 import itertools
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import from_matrix
-from tallycast.learning import boosting
-from tallycast.learning.boosting import Examples, fit_and_predict, fit_forests
-from tallycast.learning.explanation import mean_margin, shapley_matrix
-from tallycast.learning.forest import Forest
-from tallycast.learning.trees import UNLIMITED, BoostingSettings
+from tallycast.jobs.supervised_learning import permutation_importance
+from tallycast.learning.boosting import UNLIMITED, BoostingSettings
+from tallycast.learning.explanation import forest_importance, with_shapley_values
+from tallycast.learning.fitting import Examples, Predictor, configure, shared_fits
+from tallycast.learning.forest import Forest, forests_of
 
-N_ROWS, N_SLOTS = 600, 4
+N_ROWS = 600
 
 
 @pytest.fixture(scope="module")
 def features() -> np.ndarray:
-    """Two numeric columns, a constant one and a slot number."""
+    """Two numeric columns, a constant one and a flag."""
     generator = np.random.default_rng(5)
     columns = [generator.integers(0, 20, N_ROWS), generator.integers(-5, 5, N_ROWS), np.ones(N_ROWS)]
-    return np.column_stack([*columns, generator.integers(0, N_SLOTS, N_ROWS)]).astype(float)
+    return np.column_stack([*columns, generator.integers(0, 2, N_ROWS)]).astype(float)
 
 
 @pytest.fixture(scope="module")
 def target(features) -> np.ndarray:
-    noise = np.random.default_rng(6).normal(size=N_ROWS)
-    return features[:, 0] + features[:, 1] ** 2 * (features[:, 3] == 2) + 5 * (features[:, 3] == 0) + noise
+    return features[:, 0] + features[:, 1] ** 2 * features[:, 3] + np.random.default_rng(6).normal(size=N_ROWS)
 
 
-def prepare(spark, features, labels, n_classes=0, weights=1.0, is_training=True) -> Examples:
-    columns = {"id": np.arange(N_ROWS), "features": from_matrix(features), "label": labels.astype(float)}
-    columns |= {"weight": np.full(N_ROWS, weights), "is_training": np.full(N_ROWS, is_training)}
-    return Examples.prepare(spark.createDataFrame(pa.table(columns)), 3, [N_SLOTS], n_classes)
+def frame_of(spark, features: np.ndarray, **columns: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"id": np.arange(len(features)), "features": from_matrix(features), **columns}))
+
+
+def prepare(spark, features, labels, n_classes=0, weights=1.0) -> Examples:
+    rows = frame_of(spark, features, label=labels.astype(float), weight=np.full(len(labels), weights))
+    return Examples.prepare(rows.withColumn("features", array_to_vector(F.col("features"))), ["id"], 4, n_classes)
+
+
+def predict(spark, predictor: Predictor, features: np.ndarray) -> np.ndarray:
+    rows = predictor.with_expected(frame_of(spark, features), array_to_vector(F.col("features")))
+    return np.array([row.expected for row in sorted(rows.collect())])
 
 
 @pytest.fixture(scope="module")
@@ -42,146 +51,91 @@ def examples(spark, features, target) -> Examples:
     return prepare(spark, features, target)
 
 
-def one_hot(features: np.ndarray) -> np.ndarray:
-    return np.hstack([features[:, :3], features[:, 3:] == np.arange(N_SLOTS)])
-
-
-def brute_force_tree(x: np.ndarray, residuals: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """Each row's leaf value, from trying every split of every leaf and always making the best one."""
-
-    def shrunk(rows):
-        return np.sign(residuals[rows].sum()) * max(abs(residuals[rows].sum()) - settings.l1_penalty, 0)
-
-    def merit(rows):
-        return shrunk(rows) ** 2 / (len(rows) + settings.l2_penalty)
-
-    leaves = [(np.arange(len(x)), 0)]
-    while len(leaves) < settings.max_leaves:
-        options = [
-            (merit(left) + merit(right) - merit(rows), number, left, right)
-            for number, (rows, depth) in enumerate(leaves)
-            if depth != settings.max_depth
-            for column in x[rows].T
-            for left, right in ((rows[column <= cut], rows[column > cut]) for cut in np.unique(column))
-            if min(len(left), len(right)) >= settings.min_leaf_rows
-        ]
-        gain, number, left, right = max(options, key=lambda option: option[0], default=(0, 0, 0, 0))
-        if gain <= 0:
-            break
-        depth = leaves.pop(number)[1] + 1
-        leaves += [(left, depth), (right, depth)]
-    values = np.empty(len(x))
-    for rows, _ in leaves:
-        values[rows] = settings.learning_rate * shrunk(rows) / (len(rows) + settings.l2_penalty)
-    return values
-
-
-@pytest.mark.parametrize(
-    "settings",
-    [
-        BoostingSettings(3, 0.5, max_depth=3),
-        BoostingSettings(6, 0.5, max_leaves=9, min_leaf_rows=5),
-        BoostingSettings(3, 0.3, max_depth=4, max_leaves=11, l1_penalty=30.0, l2_penalty=10.0),
-        BoostingSettings(1, 1.0, max_leaves=70, min_leaf_rows=4),
-    ],
-)
-def test_trees_equal_those_of_an_exhaustive_best_first_search(examples, features, target, settings):
-    expected = np.full(N_ROWS, target.mean())
-    for _ in range(settings.n_trees):
-        expected += brute_force_tree(one_hot(features), target - expected, settings)
-    (forest,) = fit_forests(examples, [settings])
-    np.testing.assert_allclose(forest.expected(features)[:, 0], expected, atol=1e-4)
-
-
-@pytest.mark.parametrize("n_classes", [0, 2, 3])
-def test_dividing_the_work_by_rows_gives_the_very_same_trees(spark, features, target, n_classes, monkeypatch):
-    labels = np.digitize(target, [9, 16][: n_classes - 1]) if n_classes else target
-    settings = BoostingSettings(n_trees=3, learning_rate=0.4, max_depth=3, max_leaves=5)
-    (in_one_task,) = fit_forests(prepare(spark, features, labels, n_classes), [settings])
-    monkeypatch.setattr(boosting, "MAX_CELLS_PER_TASK", 100)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    large = prepare(spark, features[::-1], labels[::-1], n_classes)
-    assert not large.fit_in_one_task
-    assert fit_forests(large, [settings])[0].to_json() == in_one_task.to_json()
+def test_settings_map_to_mllib_and_unknown_ones_are_refused(spark):
+    standard = BoostingSettings().estimator(classify=False)
+    assert (standard.getMaxIter(), standard.getStepSize(), standard.getSeed()) == (500, 0.05, 42)
+    assert [BoostingSettings(max_depth=UNLIMITED, max_leaves=leaves).depth for leaves in (15, 31, 63)] == [4, 5, 6]
+    with pytest.raises(TypeError):
+        configure(BoostingSettings(), {"l1_penalty": 1.0})
 
 
-def test_fitting_by_rows_survives_the_loss_of_all_cached_rows(spark, examples, monkeypatch):
-    sum_histograms = boosting._sum_histograms
+def test_a_job_fits_on_several_partitions_however_small_its_table(spark, tiny_dir, monkeypatch):
+    fit, sizes = GBTRegressor._fit, []
 
-    def after_losing_the_cache(*arguments):
-        spark.catalog.clearCache()
-        return sum_histograms(*arguments)
+    def fit_and_note_sizes(estimator, rows):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, rows)
 
-    monkeypatch.setattr(boosting, "_sum_histograms", after_losing_the_cache)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
-    settings = [BoostingSettings(n_trees=3, max_depth=1)]
-    (by_rows,) = fit_forests(replace(examples, fit_in_one_task=False), settings)
-    assert by_rows.to_json() == fit_forests(examples, settings)[0].to_json()
+    monkeypatch.setattr(GBTRegressor, "_fit", fit_and_note_sizes)
+    permutation_importance(spark, tiny_dir, settings=BoostingSettings(n_trees=1))
+    assert len(sizes) > 1 and max(sizes) < 0.7 * sum(sizes)
 
 
-def test_training_rows_without_a_label_are_refused(spark, features, target):
+def test_unlabelled_rows_are_refused_and_no_rows_give_a_constant(spark, features, target):
     with pytest.raises(ValueError, match="2 training rows have no usable label"):
         prepare(spark, features, np.r_[np.nan, np.inf, target[2:]])
+    assert not predict(spark, prepare(spark, features[:0], target[:0]).fit(BoostingSettings(2)), features).any()
 
 
-def test_shared_fits_predict_what_separate_fits_would(spark, features, target):
-    is_training = np.arange(N_ROWS) % 3 > 0
-    sample = prepare(spark, features, target, is_training=is_training)
-    settings = [
-        BoostingSettings(3, max_depth=2),
-        BoostingSettings(1, max_depth=2, max_leaves=63),
-        BoostingSettings(2, 0.3, max_depth=1),
-    ]
-    for variant in (sample, replace(sample, fit_in_one_task=False)):
-        shared = fit_and_predict([variant], settings).select("setting_no", "id", F.col("expected")[0])
-        separate = [forest.expected(features[~is_training])[:, 0] for forest in fit_forests(sample, settings)]
-        np.testing.assert_allclose([row[2] for row in sorted(shared.collect())], np.concatenate(separate))
-
-
-def test_held_out_rows_influence_nothing(spark, features, target):
-    is_training = np.arange(N_ROWS) < 400
-    spoiled_features = np.where(is_training[:, None], features, 1e9)
-    spoiled = prepare(spark, spoiled_features, np.where(is_training, target, -1e9), is_training=is_training)
-    clean = prepare(spark, features, target, is_training=is_training)
-    first, second = (fit_forests(sample, [BoostingSettings(5)])[0].to_json() for sample in (clean, spoiled))
-    assert first == second
+@pytest.mark.parametrize("n_classes", [0, 2, 3])
+def test_shared_fits_predict_what_separate_fits_would(spark, features, target, n_classes):
+    sample = prepare(spark, features, np.digitize(target, [9, 16][: n_classes - 1]) if n_classes else target, n_classes)
+    settings = [BoostingSettings(3, max_depth=2), BoostingSettings(2, max_depth=UNLIMITED, max_leaves=4)]
+    assert shared_fits([*settings, BoostingSettings(3, 0.3, max_depth=2)]) == [[0, 1], [2]]
+    longer, shorter = (predict(spark, predictor, features) for predictor in sample.fit_shared(settings))
+    np.testing.assert_allclose(shorter, predict(spark, sample.fit(settings[1]), features))
+    assert not np.allclose(longer, shorter)
+    assert n_classes != 3 or np.allclose(longer.sum(axis=1), 1)
 
 
 def test_weights_shift_the_probabilities_towards_the_heavier_class(spark, features):
     labels = np.arange(N_ROWS) % 10 == 0
-    (plain,), (balanced,) = (
-        fit_forests(prepare(spark, features, labels, 2, weights), [BoostingSettings(3, max_depth=1)])
+    plain, balanced = (
+        predict(spark, prepare(spark, features, labels, 2, weights).fit(BoostingSettings(12, 0.5, 1)), features).mean()
         for weights in (1.0, np.where(labels, 9.0, 1.0))
     )
-    assert (plain.expected(features).mean(), balanced.expected(features).mean()) == pytest.approx((0.1, 0.5), abs=0.01)
+    assert (plain, balanced) == pytest.approx((0.1, 0.5), abs=0.05)
+
+
+def test_split_gain_is_the_drop_in_squared_error(spark, examples, features, target):
+    tree = examples.fit(BoostingSettings(n_trees=1))
+    (forest,) = forests_of(tree)
+    remaining = ((target - predict(spark, tree, features)[:, 0]) ** 2).sum()
+    assert forest.gain.sum() == pytest.approx(N_ROWS * target.var() - remaining)
+    n_splits = {row.feature: row.n_splits for row in forest_importance(tree, list("abcd")).collect()}
+    assert sum(n_splits.values()) == 7 and n_splits["c"] == 0
 
 
-def conditional_value(forest: Forest, binned_row: np.ndarray, present: set[int]) -> float:
-    """The margin when only the `present` encoded features are known."""
+def conditional_value(forest: Forest, row: np.ndarray, present: set[int]) -> float:
+    """The margin when only the `present` features are known."""
 
-    def value(tree, node: int) -> float:
-        split = tree.split[node]
-        child = tree.child[node]
-        if not child:
-            return tree.value[node]
-        if forest.bins.encoded_feature[split] in present:
-            return value(tree, child + (not forest.bins.goes_left(binned_row[forest.bins.column[split]], split)))
-        return sum(tree.rows[branch] * value(tree, branch) for branch in (child, child + 1)) / tree.rows[node]
+    def value(node: int) -> float:
+        feature, branches = forest.feature[node], (forest.left[node], forest.right[node])
+        if feature < 0:
+            return forest.value[node]
+        if feature in present:
+            return value(branches[int(row[feature] > forest.threshold[node])])
+        return sum(forest.weight[branch] * value(branch) for branch in branches) / forest.weight[node]
 
-    return sum(value(tree, 0) for tree in forest.trees)
+    return sum(map(value, forest.roots))
 
 
-def test_shapley_values_equal_the_average_over_all_feature_subsets(examples, features):
-    (forest,) = fit_forests(examples, [BoostingSettings(4, 0.5, UNLIMITED, max_leaves=20, min_leaf_rows=5)])
-    rows = np.vstack([features[:3], [7, 0, 1, N_SLOTS]])
-    n_players = 3 + N_SLOTS
-    expected = np.zeros((len(rows), n_players))
-    for (number, row), player in itertools.product(enumerate(forest.bins.encode(rows)), range(n_players)):
+@pytest.mark.parametrize("n_classes", [0, 2])
+def test_shapley_values_equal_the_average_over_all_feature_subsets(spark, features, target, n_classes):
+    sample = prepare(spark, features, target > 12 if n_classes else target, n_classes)
+    predictor = sample.fit(BoostingSettings(4, 0.3, UNLIMITED, min_leaf_rows=5))
+    (forest,) = forests_of(predictor)
+    n_players = features.shape[1]
+    expected = np.zeros((5, n_players))
+    for (number, row), player in itertools.product(enumerate(features[:5]), range(n_players)):
         for size in range(n_players):
             for others in itertools.combinations(set(range(n_players)) - {player}, size):
                 effect = conditional_value(forest, row, {*others, player}) - conditional_value(forest, row, set(others))
                 expected[number, player] += effect / (n_players * math.comb(n_players - 1, size))
-    by_column = np.column_stack([expected[:, :3], expected[:, 3:].sum(axis=1)])
-    np.testing.assert_allclose(shapley_matrix(forest, rows), by_column, atol=1e-9)
-    np.testing.assert_allclose(mean_margin(forest) + by_column.sum(axis=1), forest.expected(rows)[:, 0])
-    assert mean_margin(forest) == pytest.approx(forest.expected(features).mean())
+    explained = sorted(with_shapley_values(frame_of(spark, features), predictor).collect())
+    contributions = np.array([row.contributions for row in explained])
+    outputs = predict(spark, predictor, features)[:, 0]
+    margins = np.log(outputs / (1 - outputs)) if n_classes else outputs
+    np.testing.assert_allclose(contributions[:5], expected, atol=1e-9)
+    np.testing.assert_allclose(forest.mean_margin + contributions.sum(axis=1), margins, atol=1e-9)
+    assert forest.mean_margin == pytest.approx(margins.mean())
