@@ -9,9 +9,8 @@ from tallycast.jobs.inputs import Inputs
 from tallycast.operators.panel import PANEL_KEY, complete_grid, fill_forward, fill_zero, handle_zeros, latest_rows
 from tallycast.operators.series_profile import panel_overview, series_summary
 from tallycast.plans.execution import materialize, run_concurrently
-from tallycast.sources.sample_data import generate_panel
 from tallycast.sources.sinks import write_table
-from tallycast.sources.storage import RunFolder
+from tallycast.sources.storage import RunFolder, output_root
 from tallycast.sources.tables import INTEGER, NUMBER, TEXT, TIME, load_table, load_timeseries, require_columns
 from tallycast.sources.uploads import land_uploads, read_uploads
 
@@ -50,7 +49,7 @@ def daily_table_build(
     y = F.greatest(F.round(F.round("total", 9), 1), F.lit(0.0))
     sales = days.filter(is_usable).withColumn("y", y)
     grid = complete_grid(sales, catalog, first, last, Frequency.DAILY) if n_usable else sales.select(*PANEL_KEY, "y")
-    written = write_table(grid, table, overwrite=True, path=(run / "daily_sales").path)
+    written = write_table(grid, table, overwrite=True, path=(output_root(spark) / "tables" / table).path)
     return series_summary(load_table(spark, written.table))
 
 
@@ -84,14 +83,14 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | N
     uploads = Inputs(spark, data_dir).table("demand_uploads")
     run = RunFolder.create(spark, "csv_upload_ingest", output_dir)
     status = F.col("status")
-    broken = land_uploads(uploads, (run / "landing").path)
+    broken = land_uploads(uploads, run.vacate("landing").path)
     lines = read_uploads(spark, (run / "landing").path)
     valid_lines = lines.filter(status == "valid").select("file_id", *PANEL_KEY, "y")
     invalid_lines = lines.filter(status == "invalid").select(*broken.columns).union(broken)
     records, invalid, n_blank, (n_lines, n_headers) = run_concurrently(
         spark,
-        lambda: write_table(valid_lines, (run / "records").path),
-        lambda: write_table(invalid_lines, (run / "quarantine").path),
+        lambda: write_table(valid_lines, run.vacate("records").path),
+        lambda: write_table(invalid_lines, run.vacate("quarantine").path),
         lines.filter(status == "blank").count,
         uploads.agg(F.count("*"), F.count_if(F.col("line_no") == 1)).first,
     )
@@ -116,13 +115,3 @@ def monthly_panel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return fill_zero(months, Frequency.MONTHLY, ["y", "n_lines", "n_accounts"])
-
-
-def sample_demand_build(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write 900 days of synthetic demand for every catalog series as `sample_demand`, and summarise it.
-
-    The table lets a team rehearse the forecasting jobs at full width before real history exists.
-    """
-    run = RunFolder.create(spark, "sample_demand_build", output_dir)
-    panel = generate_panel(Inputs(spark, data_dir).table("series_catalog"))
-    return series_summary((run / "sample_demand").write_frame(panel))

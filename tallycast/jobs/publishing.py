@@ -14,7 +14,8 @@ from tallycast.functions.dates import Frequency
 from tallycast.functions.numeric import finite
 from tallycast.jobs.inputs import Inputs
 from tallycast.operators.panel import PANEL_KEY, latest_rows, whole_series
-from tallycast.sources.sinks import append_run_once, log_experiments, publish_forecast, write_query_result, write_table
+from tallycast.sources.forecast_table import ForecastTable, read_exports
+from tallycast.sources.sinks import append_run_once, log_experiments, write_query_result
 from tallycast.sources.storage import Location, RunFolder
 from tallycast.sources.tables import load_table
 
@@ -29,6 +30,7 @@ WHERE account_id IS NOT NULL
 GROUP BY account_id
 """
 SCHEDULED_COLUMNS = "unique_id string, ds date, yhat double, model_name string, model_version string, run_date date"
+N_APPENDS = 3
 RUN_KEYS = ("model_name", "model_version", "cutoff")
 
 
@@ -62,21 +64,47 @@ def forecast_publish_append(
     """
     inputs = Inputs(spark, data_dir)
     run = RunFolder.create(spark, "forecast_publish_append", output_dir)
-    table = (run / "forecasts").path
+    table = ForecastTable(spark, (run / "forecasts").path)
     freq = Frequency.DAILY
     if not (run / "forecasts").exists():
-        write_table(inputs.table("forecast_log"), table)
+        table.append(inputs.table("forecast_log"))
     forecast = (
         forecast_baselines(extend(inputs.panel(freq), freq), freq.season_length, ["seasonal_naive"])
         .withColumn("has_full_week", F.every(F.col("yhat").isNotNull()).over(whole_series()))
         .filter("has_full_week")
         .withColumn("cutoff", F.date_sub("ds", "step_no"))
     )
-    appended = publish_forecast(
-        forecast, table, model_name="seasonal_naive", model_type="baseline", model_version="v1", created_at=created_at
+    appended = table.publish(
+        forecast, model_name="seasonal_naive", model_type="baseline", model_version="v1", created_at=created_at
     )
     run.report("append", **asdict(appended))
-    return load_table(spark, table)
+    return table.read()
+
+
+def forecast_version_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str | None = None,
+    model_version: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the forecast log by model and version, export each version's current forecast as CSV, and read it back.
+
+    A new table is filled in several appends. The table `row_counts` has each version's stored and exported rows.
+    """
+    run = RunFolder.create(spark, "forecast_version_export", output_dir)
+    if not (run / "forecasts").exists():
+        log, draft = Inputs(spark, data_dir).table("forecast_log"), run.hidden_child("forecasts")
+        for append_no in range(N_APPENDS):
+            is_due = F.pmod(F.xxhash64("created_at"), F.lit(N_APPENDS)) == append_no
+            ForecastTable(spark, draft.path).append(log.filter(is_due))
+        draft.move_to(run / "forecasts")
+    ForecastTable(spark, (run / "forecasts").path).export(run / "exports", model_name, model_version)
+    exports = read_exports(run / "exports")
+    counts = F.sum("n_stored").alias("n_stored"), F.count("*").alias("n_exported")
+    run.write_frames(row_counts=exports.groupBy("model_name", "model_version").agg(*counts))
+    return exports
 
 
 def run_weekly_forecast(loads: DataFrame, table: Location, run_date: date) -> bool:

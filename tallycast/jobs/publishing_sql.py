@@ -18,6 +18,13 @@ SELECT unique_id, ds + unnest([7, 14]), 'seasonal_naive', 'baseline', 'v1', ds +
 FROM panel WHERE age < 7 AND n_rows >= 7
 """
 
+FORECAST_VERSION_EXPORT_SQL = """
+SELECT model_name, model_version, unique_id, ds, model_type, cutoff, if(isfinite(yhat), yhat, NULL) AS yhat, created_at,
+       count(*) OVER same_day AS n_stored
+FROM forecast_log WINDOW same_day AS (PARTITION BY model_name, model_version, unique_id, ds)
+QUALIFY row_number() OVER (same_day ORDER BY created_at DESC) = 1
+"""
+
 SCHEDULED_FORECAST_RUNS_SQL = """
 WITH runs AS (SELECT max(loaded_at)::DATE - unnest([0, 7, 14, 21]) AS run_date FROM daily_demand),
 known AS (

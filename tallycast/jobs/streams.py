@@ -1,21 +1,27 @@
-"""Jobs that backfill a streaming query from a stored table, with a restart halfway, and return its table."""
+"""Jobs that backfill a streaming query from a stored table, with a restart halfway, and return its table.
+
+Called again with the same `output_dir`, a job finishes an interrupted backfill.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.jobs.inputs import Inputs, churn_task
-from tallycast.learning.model import BoostedModel
+from tallycast.learning.boosting import BoostingSettings
+from tallycast.learning.model import TabularModel
 from tallycast.sources.model_store import ModelStore
 from tallycast.sources.storage import RunFolder
 from tallycast.streaming.arrivals import replay
 from tallycast.streaming.maintenance import (
-    DAILY_TOTAL_COLUMNS,
+    accuracy_of,
     append_scores,
+    daily_totals_table,
+    error_sums_table,
     maintain_accuracy,
     maintain_daily_totals,
     maintain_panel,
+    panel_table,
 )
-from tallycast.streaming.upserts import DatedTable
 
 CURRENT_DEMAND_COLUMNS = "unique_id string, ds date, y double, price double, promo int, loaded_at timestamp_ntz"
 SCORE_COLUMNS = "account_id bigint, model_version string, score double, prediction int"
@@ -25,7 +31,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Each series' daily quantity `y` and `n_lines`, kept from order lines that arrive late and repeated."""
     run = RunFolder.create(spark, "stream_daily_rollup", output_dir)
     lines = Inputs(spark, data_dir).table("demand_lines")
-    table = DatedTable(run / "daily_totals", DAILY_TOTAL_COLUMNS)
+    table = daily_totals_table(run / "daily_totals")
     replay(lines, run, lambda stream: maintain_daily_totals(stream, table, run / "checkpoint"))
     return table.read()
 
@@ -33,7 +39,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, *, output_dir: str |
 def stream_panel_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The current row of each series and day, kept from loads and restatements that arrive in any order."""
     run = RunFolder.create(spark, "stream_panel_upsert", output_dir)
-    table = DatedTable(run / "current_demand", CURRENT_DEMAND_COLUMNS)
+    table = panel_table(run / "current_demand", CURRENT_DEMAND_COLUMNS)
     replay(Inputs(spark, data_dir).demand_loads(), run, lambda loads: maintain_panel(loads, table, run / "checkpoint"))
     return table.read()
 
@@ -42,24 +48,32 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str, *, output_dir:
     """Each published model's errors per series, kept current as actuals arrive and are restated."""
     inputs = Inputs(spark, data_dir)
     run = RunFolder.create(spark, "stream_forecast_accuracy", output_dir)
-    standing = inputs.published_forecasts().select("unique_id", "ds", "model_name", "yhat")
-    forecasts = (run / "forecasts").write_frame(standing)
-    table = run / "accuracy"
+    if not (run / "forecasts").exists():
+        standing = inputs.published_forecasts().select("unique_id", "ds", "model_name", "yhat")
+        (run / "forecasts").publish_frame(standing.orderBy("ds", "unique_id"))
+    forecasts, table = (run / "forecasts").read_frame(), error_sums_table(run / "error_sums")
     replay(inputs.demand_loads(), run, lambda loads: maintain_accuracy(loads, forecasts, table, run / "checkpoint"))
-    return table.read_frame()
+    return accuracy_of(table.read())
 
 
-def stream_account_scoring(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_account_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: BoostingSettings = BoostingSettings(),
+    output_dir: str | None = None,
+) -> DataFrame:
     """Fit and save the churn classifier, then give every arriving account its `score` and `prediction` once."""
     inputs = Inputs(spark, data_dir)
     run = RunFolder.create(spark, "stream_account_scoring", output_dir)
     labelled = inputs.labelled_accounts()
     store = ModelStore(run / "models")
     table = run / "scores"
-    store.save(BoostedModel.fit(labelled, churn_task(labelled)), "churn", "v1")
+    if not store.has("churn", "v1"):
+        store.save(TabularModel.fit(labelled, churn_task(labelled), settings), "churn", "v1")
 
     def start(accounts: DataFrame) -> StreamingQuery:
-        model = BoostedModel.load(store.find("churn", "v1"))
+        model = TabularModel.load(store.find("churn", "v1"))
         return append_scores(accounts, model, "account_id", "v1", table, run / "checkpoint")
 
     replay(inputs.table("account_features"), run, start)

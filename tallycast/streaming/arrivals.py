@@ -22,16 +22,18 @@ def replay(
     """Feed a stored table to a streaming job in several batches, restarting the job halfway.
 
     This backfills the job's tables and rehearses its recovery. Rows are dealt in turn, so old and
-    new versions of a row, and its copies, arrive in any order and in different batches.
+    new versions of a row, and its copies, arrive in any order and in different batches. Called
+    again on the same folder, it goes on with the batches that are still waiting.
     """
     waiting = folder / "waiting"
     landing = folder / "landing"
-    dealt = table.withColumn("batch", F.pmod(F.monotonically_increasing_id(), n_batches))
-    dealt.write.partitionBy("batch").parquet(waiting.path)
+    if not waiting.exists():
+        waiting.publish_frame(table.withColumn("batch", F.pmod(F.monotonically_increasing_id(), n_batches)), ["batch"])
     batches = [name for name in waiting.children() if name.startswith("batch=")]
     for until_stop in (batches[: len(batches) // 2], batches[len(batches) // 2 :]):
         query = start(read_arrivals(landing, table.schema))
         try:
+            query.processAllAvailable()
             for batch in until_stop:
                 (waiting / batch).move_to(landing / batch)
                 query.processAllAvailable()

@@ -1,79 +1,96 @@
 """Streaming queries whose tables always equal the batch result for the rows seen so far.
 
 Each keeps its progress in a `checkpoint` folder. Started again on the same folder, it resumes
-without losing or repeating a row. None has a watermark, because a row counts however late it is.
+without losing or repeating a row. None has a watermark, because a row counts however late it is,
+and what a batch writes is in proportion to the batch.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallycast.functions.dates import Frequency
 from tallycast.functions.numeric import finite, is_finite
-from tallycast.learning.model import BoostedModel
+from tallycast.learning.model import TabularModel
 from tallycast.operators.panel import PANEL_KEY, latest_rows
 from tallycast.operators.profiling import usable
 from tallycast.plans.execution import materialize
 from tallycast.sources.storage import Location
-from tallycast.streaming.upserts import DatedTable
+from tallycast.streaming.upserts import ChangeTable
 
 DAILY_TOTAL_COLUMNS = "unique_id string, ds date, y double, n_lines bigint"
 PAIR_COLUMNS = "unique_id string, ds date, model_name string, error double, loaded_at timestamp_ntz"
-ERROR_SUM_COLUMNS = "unique_id string, model_name string, ds date, n bigint, signed double, size double, square double"
+ERROR_SUM_COLUMNS = (
+    "unique_id string, ds date, model_name string, n bigint, signed double, size double, square double, batch bigint"
+)
+PAIR_KEY = [*PANEL_KEY, "model_name"]
+
+
+def daily_totals_table(location: Location) -> ChangeTable:
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PANEL_KEY).agg(*[F.sum(name).alias(name) for name in ("y", "n_lines")])
+
+    return ChangeTable(location, DAILY_TOTAL_COLUMNS, add_up)
+
+
+def panel_table(location: Location, columns: str) -> ChangeTable:
+    """The row with the greatest `loaded_at` per series and day."""
+    return ChangeTable(location, columns, partial(latest_rows, keys=PANEL_KEY, stamp="loaded_at"))
+
+
+def error_sums_table(location: Location) -> ChangeTable:
+    """The summed errors of each series, month and model, as last worked out. `accuracy_of` reads it."""
+    return ChangeTable(location, ERROR_SUM_COLUMNS, partial(latest_rows, keys=PAIR_KEY, stamp="batch"))
 
 
 def _writer(stream: DataFrame, checkpoint: Location) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", (checkpoint / "progress").path)
 
 
+def _dates(batch: DataFrame, column: str) -> list[date]:
+    """The dates that a batch touches, whose number the calendar bounds."""
+    return [row[0] for row in batch.select(column).distinct().collect()]
+
+
 def _first_sightings(lines: DataFrame, batch_id: int, ledger: Location) -> DataFrame:
-    """The lines of a batch that no earlier batch had, once each, as entered in the ledger.
+    """The lines of a batch that no earlier batch had, once each. They are entered in the ledger.
 
     A copy may come at any time, so the lines seen can never be forgotten, and they are kept in a
-    table rather than in the state store. Copies share their `received_at`, which lets the scan of
-    the ledger skip everything outside the batch's own span.
+    table rather than in the state store. Copies share their day of receipt. The ledger has a folder
+    per month with files in date order, so a batch reads little more than its own days.
     """
-    spark = lines.sparkSession
-    entries = ledger / f"batch={batch_id}"
-    ledger.make_folder()
-    span = lines.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
-    is_in_span = F.col("received_at").between(*[F.lit(end).cast(lines.schema["received_at"].dataType) for end in span])
-    seen = spark.read.schema(f"{lines.schema.toDDL()}, batch bigint").parquet(ledger.path)
-    earlier = seen.filter((F.col("batch") < batch_id) & is_in_span)
-    lines.distinct().join(earlier, "line_id", "left_anti").write.parquet(entries.path, mode="overwrite")
-    return spark.read.schema(lines.schema).parquet(entries.path)
-
-
-def maintain_daily_totals(order_lines: DataFrame, table: DatedTable, checkpoint: Location) -> StreamingQuery:
-    """Keep `DAILY_TOTAL_COLUMNS` per series and order date, counting each `line_id` once."""
-
-    def add_up(stored: DataFrame, lines: DataFrame) -> DataFrame:
-        additions = lines.select(*PANEL_KEY, F.col("quantity").alias("y"), F.lit(1).alias("n_lines"))
-        sums = [F.sum(name).alias(name) for name in ("y", "n_lines")]
-        return stored.unionByName(additions).groupBy(*PANEL_KEY).agg(*sums)
+    lines = materialize(lines.distinct())
+    days = _dates(lines, "received_on")
+    months = {f"month={day:%Y-%m}" for day in days}.intersection(ledger.children())
+    entry = ["line_id", "received_on", F.lit(batch_id).cast("long").alias("batch")]
+    seen = ledger.spark.read.schema(lines.select(entry).schema).parquet(*[(ledger / month).path for month in months])
+    earlier = seen.filter((F.col("batch") < batch_id) & F.col("received_on").isin(days))
+    new_lines = materialize(lines.join(earlier, "line_id", "left_anti"))
+    entries = new_lines.select(*entry, F.date_format("received_on", "yyyy-MM").alias("month"))
+    in_order = entries.hint("rebalance", "month").sortWithinPartitions("month", "received_on")
+    in_order.write.partitionBy("month").parquet(ledger.path, mode="append")
+    return new_lines
+
+
+def maintain_daily_totals(order_lines: DataFrame, table: ChangeTable, checkpoint: Location) -> StreamingQuery:
+    """Keep a `daily_totals_table` per series and order date, counting each `line_id` once."""
 
     def upsert(arrived: DataFrame, batch_id: int) -> None:
         new_lines = _first_sightings(arrived, batch_id, checkpoint / "counted_lines")
-        table.merge(new_lines, add_up, batch_id, checkpoint / "staging")
+        table.append(new_lines.select(*PANEL_KEY, F.col("quantity").alias("y"), F.lit(1).alias("n_lines")), batch_id)
 
     is_countable = F.col("unique_id").isNotNull() & F.col("ordered_at").isNotNull() & is_finite("quantity")
-    lines = order_lines.filter(is_countable).select(
-        "line_id", "received_at", "unique_id", F.col("ordered_at").cast("date").alias("ds"), "quantity"
-    )
+    days = F.col("received_at").cast("date").alias("received_on"), F.col("ordered_at").cast("date").alias("ds")
+    lines = order_lines.filter(is_countable).select("line_id", "unique_id", "quantity", *days)
     return _writer(lines, checkpoint).foreachBatch(upsert).start()
 
 
-def maintain_panel(loads: DataFrame, table: DatedTable, checkpoint: Location) -> StreamingQuery:
-    """Keep the row with the greatest `loaded_at` per series and day, with non-finite numbers as null."""
-
-    def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_rows(stored.unionByName(arrived), PANEL_KEY, "loaded_at")
-
-    def upsert(arrived: DataFrame, batch_id: int) -> None:
-        table.merge(arrived, keep_latest, batch_id, checkpoint / "staging")
-
+def maintain_panel(loads: DataFrame, table: ChangeTable, checkpoint: Location) -> StreamingQuery:
+    """Keep a `panel_table`, with non-finite numbers as null."""
     cleaned = loads.select(*[usable(loads, name).alias(name) for name in loads.columns])
-    return _writer(cleaned, checkpoint).foreachBatch(upsert).start()
+    return _writer(cleaned, checkpoint).foreachBatch(table.append).start()
 
 
 def accuracy_of(error_sums: DataFrame) -> DataFrame:
@@ -92,48 +109,43 @@ def accuracy_of(error_sums: DataFrame) -> DataFrame:
 
 
 def maintain_accuracy(
-    loads: DataFrame, forecasts: DataFrame, table: Location, checkpoint: Location, grain: Frequency = Frequency.MONTHLY
+    loads: DataFrame, forecasts: DataFrame, table: ChangeTable, checkpoint: Location
 ) -> StreamingQuery:
-    """Keep `accuracy_of` standing forecasts current as actuals arrive, are restated or are withdrawn.
+    """Keep an `error_sums_table` of standing forecasts as actuals arrive, are restated or are withdrawn.
 
-    The latest error of every pair is stored by period of the `grain`, and so are each period's sums.
-    A batch recomputes the periods it touches, and the accuracy table is then added up from the sums.
+    The latest error of every pair is stored too. A batch reads only the forecasts of its days, and sums
+    anew only the series and months that it touches, so a withdrawn error leaves no rounding behind.
     """
-    pairs = DatedTable(checkpoint / "pairs", PAIR_COLUMNS, grain)
-    period_sums = DatedTable(checkpoint / "period_sums", ERROR_SUM_COLUMNS, grain)
-    error = F.col("error")
-
-    def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_rows(stored.unionByName(arrived), [*PANEL_KEY, "model_name"], "loaded_at")
-
-    def publish() -> None:
-        accuracy_of(period_sums.read()).write.parquet(table.path, mode="overwrite")
+    pairs = ChangeTable(checkpoint / "pairs", PAIR_COLUMNS, partial(latest_rows, keys=PAIR_KEY, stamp="loaded_at"))
+    error, month = F.col("error"), F.trunc("ds", "month")
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        errors = materialize(
-            latest_rows(arrived, PANEL_KEY, "loaded_at")
-            .join(forecasts.select(*PANEL_KEY, "model_name", "yhat"), list(PANEL_KEY))
-            .select(*PANEL_KEY, "model_name", (finite("y") - F.col("yhat")).alias("error"), "loaded_at")
-        )
-        period_sums.replace_periods(
-            pairs.merge(errors, keep_latest, batch_id, checkpoint / "staging")
-            .groupBy("unique_id", "model_name", pairs.period().alias("ds"))
+        due = forecasts.filter(F.col("ds").isin(_dates(arrived, "ds"))).select(*PAIR_KEY, "yhat")
+        paired = latest_rows(arrived, PANEL_KEY, "loaded_at").join(due, list(PANEL_KEY))
+        errors = materialize(paired.select(*PAIR_KEY, (finite("y") - F.col("yhat")).alias("error"), "loaded_at"))
+        pairs.append(errors, batch_id)
+        touched = errors.select("unique_id", month.alias("ds"))
+        their_days = _dates(touched.select(F.explode(F.sequence("ds", F.last_day("ds"))).alias("day")), "day")
+        sums = (
+            pairs.read(F.col("ds").isin(their_days))
+            .withColumn("ds", month)
+            .join(touched, list(PANEL_KEY), "left_semi")
+            .groupBy(*PAIR_KEY)
             .agg(
                 F.count(error).alias("n"),
                 F.sum(error).alias("signed"),
                 F.sum(F.abs(error)).alias("size"),
                 F.sum(error * error).alias("square"),
+                F.lit(batch_id).cast("long").alias("batch"),
             )
         )
-        publish()
+        table.append(sums, batch_id)
 
-    if not table.exists():
-        publish()
     return _writer(loads, checkpoint).foreachBatch(update).start()
 
 
 def append_scores(
-    rows: DataFrame, model: BoostedModel, key: str, model_version: str, table: Location, checkpoint: Location
+    rows: DataFrame, model: TabularModel, key: str, model_version: str, table: Location, checkpoint: Location
 ) -> StreamingQuery:
     """Append each row's `score` and `prediction` exactly once, as Spark's file sink guarantees."""
     scores = model.transform(rows).select(key, F.lit(model_version).alias("model_version"), "score", "prediction")

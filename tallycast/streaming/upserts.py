@@ -1,63 +1,46 @@
-"""Merging micro-batches into a plain Parquet table that is partitioned by date."""
+"""Upserts on plain Parquet: each micro-batch appends what it changes, and readers merge."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tallycast.functions.dates import Frequency
 from tallycast.sources.storage import Location
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
-class DatedTable:
-    """A table with a `ds` among its `columns`, of which a batch only rewrites the periods it touches.
+class ChangeTable:
+    """A table whose rows are `merge` of all the changes appended so far, such as their sum or the latest per key.
 
-    A monthly `grain` keeps files large. Choose a daily one once a day fills files of its own; a late
-    row then costs a thirtieth as much.
+    `merge` must give the same when part of its input has been merged before. A batch writes only its own
+    changes. Every `compact_every` batches, a snapshot takes the place of all earlier parts for readers.
+    Nothing is rewritten or removed, so a reader never sees half a batch; parts older than the newest
+    snapshot may be cleared away.
     """
 
     location: Location
     columns: str
-    grain: Frequency = Frequency.MONTHLY
-
-    def period(self) -> Column:
-        """The first day of a row's partition."""
-        return self.grain.shift("ds", 0)
-
-    def _partitioned(self) -> DataFrame:
-        self.location.make_folder()
-        return self.location.spark.read.schema(f"{self.columns}, period date").parquet(self.location.path)
-
-    def read(self) -> DataFrame:
-        return self._partitioned().drop("period")
-
-    def replace_periods(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the periods they fall in."""
-        (
-            rows.withColumn("period", self.period())
-            .hint("rebalance", "period")
-            .write.partitionBy("period")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location.path, mode="overwrite")
-        )
-
-    def merge(self, changes: DataFrame, combine: Combine, batch_id: int, staging: Location) -> DataFrame:
-        """Replace the touched periods by `combine(their stored rows, changes)`, and return their new rows.
-
-        Those rows are first written to `staging`, which belongs to the streaming query. If the job
-        dies while periods are being swapped, the replayed batch finds them there and swaps again,
-        so the stored rows are never lost.
-        """
-        receipt = staging / f"_batch-{batch_id}"
-        if not receipt.exists():
-            touched = [row[0] for row in changes.select(self.period()).distinct().collect()]
-            stored = self._partitioned().filter(F.col("period").isin(touched)).drop("period")
-            combine(stored, changes).write.parquet(staging.path, mode="overwrite")
-            receipt.make_folder()
-        merged = self.location.spark.read.schema(self.columns).parquet(staging.path)
-        self.replace_periods(merged)
-        return merged
+    merge: Callable[[DataFrame], DataFrame]
+    compact_every: int = 100
+
+    def _parts(self) -> list[str]:
+        """The newest snapshot and the changes after it. A batch's snapshot sorts after its changes."""
+        names = [name for name in self.location.children() if name[0].isdigit()]
+        newest = max((no for no, name in enumerate(names) if name.endswith("-snapshot")), default=0)
+        return [(self.location / name).path for name in names[newest:]]
+
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The current rows. `where` may test key columns, and reaches the files."""
+        return self.merge(self.location.spark.read.schema(self.columns).parquet(*self._parts()).filter(where))
+
+    def _publish(self, name: str, rows: DataFrame) -> None:
+        # In date order, a reader of a few days skips most row groups.
+        (self.location / name).publish_frame(rows.sortWithinPartitions("ds"))
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, unless a replayed batch finds them there already."""
+        name = f"{batch_id:012}-changes"
+        if not (self.location / name).exists():
+            self._publish(name, self.merge(changes))
+        if len(self._parts()) > self.compact_every:
+            self._publish(f"{batch_id:012}-snapshot", self.read())

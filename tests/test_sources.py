@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallycast.jobs.ingestion import csv_upload_ingest, daily_table_build, sample_demand_build, timeseries_load_clean
+from tallycast.jobs.ingestion import csv_upload_ingest, daily_table_build, timeseries_load_clean
 from tallycast.jobs.publishing import scheduled_forecast_runs, sql_result_write
+from tallycast.operators.series_profile import series_summary
+from tallycast.sources.forecast_table import FORECAST_COLUMNS, ForecastTable, read_exports
 from tallycast.sources.model_store import ModelStore, verify_reload
 from tallycast.sources.sample_data import generate_panel
-from tallycast.sources.sinks import WriteReport, append_run_once, publish_forecast, write_table
+from tallycast.sources.sinks import WriteReport, append_run_once, write_table
 from tallycast.sources.storage import Location
 from tallycast.sources.tables import load_query, load_table, load_timeseries, read_csv
 from tallycast.sources.uploads import land_uploads, read_uploads
@@ -65,9 +67,23 @@ def test_each_write_of_a_request_is_reported(spark, awkward_dir, run):
 def test_publishing_twice_keeps_both_forecasts(spark, run):
     forecast = spark.sql("SELECT 'a' AS unique_id, DATE '2024-01-02' AS ds, DATE '2024-01-01' AS cutoff, 1D AS yhat")
     stamps = [datetime(2024, 3, 31, 2, 30), datetime(2024, 4, 1)]
+    table = ForecastTable(spark, "published")
     for stamp in stamps:
-        publish_forecast(forecast, run.path, model_name="m", model_type="t", model_version="v1", created_at=stamp)
-    assert sorted(row.created_at for row in run.read_frame().collect()) == stamps
+        table.publish(forecast, model_name="m", model_type="t", model_version="v1", created_at=stamp)
+    assert sorted(row.created_at for row in table.read().collect()) == stamps
+
+
+def test_versions_are_read_alone_and_exported_without_loss(spark, run):
+    texts = ["", " ", "v1", "V1", "1.0", 'a,"b"\\', "größe/../x", "two\r\nlines", "#" * 300]
+    stamp = datetime(2024, 3, 31, 2, 30, 0, 123456)
+    rows = [(text, date(2024, 1, 2), "m", text, text, date(2024, 1, 1), 0.1 + 0.2, stamp) for text in texts]
+    table = ForecastTable(spark, (run / "table").path)
+    table.append(spark.createDataFrame(rows, FORECAST_COLUMNS))
+    one_version = table.read("m", "v1")
+    assert [tuple(row) for row in one_version.collect()] == [rows[2]] and "PushedFilters: []" in physical_plan(one_version)
+    table.export(run / "exports")
+    table.export(run / "exports", model_version="V1")
+    assert_same_rows(read_exports(run / "exports").select(one_version.columns), table.read(), tolerance=0)
 
 
 def test_an_interrupted_run_stays_invisible_and_a_finished_one_is_not_repeated(spark, run):
@@ -154,5 +170,5 @@ def test_sample_demand_follows_its_formula_within_the_noise_bound(spark, noise_b
 
 
 def test_sample_demand_covers_the_catalog(spark, awkward_dir):
-    summary = sample_demand_build(spark, awkward_dir).collect()
+    summary = series_summary(generate_panel(spark.read.parquet(f"{awkward_dir}/series_catalog.parquet"))).collect()
     assert [row.n_days for row in summary] == [900] * run_sql(awkward_dir, "FROM series_catalog").num_rows
