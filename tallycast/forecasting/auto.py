@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.forecasting.frames import DEFAULT_HORIZON, extend, hold_out_last
@@ -26,12 +26,16 @@ ONLY_SERIES = "series"
 CURRENT_VERSION = "current"
 
 
+def _choice() -> Column:
+    return F.col("parameters")["choice"][0].cast("int")
+
+
 @dataclass(frozen=True)
 class AutoForecastModel:
     """The series it was fitted on, the model of each, and an honest test of the whole procedure.
 
-    `evaluation` has `y` and `yhat` for each long enough series' last periods, from a method that
-    was chosen and fitted without them.
+    `evaluation` has `y` and `yhat` for each long enough series' last periods, and the `choice` of the
+    method behind them, which was chosen and fitted without them.
     """
 
     freq: Frequency
@@ -50,20 +54,21 @@ class AutoForecastModel:
         method = BestOf(freq.season_length, candidates=tuple(kind(freq.season_length) for kind in CANDIDATES))
         evaluation = method.forecast(hold_out_last(history, freq, min_history=MIN_EVALUATION_HISTORY))
         fitted = method.fit(history.withColumn("step_no", F.lit(0)))
-        return cls(freq, history, fitted, evaluation.select(*PANEL_KEY, "y", "yhat"))
+        return cls(freq, history, fitted, evaluation.select(*PANEL_KEY, "y", "yhat", _choice().alias("choice")))
 
     def forecast(self, periods: int = DEFAULT_HORIZON) -> DataFrame:
         """`unique_id, ds, yhat` for the periods after each series' end."""
         return self.fitted.predict(extend(self.history, self.freq, periods)).select(*PANEL_KEY, "yhat")
 
     def evaluation_metrics(self) -> DataFrame:
-        """Per evaluated series: the `method` now in use, and the errors of the evaluation."""
+        """Per series: the `method` now in use, and the `evaluated_method` with its errors, null if it is too short.
+
+        The two differ where the last periods changed the choice.
+        """
         names = F.lit([type(candidate).__name__ for candidate in self.fitted.method.candidates])
-        choices = self.fitted.parameters.select(
-            "unique_id", names[F.col("parameters")["choice"][0].cast("int")].alias("method")
-        )
-        errors = self.evaluation.groupBy("unique_id").agg(*measures("mae", "rmse", "mape", "bias"))
-        return choices.join(errors, "unique_id")
+        choices = self.fitted.parameters.select("unique_id", names[_choice()].alias("method"))
+        evaluated = self.evaluation.groupBy("unique_id", names[F.col("choice")].alias("evaluated_method"))
+        return choices.join(evaluated.agg(*measures("mae", "rmse", "mape", "bias")), "unique_id", "left")
 
     def feature_importance(self) -> DataFrame:
         return linear_importance(self.history, self.freq)

@@ -1,4 +1,4 @@
-"""The per-series methods. A saved model names its method as it is listed here."""
+"""The per-series methods."""
 
 from tallycast.forecasting.methods.arima import AutoArima, Sarimax
 from tallycast.forecasting.methods.linear import Additive, LeastSquares

@@ -79,7 +79,7 @@ class SeriesMethod(ABC):
         return components if _all_finite(components) else {}
 
     def to_json(self) -> dict:
-        return {"method": type(self).__name__, **asdict(self)}
+        return {"method": f"{type(self).__module__}.{type(self).__name__}", **asdict(self)}
 
     @staticmethod
     def from_json(stored: dict) -> SeriesMethod:
@@ -89,7 +89,11 @@ class SeriesMethod(ABC):
             return tuple(map(restore, value)) if isinstance(value, list) else value
 
         settings = {name: restore(value) for name, value in stored.items()}
-        return getattr(import_module("tallycast.forecasting.methods"), settings.pop("method"))(**settings)
+        module, _, name = settings.pop("method").rpartition(".")
+        method = getattr(import_module(module or "tallycast.forecasting.methods"), name)
+        if not issubclass(method, SeriesMethod):
+            raise TypeError(f"{name} is not a forecasting method.")
+        return method(**settings)
 
     def fit(self, frame: DataFrame) -> PerSeriesModel:
         """Estimate every series. The parameters form a table; they are null for an unfittable series."""

@@ -41,3 +41,10 @@ def forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecasts of each series and day combined by mean, median and weights from earlier errors."""
     inputs = Inputs(spark, data_dir)
     return evaluation.combine_models(inputs.published_forecasts(), inputs.actuals())
+
+
+def ensemble_member_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, median and weighted ensembles ranked beside their members on the same days: does combining pay?"""
+    inputs = Inputs(spark, data_dir)
+    forecasts = inputs.published_forecasts().select(*PANEL_KEY, "model_name", "cutoff", "yhat")
+    return evaluation.rank_ensembles(materialize(evaluation.pair_with_actuals(forecasts, inputs.actuals())))

@@ -47,3 +47,20 @@ SELECT unique_id, ds, count(*) AS n_models, avg(yhat) AS yhat_mean, median(yhat)
        coalesce(sum(yhat * weight) / sum(weight), yhat_mean) AS yhat_weighted
 FROM (SELECT *, if(past_mae IS NULL, NULL, 1 / greatest(past_mae, 1e-9)) AS weight FROM rated) GROUP BY unique_id, ds
 """
+
+ENSEMBLE_MEMBER_COMPARISON_SQL = f"""
+WITH combined AS ({FORECAST_ENSEMBLE_SQL.replace("FROM forecasts f", "FROM pairs f")}), {FORECAST_PAIRS},
+days AS (
+    SELECT DISTINCT combined.*, y FROM combined JOIN pairs USING (unique_id, ds)
+    WHERE n_models = (SELECT count(DISTINCT model_name) FROM pairs)
+),
+contenders AS (
+    SELECT 'member' AS kind, model_name, y, miss FROM pairs SEMI JOIN days USING (unique_id, ds)
+    UNION ALL
+    SELECT 'ensemble', unnest(['mean', 'median', 'weighted']), y, y - unnest([yhat_mean, yhat_median, yhat_weighted])
+    FROM days
+)
+SELECT *, min(if(kind = 'member', mae, NULL)) OVER () - mae AS mae_gain,
+       (row_number() OVER (ORDER BY round(mae, 6), kind DESC, model_name))::INT AS rank_no
+FROM (SELECT kind, model_name, count(*) AS n, {ERROR_MEASURES} FROM contenders GROUP BY kind, model_name)
+"""

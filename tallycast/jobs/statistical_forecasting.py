@@ -11,18 +11,29 @@ from tallycast.forecasting import methods
 from tallycast.forecasting.auto import AutoForecastModel, create_forecast_model, open_forecast_model
 from tallycast.forecasting.backtest import backtest, last_date, window_errors
 from tallycast.forecasting.frames import DEFAULT_HORIZON, DEFAULT_WINDOWS, extend, hold_out_last, is_target
+from tallycast.forecasting.hierarchy import compare_grains
 from tallycast.forecasting.importance import linear_importance
 from tallycast.forecasting.methods.smoothing import ERRORS, SEASONS, TRENDS
 from tallycast.forecasting.per_series import PerSeriesModel
+from tallycast.functions.accuracy import measures
 from tallycast.functions.dates import Frequency
 from tallycast.functions.numeric import finite, indicator
+from tallycast.functions.reshape import one_row_each
 from tallycast.jobs.inputs import REGRESSORS, Inputs
 from tallycast.learning.search import full_grid
 from tallycast.operators.holidays import years_of
-from tallycast.operators.panel import PANEL_KEY, along_series, fill_regressors, fill_zero, to_panel, whole_series
+from tallycast.operators.panel import (
+    PANEL_KEY,
+    along_series,
+    fill_regressors,
+    fill_zero_until,
+    sort_panel,
+    to_panel,
+    whole_series,
+)
 from tallycast.plans.execution import materialize, run_concurrently, spread
 from tallycast.sources.model_store import ModelStore
-from tallycast.sources.storage import RunFolder
+from tallycast.sources.storage import Location, RunFolder, output_root
 
 BUSINESS = Frequency.BUSINESS
 WEEK = BUSINESS.season_length
@@ -138,6 +149,11 @@ def sarimax_order_tuning(spark: SparkSession, data_dir: str, *, output_dir: str
     return trials
 
 
+def _model_store(spark: SparkSession, output_dir: str | None) -> ModelStore:
+    """A store that outlasts the run, so that the next run replaces its model."""
+    return ModelStore((Location(spark, output_dir) if output_dir else output_root(spark)) / "models")
+
+
 def _forecast_and_evaluation(model: AutoForecastModel, forecast: DataFrame) -> DataFrame:
     evaluation = model.evaluation.select(F.lit("evaluation").alias("phase"), *PANEL_KEY, "y", "yhat")
     return evaluation.unionByName(forecast.withColumn("phase", F.lit("forecast")), allowMissingColumns=True)
@@ -151,7 +167,7 @@ def auto_forecast_single_series(
     Also stored: the tables `evaluation_metrics` and `feature_importance`.
     """
     run = RunFolder.create(spark, "auto_forecast_single_series", output_dir)
-    store = ModelStore(run / "models")
+    store = _model_store(spark, output_dir)
     history = Inputs(spark, data_dir).observations(unique_id)
     create_forecast_model(store, "single_series", history, time="ds", target="y")
     model = open_forecast_model(store, "single_series")
@@ -167,7 +183,7 @@ def auto_forecast_all_series(
     SQL can read the forecast from `view`. Also stored: the table `evaluation_metrics`.
     """
     run = RunFolder.create(spark, "auto_forecast_all_series", output_dir)
-    store = ModelStore(run / "models")
+    store = _model_store(spark, output_dir)
     history = Inputs(spark, data_dir).observations()
     create_forecast_model(store, "all_series", history, series="unique_id", time="ds", target="y")
     model = open_forecast_model(store, "all_series")
@@ -181,7 +197,7 @@ def auto_forecast_all_series(
 
 
 def auto_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The method that the one-call forecast chose for each series, and its errors on the last 14 days."""
+    """The method chosen for each series, and the one chosen without its last 14 days with its errors on them."""
     return AutoForecastModel.fit(Inputs(spark, data_dir).observations(), "ds", "y", "unique_id").evaluation_metrics()
 
 
@@ -205,20 +221,54 @@ def planned_regressor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_ets_forecast(spark: SparkSession, data_dir: str, *, months: int = 6) -> DataFrame:
-    """Each article's ordered quantity in the months after its last order, by exponential smoothing."""
+    """Each article's ordered quantity in the months after the feed's last complete one, by exponential smoothing.
+
+    An unfinished month would look like a slump and is left out. Months without orders count as 0.
+    """
     freq = Frequency.MONTHLY
-    panel = to_panel(Inputs(spark, data_dir).quantities("ordered_at"), "unique_id", "ordered_at", "quantity", freq)
-    forecasts = methods.AutoEts(freq.season_length).forecast(extend(fill_zero(panel, freq), freq, months))
+    inputs = Inputs(spark, data_dir)
+    unfinished = F.trunc(F.date_add(F.max("ordered_at").cast("date"), 1), "month")
+    last = inputs.table("demand_lines").agg(F.add_months(unfinished, -1)).first()[0]
+    panel = to_panel(inputs.quantities("ordered_at"), "unique_id", "ordered_at", "quantity", freq)
+    complete = fill_zero_until(materialize(panel.filter(F.col("ds") <= F.lit(last))), last, freq)
+    forecasts = methods.AutoEts(freq.season_length).forecast(extend(complete, freq, months))
     return forecasts.select(*PANEL_KEY, "yhat", "fallback")
 
 
 def statistical_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled errors of the statistical methods and the baseline in the last three 14-day windows."""
+    """Pooled errors of the seven statistical methods and the baseline in three 14-day windows, and their spread."""
     panel = materialize(Inputs(spark, data_dir).panel(BUSINESS).select(*PANEL_KEY, "y"))
     forecasters = {
-        "seasonal_naive": methods.SeasonalMedian(WEEK, n_seasons=1),
+        "auto_arima": methods.AutoArima(WEEK),
+        "auto_ets": methods.AutoEts(WEEK),
+        "ces": methods.ComplexSmoothing(WEEK),
         "sarima": methods.Sarimax(WEEK),
         "theta": methods.Theta(WEEK),
         "additive": methods.Additive(WEEK),
+        "ols": methods.LeastSquares(WEEK, trend=True, seasonal=True),
+        "seasonal_naive": methods.SeasonalMedian(WEEK, n_seasons=1),
     }
     return window_errors(backtest(panel, forecasters, last_date(panel), BUSINESS))
+
+
+def category_forecast_comparison(
+    spark: SparkSession, data_dir: str, *, by: str = "category", output_dir: str | None = None
+) -> DataFrame:
+    """Each category's last 14 days of orders, forecast directly and as the sum of its articles, beside last week.
+
+    Also stored: `article_forecasts`, and a `comparison` of the errors per category and, as `is_pooled`, overall.
+    """
+    inputs, freq = Inputs(spark, data_dir), Frequency.DAILY
+    catalog = inputs.table("series_catalog")
+    orders = to_panel(inputs.quantities("ordered_at"), "unique_id", "ordered_at", "quantity", freq)
+    listed = orders.join(catalog, "unique_id", "left_semi")
+    compared, articles = compare_grains(listed, catalog, by, methods.AutoEts(freq.season_length), freq)
+    grains = {"baseline": F.col("baseline"), "direct": F.col("yhat_direct"), "summed": F.col("yhat_summed")}
+    comparison = (
+        compared.select(by, "y", one_row_each(grains, "grain", "yhat"))
+        .groupingSets([["grain", by], ["grain"]], "grain", by)
+        .agg((F.grouping(by) == 1).alias("is_pooled"), *measures("mae", "rmse", "mape"))
+    )
+    run = RunFolder.create(spark, "category_forecast_comparison", output_dir)
+    run.write_frames(article_forecasts=sort_panel(articles), comparison=comparison)
+    return compared.withColumnRenamed("n_series", "n_articles")

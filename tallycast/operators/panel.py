@@ -89,6 +89,13 @@ def fill_zero(panel: DataFrame, freq: Frequency, columns: Sequence[str] = ("y",)
     return fill_forward(panel, freq).withColumns(zeroed).drop("is_filled")
 
 
+def fill_zero_until(panel: DataFrame, last: date | None, freq: Frequency) -> DataFrame:
+    """Give each series a `y` for every period from its first to `last`, 0 where it has none."""
+    ends = panel.select("unique_id", F.lit(last).cast("date").alias("ds"), F.lit(0.0).alias("y"))
+    pinned = panel.select(*PANEL_KEY, "y").unionByName(ends).groupBy(*PANEL_KEY).agg(F.sum("y").alias("y"))
+    return fill_zero(pinned, freq)
+
+
 def fill_variants(panel: DataFrame, freq: Frequency) -> DataFrame:
     """Insert absent periods with a null `y` and three candidates: `y_median`, `y_forward`, `y_zero`."""
     observed = F.when(~F.col("is_filled"), F.col("y"))

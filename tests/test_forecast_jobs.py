@@ -9,12 +9,12 @@ import pytest
 from tallycast.forecasting.auto import create_forecast_model, open_forecast_model
 from tallycast.jobs import shared_model_forecasting as shared
 from tallycast.jobs import statistical_forecasting as statistical
-from tallycast.jobs.inputs import Inputs
+from tallycast.jobs.inputs import REGRESSORS, Inputs
 from tallycast.jobs.inputs_sql import BUSINESS_PANEL, DAILY_PANEL
 from tallycast.jobs.series_features_sql import FUTURE_REGRESSOR_FRAME_SQL
 from tallycast.sources.model_store import ModelStore
 from tallycast.studies.forecast import default_contenders, forecast_study
-from tests.support import by_series, make_panel, run_sql, to_pandas
+from tests.support import FEW_TREES, by_series, make_panel, run_sql, to_pandas
 
 
 @cache
@@ -140,7 +140,8 @@ def test_the_one_call_forecast_beats_the_baseline_and_is_readable_from_sql(spark
     assert error_relative_to_last_week(evaluation, small_dir, week=7) < 0.9
     assert forecast.y.isna().all() and np.isfinite(forecast.yhat).all()
     assert spark.sql("SELECT * FROM demand_forecast").count() == len(forecast) == 14 * len(series_in(small_dir, 7))
-    assert (run / "evaluation_metrics").read_frame().count() == evaluation.unique_id.nunique()
+    metrics = to_pandas((run / "evaluation_metrics").read_frame())
+    assert (metrics.method.count(), metrics.mae.count()) == (len(series_in(small_dir, 7)), evaluation.unique_id.nunique())
 
 
 def test_the_one_call_forecast_is_exact_for_constant_and_cyclic_series(spark, awkward_dir):
@@ -186,7 +187,9 @@ def test_statistical_methods_beat_the_baseline_in_every_window(spark, small_dir)
     errors = to_pandas(statistical.statistical_backtest(spark, small_dir))
     errors = errors.pivot(index="window_no", columns="model_name")
     assert errors.mae.idxmax(axis=1).tolist() == ["seasonal_naive"] * 3
-    assert (errors.n.nunique(axis=1) == 1).all()
+    assert (errors.n.nunique(axis=1) == 1).all() and errors.n.shape == (3, 8)
+    np.testing.assert_allclose(errors.mae_sd.iloc[0], errors.mae.std(ddof=0))
+    assert (errors.n_fallback < errors.n / 10).all(axis=None)
 
 
 @pytest.mark.parametrize(
@@ -194,7 +197,7 @@ def test_statistical_methods_beat_the_baseline_in_every_window(spark, small_dir)
     [(shared.boosted_recursive_forecast, "lag_importance"), (shared.boosted_direct_forecast, "feature_importance")],
 )
 def test_boosted_forecasts_beat_the_baseline(spark, small_dir, run, job, side_table):
-    forecasts = to_pandas(job(spark, small_dir, output_dir=run.path))
+    forecasts = to_pandas(job(spark, small_dir, settings=FEW_TREES, output_dir=run.path))
     assert keys_of(forecasts) == holdout_keys(small_dir, min_history=20, common_cutoff=True)
     assert error_relative_to_last_week(forecasts, small_dir) < 0.9
     assert to_pandas((run / side_table).read_frame()).gain_share.sum() == pytest.approx(1)
@@ -225,7 +228,8 @@ def test_network_tuning_marks_and_stores_its_best_trial(spark, tiny_dir, run):
 
 
 def test_the_study_publishes_the_winner_of_its_comparison(spark, small_dir, run):
-    rows = to_pandas(shared.forecast_study_run(spark, small_dir, output_dir=run.path))
+    contenders = default_contenders(5, REGRESSORS, FEW_TREES)
+    rows = to_pandas(shared.forecast_study_run(spark, small_dir, contenders=contenders, output_dir=run.path))
     holdout = rows[rows.phase == "holdout"]
     forecast = rows[rows.phase == "forecast"]
     assert keys_of(holdout) == holdout_keys(small_dir, min_history=5, common_cutoff=True)
