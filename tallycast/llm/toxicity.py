@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.learning.fitting import without_summary
 from tallycast.llm.frames import settle
 from tallycast.llm.texts import distinct_terms
 from tallycast.plans.execution import map_concurrently, materialize, union_all
@@ -167,7 +168,7 @@ def _fit(
     learner = LogisticRegression(
         family="binomial", regParam=settings.penalty, maxIter=settings.iterations, standardization=False
     )
-    model = None if training.filter("label = 1").isEmpty() else learner.fit(training)
+    model = None if training.filter("label = 1").isEmpty() else without_summary(learner.fit(training))
     return model, _with_probability(featured.filter(F.col("fold") == fold), model, category)
 
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallycast.llm import toxicity
@@ -30,7 +31,9 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def chain(corpus):
+    """Trained in a session that has observed a query, after which MLlib's summaries cannot be sent to tasks."""
     docs, labels = corpus
+    docs.observe(Observation(), F.count("*")).collect()
     return train_chain(docs, labels.filter("doc_id < 700"), CATEGORIES)
 
 
