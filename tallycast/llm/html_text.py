@@ -36,7 +36,9 @@ def _furniture(elements: Sequence[Element], lines: Sequence[Line]) -> set[Elemen
         has_headline = holds(headlines_before, element) > 0
         # Some sites put a form, or a class such as "with-sidebar", around the whole page.
         wraps_page = has_headline and element.tag != "header" and 2 * holds(chars_before, element) > chars_before[-1]
-        if element.parent in furniture or (element.looks_like_furniture and not wraps_page):
+        # An article inside the article is how HTML marks a reader's comment.
+        is_comment = element.tag == "article" and element.parent in in_article and not has_headline
+        if element.parent in furniture or is_comment or (element.looks_like_furniture and not wraps_page):
             furniture.add(element)
         elif element.parent in in_article or (element.tag == "article" and has_headline):
             in_article.add(element)
@@ -78,15 +80,20 @@ def _regions(elements: Sequence[Element], lines: Sequence[Line], dense: Sequence
     marked = {containers[line.element] for line in lines if line.element.tag == "h1"}
     marked |= {element for element in weights if element.tag in ("article", "main")}
     best = max(weights, key=lambda element: weights[element] * (ARTICLE_BONUS if element in marked else 1))
+    if not best.classes and best.tag not in ("article", "section"):
+        return [best]
     kind = (best.parent, best.tag, best.classes)
-    is_named_kind = bool(best.classes) or best.tag in ("article", "section")
-    return [element for element in weights if is_named_kind and (element.parent, element.tag, element.classes) == kind] or [best]
+    return [element for element in elements if (element.parent, element.tag, element.classes) == kind]
 
 
 def _is_link_list(line: Line) -> bool:
     return line.link_chars > MAX_LINK_SHARE * len(line.text) and line.element.tag not in HEADINGS | {"p"}
 
 
+def _first_to_last(flags: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(flags) & np.maximum.accumulate(flags[::-1])[::-1]
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of one page, a block per line. `sigma` is the reach of the smoothing, in lines."""
     reader = LineReader()
@@ -105,14 +112,14 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     is_prose = np.array([line.element.tag in PROSE for line in lines])
     for region in _regions(reader.elements, lines, np.flatnonzero(is_dense).tolist()):
         span = slice(region.first_line, region.end_line)
-        between_dense = np.maximum.accumulate(is_dense[span]) & np.maximum.accumulate(is_dense[span][::-1])[::-1]
         # The body holds the whole page, so there the region only grows over what is marked as prose.
-        chosen[span] = between_dense | is_prose[span] | (region.tag != "body")
+        chosen[span] = _first_to_last(is_dense[span]) | is_prose[span] | (region.tag != "body")
     chosen &= eligible
     headlines = [at for at, line in enumerate(lines) if line.element.tag == "h1" and eligible[at]]
     if not chosen[headlines].any():
         start = chosen.argmax()
         chosen[[at for at in headlines if at < start][-1:]] = True
+    chosen |= _first_to_last(chosen) & is_prose & eligible
     return "\n".join(lines[at].text for at in np.flatnonzero(chosen))
 
 

@@ -28,6 +28,9 @@ LAYOUTS = {
     + f"<form><label>Your name</label><button>Send</button></form>{LINKS}<div hidden>{CHATTER}</div></article>",
     "divided by an advert": f"<h1>{BLOCKS[0]}</h1><div class='part'><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>"
     f"<div class='sponsored'>{prose(20, 7)}</div><div class='part'><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>",
+    "lead and sections": f"<main><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}<section><h2>{BLOCKS[2]}</h2><p>{BLOCKS[3]}"
+    f"</section><section><p>{BLOCKS[4]}</section></main>{LINKS}",
+    "nested comments": f"<article>{STORY}<section><article>{CHATTER}</article></section></article>",
     "table cells": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}</tr></table>",
 }
 
@@ -69,7 +72,8 @@ def test_null_empty_deep_and_very_long_pages(spark):
         "<div>" * 5_000 + "deep": "deep",
         "<p>".join(["", *long_blocks]): "\n".join(long_blocks),
     }
-    pages = spark.createDataFrame([(None, page, "stale") for page in [*texts, *texts]], "url string, html string, text string")
+    rows = [(None, page, "stale") for page in [*texts, *texts]]
+    pages = spark.createDataFrame(rows, "url string, html string, text string")
     extracted = extract_text(with_clashing_columns(pages)).collect()
     assert len(extracted) == 2 * len(texts) and {row.html: row.text for row in extracted} == texts
     assert extract_text(pages.limit(0)).collect() == []
