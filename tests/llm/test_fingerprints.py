@@ -37,7 +37,7 @@ def lexicon(docs):
 def test_the_lexicon_is_the_band_of_inverse_document_frequencies(lexicon):
     counts = Counter(term for text in TEXTS for term in terms_of(text))
     low, high = IDF_BAND
-    in_band = {term: count for term, count in counts.items() if count > 1 and low <= math.log(len(TEXTS) / count) <= high}
+    in_band = {term: n for term, n in counts.items() if n > 1 and low <= math.log(len(TEXTS) / n) <= high}
     assert {row.term: row.n_rows for row in lexicon.collect()} == in_band
 
 

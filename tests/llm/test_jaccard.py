@@ -71,7 +71,7 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 
 def test_one_row_of_each_group_stays_unchanged(spark, no_docs):
     text = prose(200, seed=1)
-    rows = [(None, text), (5, with_edits(text, 1, 1)), (4, text), (4, text), (6, prose(200, seed=2)), (7, None), (8, "")]
+    rows = [(None, text), (5, with_edits(text, 1, 1)), (4, text), (4, text), (6, prose(200, 2)), (7, None), (8, "")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs).cache()
     assert sorted(row.doc_id for row in kept.collect()) == [4, 6, 7, 8]

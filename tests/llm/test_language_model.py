@@ -78,7 +78,7 @@ def test_elias_fano_needs_about_two_bits_more_than_the_gaps():
 @settings(deadline=None, database=None)
 def test_packed_numbers_come_back(rows):
     values, bounds = np.array(sum(rows, []), np.int64), np.cumsum([0, *map(len, rows)])
-    assert [part.tolist() for part in unpack_numbers(pack_numbers(values, bounds))] == [values.tolist(), bounds.tolist()]
+    np.testing.assert_equal(unpack_numbers(pack_numbers(values, bounds)), (values, bounds))
 
 
 @pytest.mark.parametrize("n_paths", [0, 1, 400])
@@ -92,7 +92,7 @@ def test_the_trie_finds_the_longest_stored_start_of_a_path(n_paths):
         for depth, nodes in enumerate(levels)
         for path in range(n_paths)
     }
-    starts = [max((tuple(path[:size]) for size in range(4) if tuple(path[:size]) in known), key=len) for path in asked.T]
+    starts = [max(known.keys() & {tuple(path[:size]) for size in range(4)}, key=len) for path in asked.T]
     depths, found = NgramTrie(NgramTrie.encode(levels, values)).longest_matches(asked)
     assert list(zip(depths, found)) == [(len(start), known[start]) for start in starts]
 
@@ -107,7 +107,8 @@ def test_scores_equal_the_textbook_model_also_after_reopening(spark, tmp_path):
     rows = odd_rows() + [(100 + no, f"{prose(40, no % 25)} {'of the ' * 60}") for no in range(60)]
     docs = with_clashing_columns(documents(spark, rows))
     model = TextbookModel([text for doc_id, text in rows if doc_id is None or doc_id % 4 != 0])
-    assert_scores_match(train_and_score(docs, str(tmp_path), F.col("doc_id") % 4 == 0, FINE), model, [text for _, text in rows])
+    scored = train_and_score(docs, str(tmp_path), F.col("doc_id") % 4 == 0, FINE)
+    assert_scores_match(scored, model, [text for _, text in rows])
     fresh = ["of the OF THE again and", "wholly unknown words", None]
     assert_scores_match(LanguageModel(spark, str(tmp_path)).score(documents(spark, enumerate(fresh))), model, fresh)
 

@@ -13,7 +13,7 @@ WEIGHT_COLUMNS = "source string, weight double"
 def sizes(spark):
     """One source has far more documents than a histogram has buckets."""
     source = F.when(F.col("id") % 1000 == 0, "tiny").when(F.col("id") % 10 < 8, "hot")
-    return spark.range(30_000).select(F.col("id").alias("doc_id"), source.alias("source"), (F.col("id") % 7).alias("size"))
+    return spark.range(30_000).select("id", source, F.col("id") % 7).toDF("doc_id", "source", "size")
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,8 @@ def test_the_excess_of_a_small_source_is_shared_among_the_others(plan, sizes):
     rows = to_pandas(plan.with_copies(sizes).filter("budget = 1")).fillna({"source": "none"})
     sources = rows.groupby("source").agg({"size": "sum", "target": "first", "copies": "max"})
     rest = rows["size"].sum() - 3 * sources["size"]["tiny"]
-    assert sources.target.to_dict() == pytest.approx({"tiny": 3 * sources["size"]["tiny"], "hot": rest / 2, "none": rest / 2})
+    expected = {"tiny": 3 * sources["size"]["tiny"], "hot": rest / 2, "none": rest / 2}
+    assert sources.target.to_dict() == pytest.approx(expected)
     assert sources.copies.to_dict() == {"tiny": 3, "hot": 1, "none": 3}
 
 
@@ -58,7 +59,7 @@ def test_sources_without_weight_or_words_get_nothing(spark):
 
 def test_odd_rows_are_sized_and_mixed_unchanged(odd_docs, no_docs):
     sizes = document_sizes(odd_docs)
-    assert sorted(row["size"] for row in sizes.collect()) == sorted(len(words_of(row.text)) for row in odd_docs.collect())
+    assert sorted(row.size for row in sizes.collect()) == sorted(len(words_of(row.text)) for row in odd_docs.collect())
     plan = MixPlan(sizes, cyclic_weights(sizes, (1, 2, 3)))
     mixed = row_counts(plan.mix(odd_docs))
     assert set(mixed) <= set(row_counts(odd_docs))

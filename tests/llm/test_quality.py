@@ -25,7 +25,7 @@ def counted_by_hand(text: str | None) -> tuple:
 
 
 def test_counts_equal_those_made_by_hand(spark, tiny_dir, tmp_path):
-    rows = odd_rows() + [(row.doc_id, row.text) for row in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()]
+    rows = odd_rows() + spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text").collect()
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
     verdicts = quality_verdicts(spark, str(tmp_path))
     expected = Counter((doc_id, *counted_by_hand(text)) for doc_id, text in rows)
@@ -45,8 +45,8 @@ def test_each_kind_of_junk_is_rejected_by_its_rule_and_prose_is_kept(spark):
         "few_letters": " ".join(map(str, range(1000, 1200))),
         "long_words": " ".join(word * 5 for word in clean.split()),
     }
-    judged = judge_quality(documents(spark, enumerate(texts.values())))
-    assert [(row.rejected_by, row.kept) for row in judged.sort("doc_id").collect()] == [(name, not name) for name in texts]
+    judged = judge_quality(documents(spark, enumerate(texts.values()))).sort("doc_id")
+    assert [(row.rejected_by, row.kept) for row in judged.collect()] == [(name, not name) for name in texts]
 
 
 def test_a_rule_never_sees_what_an_earlier_one_rejected():
