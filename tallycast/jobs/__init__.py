@@ -1,5 +1,5 @@
 """Ready-to-run jobs for a wholesaler's tables. Each is a function of a session and the folder of the tables.
 
-Jobs that store something take an `output_dir`, and otherwise use a fresh folder inside
-`spark.checkpoint.dir`. The `*_sql` modules restate exact jobs in DuckDB SQL, as a cross-check.
+Jobs that store something take an `output_dir`, and otherwise use a fresh folder inside the
+`output_root`. The `*_sql` modules restate exact jobs in DuckDB SQL, as a cross-check.
 """

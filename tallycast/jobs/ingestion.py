@@ -68,7 +68,7 @@ def timeseries_load_clean(
     """
     loads = load_timeseries(spark, table and Inputs(spark, data_dir).path(table), unique_id)
     current = latest_rows(loads, PANEL_KEY, "loaded_at").drop("loaded_at") if "loaded_at" in loads.columns else loads
-    panel = materialize(fill_forward(handle_zeros(current, "drop"), Frequency.BUSINESS))
+    panel = fill_forward(handle_zeros(current, "drop"), Frequency.BUSINESS)
     run = RunFolder.create(spark, "timeseries_load_clean", output_dir)
     run.report("overview", **panel_overview(panel).first().asDict())
     return panel

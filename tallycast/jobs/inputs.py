@@ -52,6 +52,10 @@ class Inputs:
         current = latest_rows(self.demand_loads(unique_id), PANEL_KEY, "loaded_at")
         return current.filter(is_finite("y")).drop("loaded_at")
 
+    def later_observations(self) -> DataFrame:
+        """The same for what was shipped after each series' end, which no model may see."""
+        return latest_rows(self.table("later_demand"), PANEL_KEY, "loaded_at").filter(is_finite("y"))
+
     def panel(self, freq: Frequency) -> DataFrame:
         """The observations on a frequency's days, with gaps filled forward."""
         return fill_forward(self.observations(), freq).drop("is_filled")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallycast.forecasting import methods
 from tallycast.forecasting.auto import AutoForecastModel, create_forecast_model, open_forecast_model
 from tallycast.forecasting.backtest import backtest, last_date, window_errors
+from tallycast.forecasting.evaluation import pair_with_actuals
 from tallycast.forecasting.frames import DEFAULT_HORIZON, DEFAULT_WINDOWS, extend, hold_out_last, is_target
 from tallycast.forecasting.hierarchy import compare_grains
 from tallycast.forecasting.importance import linear_importance
@@ -31,7 +32,7 @@ from tallycast.operators.panel import (
     to_panel,
     whole_series,
 )
-from tallycast.plans.execution import materialize, run_concurrently, spread
+from tallycast.plans.execution import materialize, run_concurrently, spread, union_all
 from tallycast.sources.model_store import ModelStore
 from tallycast.sources.storage import Location, RunFolder, output_root
 
@@ -201,25 +202,48 @@ def auto_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return AutoForecastModel.fit(Inputs(spark, data_dir).observations(), "ds", "y", "unique_id").evaluation_metrics()
 
 
+def _planned_frame(inputs: Inputs) -> DataFrame:
+    """The business-day series with 14 more days. Without a plan, the last price and no promotion are assumed."""
+    plans = inputs.plans().select(*PANEL_KEY, *[finite(name).alias(f"planned_{name}") for name in REGRESSORS])
+    known = {name: F.when(is_target(), F.col(f"planned_{name}")).otherwise(F.col(name)) for name in REGRESSORS}
+    frame = extend(inputs.panel(BUSINESS), BUSINESS).join(plans, list(PANEL_KEY), "left").withColumns(known)
+    return fill_regressors(spread(frame, "unique_id").fillna(0, "promo"), ["price"])
+
+
 def planned_regressor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' next 14 business days by automatic ARIMA, given its planned prices and promotions.
 
     Where a day's plan is incomplete, `is_planned` is false; the last price and no promotion are assumed.
     """
     inputs = Inputs(spark, data_dir)
-    plans = inputs.plans().select(*PANEL_KEY, *[finite(name).alias(f"planned_{name}") for name in REGRESSORS])
-    known = {name: F.when(is_target(), F.col(f"planned_{name}")).otherwise(F.col(name)) for name in REGRESSORS}
-    frame = extend(inputs.panel(BUSINESS), BUSINESS).join(plans, list(PANEL_KEY), "left").withColumns(known)
-    complete = plans.dropna().select(*PANEL_KEY, F.lit(True).alias("is_planned"))
+    complete = inputs.plans().select(*PANEL_KEY, *[finite(name).alias(name) for name in REGRESSORS]).dropna()
     return (
         methods.AutoArima(WEEK, REGRESSORS)
-        .forecast(fill_regressors(spread(frame, "unique_id").fillna(0, "promo"), ["price"]))
+        .forecast(_planned_frame(inputs))
         .select(*PANEL_KEY, "yhat", "fallback")
-        .join(complete, list(PANEL_KEY), "left")
+        .join(complete.select(*PANEL_KEY, F.lit(True).alias("is_planned")), list(PANEL_KEY), "left")
         .fillna(False, "is_planned")
     )
 
 
+def out_of_time_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors against what was shipped later, of automatic ARIMA with and without plans and of the baseline."""
+    inputs = Inputs(spark, data_dir)
+    frame = materialize(_planned_frame(inputs))
+    forecasters = {
+        "with_plans": methods.AutoArima(WEEK, REGRESSORS),
+        "without_plans": methods.AutoArima(WEEK),
+        "baseline": methods.SeasonalMedian(WEEK, n_seasons=1),
+    }
+    forecasts = union_all(
+        method.forecast(frame).select(*PANEL_KEY, "yhat", "fallback", F.lit(name).alias("model_name"))
+        for name, method in forecasters.items()
+    )
+    counts = F.count("*").alias("n"), F.count_if("fallback").alias("n_fallback")
+    pairs = pair_with_actuals(forecasts, inputs.later_observations())
+    return pairs.groupBy("model_name").agg(*counts, *measures("mae", "rmse", "mape", "bias"))
+
+
 def monthly_ets_forecast(spark: SparkSession, data_dir: str, *, months: int = 6) -> DataFrame:
     """Each article's ordered quantity in the months after the feed's last complete one, by exponential smoothing.
 

@@ -33,7 +33,8 @@ def target(features) -> np.ndarray:
 
 
 def frame_of(spark, features: np.ndarray, **columns: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({"id": np.arange(len(features)), "features": from_matrix(features), **columns}))
+    table = pa.table({"id": np.arange(len(features)), "features": from_matrix(features), **columns})
+    return spark.createDataFrame(table)
 
 
 def prepare(spark, features, labels, n_classes=0, weights=1.0) -> Examples:

@@ -17,6 +17,7 @@ from tests.support import FEW_TREES, assert_same_rows, day, make_panel, run_sql,
 from tests.test_forecast_jobs import series_in
 
 LINE_COLUMNS = "line_id long, unique_id string, ordered_at timestamp_ntz, quantity double"
+PAIR_COLUMNS = "unique_id string, ds date, model_name string, cutoff date, yhat double, y double"
 
 
 def test_ensembles_are_ranked_beside_their_members(spark):
@@ -27,11 +28,12 @@ def test_ensembles_are_ranked_beside_their_members(spark):
         ("s", day(2), "low", day(1), 12.0, 20.0),
         ("s", day(3), "high", day(2), 99.0, 30.0),
     ]
-    pairs = spark.createDataFrame(rows, "unique_id string, ds date, model_name string, cutoff date, yhat double, y double")
+    pairs = spark.createDataFrame(rows, PAIR_COLUMNS)
     # Day 3 lacks a member. On day 2 the past errors 1 and 3 weigh 24 and 12 as 3 to 1, which gives 21.
     ranking = rank_ensembles(pairs).sort("rank_no").select("model_name", "n", "mae", "mae_gain").collect()
     assert [row.model_name for row in ranking] == ["weighted", "mean", "median", "high", "low"]
-    np.testing.assert_allclose([row[1:] for row in ranking], [(2, 1, 1.5), (2, 1.5, 1), (2, 1.5, 1), (2, 2.5, 0), (2, 5.5, -3)])
+    expected = [(2, 1, 1.5), (2, 1.5, 1), (2, 1.5, 1), (2, 2.5, 0), (2, 5.5, -3)]
+    np.testing.assert_allclose([row[1:] for row in ranking], expected)
 
 
 def test_errors_stand_beside_the_method_that_made_them(spark):
@@ -73,7 +75,8 @@ def test_a_second_run_replaces_the_stored_model(spark, tiny_dir, run, name):
 def test_whichever_model_wins_the_study_is_tuned(spark, tiny_dir, run, name):
     inputs = Inputs(spark, tiny_dir)
     only = [contender for contender in default_contenders(5, REGRESSORS) if contender.name == name]
-    forecast_study(inputs.observations(), inputs.calendar(), run, contenders=only, regressors=REGRESSORS, plans=inputs.plans())
+    options = {"contenders": only, "regressors": REGRESSORS, "plans": inputs.plans()}
+    forecast_study(inputs.observations(), inputs.calendar(), run, **options)
     search, best = ((run / f"{record}.json").read_json() for record in ("search", "best_settings"))
     assert search["space"] and len(search["scores"]) == 3 and len(set(search["scores"].values())) > 1
     assert best["score"] == search["scores"][best["setting"]] == min(search["scores"].values())

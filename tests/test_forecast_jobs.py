@@ -141,7 +141,8 @@ def test_the_one_call_forecast_beats_the_baseline_and_is_readable_from_sql(spark
     assert forecast.y.isna().all() and np.isfinite(forecast.yhat).all()
     assert spark.sql("SELECT * FROM demand_forecast").count() == len(forecast) == 14 * len(series_in(small_dir, 7))
     metrics = to_pandas((run / "evaluation_metrics").read_frame())
-    assert (metrics.method.count(), metrics.mae.count()) == (len(series_in(small_dir, 7)), evaluation.unique_id.nunique())
+    assert metrics.method.count() == len(series_in(small_dir, 7))
+    assert metrics.mae.count() == metrics.evaluated_method.count() == evaluation.unique_id.nunique()
 
 
 def test_the_one_call_forecast_is_exact_for_constant_and_cyclic_series(spark, awkward_dir):
@@ -177,6 +178,15 @@ def test_planned_days_are_those_with_a_complete_plan(spark, small_dir):
     assert relative[planned.promo == 1].mean() > 1.05
 
 
+def test_planned_forecasts_are_scored_on_the_days_that_were_later_shipped(spark, small_dir):
+    errors = to_pandas(statistical.out_of_time_accuracy(spark, small_dir)).set_index("model_name")
+    shipped = f"""
+        SELECT y FROM ({FUTURE_REGRESSOR_FRAME_SQL}) JOIN later_demand USING (unique_id, ds)
+        QUALIFY row_number() OVER (PARTITION BY unique_id, ds ORDER BY loaded_at DESC) = 1 AND isfinite(y)"""
+    assert set(errors.n) == {run_sql(small_dir, shipped).num_rows}
+    assert errors.mae["with_plans"] < errors.mae["baseline"]
+
+
 def test_every_article_gets_a_monthly_forecast(spark, awkward_dir):
     forecasts = to_pandas(statistical.monthly_ets_forecast(spark, awkward_dir, months=3))
     assert set(forecasts.groupby("unique_id").ds.nunique()) == {3} and np.isfinite(forecasts.yhat).all()

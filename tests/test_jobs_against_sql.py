@@ -7,6 +7,7 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallycast.__main__ import available_jobs
 from tallycast.jobs.publishing import experiment_log_append
@@ -14,6 +15,7 @@ from tallycast.jobs.publishing_sql import RUN_METRICS_SQL
 from tests.support import assert_same_rows, cluster_like_plans, physical_plan, run_sql
 
 JOBS = available_jobs()
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def sql_of(name: str) -> str | None:
@@ -21,15 +23,40 @@ def sql_of(name: str) -> str | None:
     return find_spec(module) and getattr(import_module(module), f"{name.upper()}_SQL", None)
 
 
+def assert_plan_scales(df) -> None:
+    plan = physical_plan(df)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def every_step_is_inspected(spark) -> Iterator[None]:
+    """A result's plan starts at its last checkpoint or write, so the plans before those are checked as they run."""
+
+    def inspected(method, frame_of):
+        def run(self, *arguments, **options):
+            assert_plan_scales(frame_of(self))
+            return method(self, *arguments, **options)
+
+        return run
+
+    frame_class = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", inspected(frame_class.checkpoint, lambda df: df))
+        for name in ("parquet", "csv", "saveAsTable"):
+            patch.setattr(DataFrameWriter, name, inspected(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield
+
+
 @pytest.fixture(scope="module", params=["tiny_dir", "awkward_dir"])
 def outcomes(request, spark) -> Iterator[dict[str, Future]]:
-    """Plan, result and SQL result by selected job. Small jobs mostly wait, so they run side by side."""
+    """Result and SQL result by selected job. Small jobs mostly wait, so they run side by side."""
     data_dir = request.getfixturevalue(request.param)
     selected = [test.callspec.params["name"] for test in request.session.items if "outcomes" in test.fixturenames]
 
     def run(name: str) -> tuple:
         result = JOBS[name](spark, data_dir)
-        return physical_plan(result), result.toArrow(), run_sql(data_dir, sql_of(name))
+        assert_plan_scales(result)
+        return result.toArrow(), run_sql(data_dir, sql_of(name))
 
     with cluster_like_plans(spark) if request.param == "awkward_dir" else nullcontext(), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
@@ -37,9 +64,7 @@ def outcomes(request, spark) -> Iterator[dict[str, Future]]:
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
 def test_job_agrees_with_sql(outcomes, name):
-    plan, result, expected = outcomes[name].result()
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan
+    result, expected = outcomes[name].result()
     assert result.num_rows > 0
     assert_same_rows(result, expected)
 

@@ -80,7 +80,8 @@ def test_versions_are_read_alone_and_exported_without_loss(spark, run):
     table = ForecastTable(spark, (run / "table").path)
     table.append(spark.createDataFrame(rows, FORECAST_COLUMNS))
     one_version = table.read("m", "v1")
-    assert [tuple(row) for row in one_version.collect()] == [rows[2]] and "PushedFilters: []" in physical_plan(one_version)
+    assert [tuple(row) for row in one_version.collect()] == [rows[2]]
+    assert "DataFilters: []" in physical_plan(one_version) and "PartitionFilters: []" not in physical_plan(one_version)
     table.export(run / "exports")
     table.export(run / "exports", model_version="V1")
     assert_same_rows(read_exports(run / "exports").select(one_version.columns), table.read(), tolerance=0)
