@@ -5,9 +5,10 @@ such a way that equal windows always meet. A window's *anchor* is the smallest h
 substrings, and neighbouring windows with the same anchor travel together as a *segment*.
 
 1. Anchors are counted without moving any text. A window whose anchor occurs once cannot repeat.
-2. Where an anchor has too many different segments, as a stock phrase does, they are cut again by longer
-   anchors, at last by the whole window. Equal segments are merged and carry their number.
-3. Each shard gets a suffix array, in which equal windows are neighbours with a long common prefix.
+2. Equal segments are merged map-side. They are repeats as a whole, and only one of them goes on.
+3. Where an anchor has too many different segments, as a stock phrase does, they are cut again by longer
+   anchors, at last by the whole window, and merged again.
+4. Each shard gets a suffix array, in which equal windows are neighbours with a long common prefix.
 
 Hashes only decide where a window goes. Whether it repeats is decided on its bytes.
 """
@@ -29,15 +30,16 @@ from tallycast.llm.texts import TextBatch, text_function
 from tallycast.plans.execution import spread, task_count, union_all
 from tallycast.plans.joins import broadcast_if_small
 
-SHARD_BYTES = 2 << 20
-ANCHORS_PER_SHARD = 16
+SHARD_BYTES = 1 << 20
+ANCHORS_PER_SHARD = 8
 WINDOWS_PER_STEP = 1 << 15
 # UTF-8 never uses this byte.
 SEPARATOR = b"\xff"
 
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 _CUTS_TYPE = "array<struct<anchor: long, offset: long, size: long, uses: long>>"
-_SEGMENT_SCHEMA = "id_hash long, text_hash long, anchor long, start long, content binary, digest binary"
+_PLACE_SCHEMA = "id_hash long, text_hash long, start long"
+_SEGMENT_SCHEMA = f"{_PLACE_SCHEMA}, copies long, anchor long, uses long, content binary, digest binary"
 
 
 def _anchor_sizes(window: int) -> list[int]:
@@ -110,8 +112,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 **{name: batch[name].take(rows) for name in ROW_KEY},
-                "anchor": cuts.field("anchor"),
                 "start": batch["start"].to_numpy()[rows] + offsets,
+                "copies": batch["copies"].take(rows),
+                **{name: cuts.field(name) for name in ("anchor", "uses")},
                 "content": pa.array(contents, pa.binary()),
                 "digest": pa.array([hashlib.sha256(content).digest()[:16] for content in contents], pa.binary()),
             }
@@ -126,32 +129,46 @@ def _segments_with_shared_anchors(docs: DataFrame, window: int, anchor_size: int
     wanted = (
         join_skewed(cuts, shared, ["anchor"], "n_uses")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("anchor", "offset", "size")).alias("cuts"), F.lit(0).alias("start"))
+        .agg(F.collect_set(F.struct("anchor", "offset", "size", "uses")).alias("cuts"))
+        .withColumns({"start": F.lit(0), "copies": F.lit(1).cast("long")})
     )
     return settle(texts.join(wanted, ROW_KEY).mapInArrow(_extract, _SEGMENT_SCHEMA))
 
 
-def _balanced_segments(docs: DataFrame, window: int, max_anchor_bytes: int) -> tuple[DataFrame, int]:
-    """Segments that hold every window that may repeat, and the number of bytes in the different ones."""
+def _merge_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The different segments, each at its first place, and the spans of all segments that occur more than once."""
+    first_place = F.min(F.struct(*ROW_KEY, "start")).alias("place")
+    by_content = segments.groupBy("anchor", "digest", "content")
+    merged = by_content.agg(F.sum("copies").alias("copies"), F.max("uses").alias("uses"), first_place)
+    merged = settle(merged.select("*", "place.*").drop("place"))
+    places = segments.select(*ROW_KEY, "start", (F.col("start") + F.length("content")).alias("end"), "digest")
+    copied = join_skewed(places, settle(merged.filter("copies > 1").select("digest", "copies")), ["digest"], "copies")
+    return merged.drop("digest"), copied.drop("digest", "copies")
+
+
+def _balanced_segments(docs: DataFrame, window: int, max_anchor_bytes: int) -> tuple[DataFrame, int, DataFrame]:
+    """The different segments that may have a window in common, their total size, and the spans of merged copies."""
     first_size, *longer_sizes = _anchor_sizes(window)
     segments = _segments_with_shared_anchors(docs, window, first_size)
-    balanced, total_bytes = [], 0
+    balanced, total_bytes, spans = [], 0, []
     while True:
-        different = segments.select("anchor", "digest", F.length("content").alias("size")).distinct()
-        loads = settle(different.groupBy("anchor").agg(F.sum("size").alias("load")))
+        merged, copied = _merge_copies(segments)
+        spans.append(copied)
+        by_anchor = merged.groupBy("anchor").agg(F.sum(F.length("content")).alias("load"), F.sum("uses").alias("n"))
+        loads = settle(by_anchor.filter("n > 1"))
         is_crowded = (F.col("load") > max_anchor_bytes) & F.lit(bool(longer_sizes))
         n_crowded, calm_bytes = loads.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("load")))).first()
         total_bytes += calm_bytes or 0
-        if not n_crowded:
-            return union_all([*balanced, segments]), total_bytes
         crowded = broadcast_if_small(loads.filter(is_crowded).select("anchor"))
-        balanced.append(segments.join(crowded, "anchor", "left_anti"))
-        recut = segments.join(crowded, "anchor", "left_semi").withColumn("cuts", _cuts(window, longer_sizes.pop(0)))
+        balanced.append(merged.join(crowded, "anchor", "left_anti").join(loads, "anchor", "left_semi"))
+        if not n_crowded:
+            return union_all(balanced), total_bytes, union_all(spans)
+        recut = merged.join(crowded, "anchor", "left_semi").withColumn("cuts", _cuts(window, longer_sizes.pop(0)))
         segments = settle(recut.mapInArrow(_extract, _SEGMENT_SCHEMA))
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The `spans` of each segment that are covered by windows with two or more occurrences in the shard."""
+    """The spans of documents that are covered by windows with two or more occurrences in the shard."""
     contents = shard["content"].to_pylist()
     data = SEPARATOR.join(contents)
     sizes = np.array([len(content) for content in contents])
@@ -168,10 +185,10 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
 
     edges = np.flatnonzero(np.diff(repeated & (occurrences > 0), prepend=False, append=False))
     firsts, ends = edges[::2], edges[1::2] + window - 1
-    bounds = np.searchsorted(firsts, starts)
-    origins = np.repeat(starts[:-1], np.diff(bounds))
-    spans = to_lists(pa.StructArray.from_arrays([firsts - origins, ends - origins], ["start", "end"]), bounds)
-    return shard.select(["digest", "copies"]).append_column("spans", spans).filter(np.diff(bounds) > 0)
+    rows = np.searchsorted(starts, firsts, side="right") - 1
+    shifts = shard["start"].to_numpy()[rows] - starts[rows]
+    keys = {name: shard[name].take(rows) for name in ROW_KEY}
+    return pa.table({**keys, "start": firsts + shifts, "end": ends + shifts})
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -194,19 +211,12 @@ def find_repeats(docs: DataFrame, min_bytes: int, shard_bytes: int = SHARD_BYTES
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
-    segments, total_bytes = _balanced_segments(docs, min_bytes, shard_bytes // ANCHORS_PER_SHARD)
+    segments, total_bytes, copied = _balanced_segments(docs, min_bytes, shard_bytes // ANCHORS_PER_SHARD)
     n_shards = max(task_count(docs.sparkSession), math.ceil(total_bytes / shard_bytes))
-    different = segments.groupBy("anchor", "digest", "content").agg(F.count("*").alias("copies"))
-    shards = spread(different.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards))), "shard")
-    repeats = settle(
-        shards.groupBy("shard").applyInArrow(
-            lambda shard: _search_shard(shard, min_bytes), f"digest binary, copies long, spans {SPANS_TYPE}"
-        )
-    )
-    places = segments.select(*ROW_KEY, "digest", F.col("start").alias("origin"))
-    found = join_skewed(places, repeats, ["digest"], "copies").select(*ROW_KEY, "origin", F.inline("spans"))
-    spans = found.withColumns({edge: F.col("origin") + F.col(edge) for edge in ("start", "end")})
-    marked = attach(docs, settle(_merge_spans(spans)))
+    dealt = segments.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
+    shards = spread(dealt, "shard").groupBy("shard")
+    found = shards.applyInArrow(lambda shard: _search_shard(shard, min_bytes), f"{_PLACE_SCHEMA}, end long")
+    marked = attach(docs, settle(_merge_spans(found.unionByName(copied))))
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
 
