@@ -1,6 +1,6 @@
 """Jobs that make and score the simple forecasts every model is measured against."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.forecasting import baselines
@@ -49,9 +49,9 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the four baselines in each series' last three 14-day windows; `mae_sd` shows their stability."""
     keys = ["unique_id", "window_no", "cutoff"]
     frames = rolling_origins(Inputs(spark, data_dir).panel(DAILY), DAILY, min_history=WEEK)
-    errors = window_errors(baselines.forecast_baselines(frames, WEEK, keys=keys), ["unique_id", "model_name", "cutoff"])
-    mae_sd = F.stddev_pop("mae").over(Window.partitionBy("unique_id", "model_name")).alias("mae_sd")
-    return errors.select("unique_id", "model_name", "window_no", "cutoff", "mae", "rmse", "mape", mae_sd)
+    forecasts = baselines.forecast_baselines(frames, WEEK, keys=keys).withColumn("fallback", F.lit(False))
+    errors = window_errors(forecasts, ["unique_id", "model_name"])
+    return errors.select("unique_id", "model_name", "window_no", "cutoff", "mae", "rmse", "mape", "mae_sd")
 
 
 def outlier_impact_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

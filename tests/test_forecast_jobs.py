@@ -180,10 +180,11 @@ def test_planned_days_are_those_with_a_complete_plan(spark, small_dir):
 
 def test_planned_forecasts_are_scored_on_the_days_that_were_later_shipped(spark, small_dir):
     errors = to_pandas(statistical.out_of_time_accuracy(spark, small_dir)).set_index("model_name")
-    shipped = f"""
-        SELECT y FROM ({FUTURE_REGRESSOR_FRAME_SQL}) JOIN later_demand USING (unique_id, ds)
-        QUALIFY row_number() OVER (PARTITION BY unique_id, ds ORDER BY loaded_at DESC) = 1 AND isfinite(y)"""
-    assert set(errors.n) == {run_sql(small_dir, shipped).num_rows}
+    latest = "row_number() OVER (PARTITION BY unique_id, ds ORDER BY loaded_at DESC) = 1"
+    shipped = run_sql(small_dir, f"FROM later_demand QUALIFY {latest} AND isfinite(y)").to_pandas()
+    ends = {name: rows.ds.max() for name, rows in series_in(small_dir, 5).items()}
+    ahead = {(name, day) for name, end in ends.items() for day in np.busday_offset(end, range(1, 15)).tolist()}
+    assert set(errors.n) == {len(ahead.intersection(zip(shipped.unique_id, shipped.ds)))}
     assert errors.mae["with_plans"] < errors.mae["baseline"]
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallycast.functions.arrays import from_matrix
 from tallycast.jobs import training_data
 from tallycast.jobs.inputs_sql import ACCOUNT_NUMBERS
-from tallycast.operators import preprocessing
 from tallycast.operators.encoders import position_in, target_encode
 from tallycast.operators.imbalance import smote
 from tallycast.operators.neighbours import nearest_neighbours
@@ -131,13 +130,12 @@ def test_a_reloaded_preprocessor_handles_missing_and_unseen_values(spark, traini
     assert names == ["num__x", "cat__kind_a", "cat__kind_b", "cat__kind_c"]
     later = spark.createDataFrame([(None, "c"), (1.0, None), (1.0, "unseen")], "x double, kind string")
     assert [row[0][1] for row in later.select(preprocessor.vector()).collect()] == [2, 0, 3]
-    slots = [row[0][1:].tolist() for row in later.select(preprocessor.ml_vector(preprocessor.vector())).collect()]
+    slots = [row[0][1:].tolist() for row in later.select(preprocessor.ml_vector()).collect()]
     assert slots == [[0, 0, 1], [1, 0, 0], [0, 0, 0]]
 
 
-def test_too_many_categories_are_refused_for_models_but_not_for_the_long_form(training, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_ONE_HOT_SLOTS", 2)
-    preprocessor = Preprocessor.fit(training, FeatureRoles.of(training, ["id"]))
+def test_too_many_categories_are_refused_for_models_but_not_for_the_long_form(training):
+    preprocessor = Preprocessor.fit(training, FeatureRoles.of(training, ["id"]), max_slots=2)
     assert preprocessor.sparse_matrix(training, "id").count() == 12
     with pytest.raises(ValueError, match="target_encode"):
         preprocessor.vector()
