@@ -46,7 +46,7 @@ def _with_codes(terms: DataFrame, lexicon: DataFrame, max_broadcast_terms: int)
     codes = lexicon.select(F.xxhash64("term").alias("term"), "code", "n_rows")
     if lexicon.count() <= max_broadcast_terms:
         return terms.join(F.broadcast(codes.drop("n_rows")), "term", "left")
-    return look_up(terms, codes, ["term"], "code", row_key="ids")
+    return look_up(terms, codes, ["term"], "code", row_key="id_0")
 
 
 def _signature(codes: Column, subset: int) -> Column:
@@ -66,21 +66,22 @@ def fingerprint_documents(
 
     A fingerprint is the subsets' signatures joined by "-". A text without any lexicon term, such as a
     null or empty one, is signed by its own hash and so resembles its copies only. Rows that repeat
-    both ids and text give one result row.
+    both ids and text give one result row. Documents that are partitioned by id are not shuffled again.
     """
     text = F.coalesce("text", F.lit(""))
+    ids = {f"id_{position}": name for position, name in enumerate(id_columns)}
     terms = docs.select(
-        F.struct(*id_columns).alias("ids"),
+        *[F.col(name).alias(alias) for alias, name in ids.items()],
         F.xxhash64(text).alias("text_hash"),
         distinct_terms(text).alias("terms"),
-    ).select("ids", "text_hash", F.posexplode_outer("terms").alias("position", "term"))
+    ).select(*ids, "text_hash", F.posexplode_outer("terms").alias("position", "term"))
     coded = _with_codes(terms.withColumn("term", F.xxhash64("term")), lexicon, max_broadcast_terms)
     # A text's first term stands in for it, so that texts without lexicon terms reach the result too.
-    by_text = coded.filter("code IS NOT NULL OR coalesce(position, 0) = 0").groupBy("text_hash", "ids")
+    by_text = coded.filter("code IS NOT NULL OR coalesce(position, 0) = 0").groupBy("text_hash", *ids)
     signatures = F.concat_ws("-", *[_signature(F.col("codes"), subset) for subset in range(N_SUBSETS)])
     own_hash = F.concat(F.hex("text_hash"), F.lit("-" * (N_SUBSETS - 1)))
     return by_text.agg(F.sort_array(F.collect_set("code")).alias("codes")).select(
-        "ids.*",
+        *[F.col(alias).alias(name) for alias, name in ids.items()],
         F.size("codes").cast("long").alias("n_terms"),
         F.when(F.size("codes") > 0, signatures).otherwise(own_hash).alias("fingerprint"),
     )
