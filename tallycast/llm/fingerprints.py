@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.randomness import DEFAULT_SEED, random_fraction
 from tallycast.llm.frames import settle
-from tallycast.llm.texts import distinct_terms
 from tallycast.plans.joins import look_up
 
 N_SUBSETS = 32
@@ -25,6 +24,11 @@ IDF_BAND = (math.log(20), math.log(1_000))
 MAX_BROADCAST_TERMS = 1_000_000
 
 
+def distinct_terms(text: Column | str) -> Column:
+    """The different runs of letters and digits in a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0))
+
+
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, seed: int = DEFAULT_SEED) -> DataFrame:
     """The terms of two or more documents whose ln(documents / `n_rows` with the term) lies in the band.
 

@@ -1,4 +1,4 @@
-"""Words, terms and n-grams of whole batches of texts, found in their UTF-8 bytes without a loop over rows."""
+"""Words and n-grams of whole batches of texts, found in their UTF-8 bytes without a loop over rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import (
     GOLDEN_RATIO,
@@ -38,12 +37,6 @@ def byte_class(members: Iterable[int], negated: bool = False) -> bytes:
 WORD_BYTES = byte_class(WHITE_SPACE, negated=True)
 
 
-def distinct_terms(text: Column | str, with_symbols: bool = False) -> Column:
-    """The different runs of letters and digits in a text, in lower case, and optionally those of other symbols."""
-    pattern = r"[\p{L}\p{N}\p{M}]+" + (r"|[^\s\p{L}\p{N}\p{M}]+" if with_symbols else "")
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0))
-
-
 @dataclass(frozen=True)
 class Spans:
     """Non-empty byte ranges of a batch, such as its words. `bounds` says which belong to each text."""

@@ -3,29 +3,33 @@
 Each link sees a document's terms and the probabilities of all earlier categories. In training, those
 probabilities come from models that never saw the document, with terms that were chosen without it, so
 a later link learns how far it can trust them on new text. The same out-of-fold probabilities set each
-category's threshold.
+category's threshold. Spark draws a bounded sample of the labelled texts and counts their terms, each
+fold's model is fitted in a task of its own, and scoring is one pass over all documents.
 """
 
 from __future__ import annotations
 
-import math
+import string
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.learning.fitting import without_summary
-from tallycast.llm.frames import settle
-from tallycast.llm.texts import distinct_terms
-from tallycast.plans.execution import map_concurrently, materialize, union_all
+from tallycast.functions.arrays import from_matrix, to_matrix
+from tallycast.llm.arrays import from_lists, row_numbers, to_lists
+from tallycast.llm.frames import arrow_function, settle
+from tallycast.llm.logistic import Inputs, LogisticModel
+from tallycast.llm.texts import TextBatch, byte_class, text_function
 
-ROWS_PER_TRAINING_TASK = 10_000
+LETTERS = byte_class([*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
+SYMBOLS = byte_class(string.punctuation.encode())
+# The Latin-1, general and CJK punctuation blocks, whose bytes would otherwise count as letters.
+WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # A term is used if its tie to a category has this log-likelihood ratio, which chance gives one term in 100,000.
 MIN_EVIDENCE = 9.0
 
@@ -38,79 +42,61 @@ class ChainSettings:
     max_terms: int = 2_000
     folds: int = 3
     penalty: float = 1e-5
-    iterations: int = 30
+    iterations: int = 100
 
 
-def _terms() -> Column:
-    """Runs of symbols count as terms, as they give away spam and masked swearing."""
-    return distinct_terms("text", with_symbols=True).alias("terms")
-
-
-def _probability(category: str) -> str:
-    return f"p_{category}"
-
-
-def _with_features(rows: DataFrame, terms: str, earlier: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=[terms, *map(_probability, earlier)], outputCol="features").transform(rows)
-
-
-def _with_probability(featured: DataFrame, model: LogisticRegressionModel | None, category: str) -> DataFrame:
-    """Replace `features` by the category's probability, which is 0 if there was nothing to learn from."""
-    if model is None:
-        return featured.drop("features").withColumn(_probability(category), F.lit(0.0))
-    probability = vector_to_array(F.col("probability"))[1].alias(_probability(category))
-    return model.transform(featured).select(*featured.drop("features").columns, probability)
+def _term_hashes(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's lower-case words, and its runs of symbols, which give away spam and masked swearing."""
+    lowered = TextBatch(pc.replace_substring_regex(pc.utf8_lower(batch.texts), WIDE_PUNCTUATION, " "))
+    words, symbols = lowered.runs(LETTERS), lowered.runs(SYMBOLS)
+    hashes = np.insert(words.hashes(), words.bounds[row_numbers(symbols.bounds)], symbols.hashes())
+    return hashes.view(np.int64), words.bounds + symbols.bounds
 
 
 @dataclass(frozen=True)
 class Link:
     category: str
-    model: LogisticRegressionModel | None
+    model: LogisticModel
     threshold: float
 
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    vectorizer: CountVectorizerModel
     links: Sequence[Link]
 
-    def _scored(self, docs: DataFrame) -> DataFrame:
-        rows = docs.select(F.struct("*").alias("row"), _terms())
-        rows = self.vectorizer.transform(rows).drop("terms")
-        for position, link in enumerate(self.links):
-            earlier = [before.category for before in self.links[:position]]
-            featured = _with_features(rows, self.vectorizer.getOutputCol(), earlier)
-            rows = _with_probability(featured, link.model, link.category)
-        return rows
+    def _probabilities(self) -> Column:
+        def run_chain(batch: TextBatch) -> pa.Array:
+            terms, earlier = _term_hashes(batch), np.empty((len(batch), 0))
+            for link in self.links:
+                earlier = np.column_stack([earlier, link.model.probabilities(Inputs(*terms, earlier))])
+            return from_matrix(earlier)
 
-    def _flags(self) -> dict[str, Column]:
-        return {link.category: F.col(_probability(link.category)) > link.threshold for link in self.links}
+        return text_function(run_chain, "array<double>")("text")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `p_<category>` and `is_<category>` for each category, without a shuffle.
 
         A null or empty text has no terms, and gets the probabilities of a text without any known term.
         """
-        results = {_probability(link.category): F.col(_probability(link.category)) for link in self.links}
-        results |= {f"is_{category}": flag for category, flag in self._flags().items()}
-        scored = self._scored(docs.drop(*results))
-        return scored.select("row.*", *[column.alias(name) for name, column in results.items()])
+        holder, results = f"p_{self.links[0].category}", {}
+        for position, link in enumerate(self.links):
+            probability = F.col(holder)[position]
+            results |= {f"p_{link.category}": probability, f"is_{link.category}": probability > link.threshold}
+        return docs.withColumn(holder, self._probabilities()).withColumns(results)
 
     def drop_flagged(self, docs: DataFrame, category: str) -> DataFrame:
         """The rows, unchanged, that are not flagged for a category."""
-        # A plain filter would be pushed to the scan with a copy of the text's splitting for every link.
-        once_if_clean = F.explode(F.when(~self._flags()[category], F.array(F.lit(0))))
-        return self._scored(docs).select("row", once_if_clean).select("row.*")
+        position = [link.category for link in self.links].index(category)
+        return docs.filter(self._probabilities()[position] <= self.links[position].threshold)
 
 
 def _training_sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: ChainSettings
 ) -> DataFrame:
-    """The `terms`, `labels` and `fold` of at most `max_rows` different texts, chosen by their hash."""
+    """The `terms`, `labels` and `fold` of at most `max_rows` different texts, chosen by their `text_hash`."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    flags = [F.col(name).cast("boolean").alias(name) for name in categories]
-    given = labels.select("doc_id", F.struct(*flags).alias("labels"))
-    merged = F.struct(*[F.max(F.col("labels")[name]).cast("int").alias(name) for name in categories])
+    given = labels.select("doc_id", F.array(*[F.col(name).cast("boolean") for name in categories]).alias("labels"))
+    merged = F.array(*[F.max(F.col("labels")[position]).cast("int") for position in range(len(categories))])
     chosen = (
         texts.drop("text")
         .join(given, "doc_id")
@@ -119,9 +105,10 @@ def _training_sample(
         .orderBy("text_hash")
         .limit(settings.max_rows)
     )
-    sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).dropDuplicates(["text_hash"])
-    fold = F.pmod("text_hash", F.lit(settings.folds))
-    return settle(sample.select(_terms(), "labels", fold.alias("fold")))
+    sample = texts.join(F.broadcast(settle(chosen)), ["doc_id", "text_hash"]).dropDuplicates(["text_hash"])
+    terms = text_function(lambda batch: to_lists(*_term_hashes(batch)), "array<long>")
+    fold = F.pmod("text_hash", F.lit(settings.folds)).alias("fold")
+    return settle(sample.select("text_hash", F.array_distinct(terms("text")).alias("terms"), "labels", fold))
 
 
 def _evidence(hits: Column, uses: Column, base_rate: float) -> Column:
@@ -131,52 +118,67 @@ def _evidence(hits: Column, uses: Column, base_rate: float) -> Column:
     return F.when(hits > uses * base_rate, hits * F.log(hits / (uses * base_rate)) + miss_term)
 
 
-def _vectorizers(sample: DataFrame, categories: Sequence[str], settings: ChainSettings) -> list[CountVectorizerModel]:
-    """For each fold, the terms that tell most about the categories in the other folds. The last uses all rows."""
-    folds = range(settings.folds + 1)
-    tallies = []
-    for fold in folds:
-        for category in categories:
-            label = F.when(F.col("fold") != fold, F.col("labels")[category])
-            tallies += [F.sum(label).alias(f"hits_{fold}_{category}"), F.count(label).alias(f"uses_{fold}_{category}")]
-    totals = sample.agg(*tallies).first()
-    by_term = sample.select("labels", "fold", F.explode("terms").alias("term")).groupBy("term")
-    counts = settle(by_term.agg(F.count("*").alias("n_texts"), *tallies).filter("n_texts > 1"))
-    counts = counts.coalesce(sample.sparkSession.sparkContext.defaultParallelism)
-
-    def telling_terms(fold: int, category: str) -> DataFrame:
-        hits, uses = f"hits_{fold}_{category}", f"uses_{fold}_{category}"
-        evidence = _evidence(F.col(hits), F.col(uses), ((totals[hits] or 0) + 0.5) / (totals[uses] + 1))
-        ranked = counts.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
-        return ranked.filter(F.col("evidence") >= MIN_EVIDENCE).limit(settings.max_terms)
-
-    def vectorizer(fold: int) -> CountVectorizerModel:
-        terms = {row.term for category in categories for row in telling_terms(fold, category).collect()}
-        # A vocabulary may not be empty, and no text has the empty term.
-        return CountVectorizerModel.from_vocabulary(sorted(terms) or [""], "terms", f"terms_{fold}", binary=True)
-
-    return map_concurrently(sample.sparkSession, vectorizer, folds)
-
-
-def _fit(
-    rows: DataFrame, category: str, earlier: Sequence[str], settings: ChainSettings, fold: int
-) -> tuple[LogisticRegressionModel | None, DataFrame]:
-    """Fit a link without one fold, and return it with that fold's rows and their probabilities."""
-    featured = _with_features(rows, f"terms_{fold}", earlier)
-    training = featured.filter(F.col("fold") != fold).select("features", F.col("labels")[category].alias("label"))
-    training = training.filter("label IS NOT NULL")
-    learner = LogisticRegression(
-        family="binomial", regParam=settings.penalty, maxIter=settings.iterations, standardization=False
+def _vocabularies(sample: DataFrame, n_links: int, settings: ChainSettings) -> dict[tuple[int, int], list[int]]:
+    """By link and fold, the terms that tell most in the other folds. The fold after the last leaves nothing out."""
+    fits = [(link, fold) for link in range(n_links) for fold in range(settings.folds + 1)]
+    labels = [F.when(F.col("fold") != fold, F.col("labels")[link]) for link, fold in fits]
+    tallies = [F.array(*map(count, labels)).alias(name) for name, count in {"hits": F.sum, "uses": F.count}.items()]
+    rates = [((hits or 0) + 0.5) / (uses + 1) for hits, uses in zip(*sample.agg(*tallies).first())]
+    evidence = [_evidence(F.col("hits")[fit], F.col("uses")[fit], rate) for fit, rate in enumerate(rates)]
+    telling = (
+        sample.select("labels", "fold", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(*tallies)
+        .select("term", F.posexplode(F.array(*evidence)).alias("fit", "evidence"))
+        .filter(F.col("evidence") >= MIN_EVIDENCE)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("fit").orderBy(F.desc("evidence"), "term")))
     )
-    model = None if training.filter("label = 1").isEmpty() else without_summary(learner.fit(training))
-    return model, _with_probability(featured.filter(F.col("fold") == fold), model, category)
-
-
-def _best_threshold(rows: DataFrame, category: str) -> float:
-    """The cut between two out-of-fold probabilities that has the best F1, or 0.5 if none beats chance."""
-    label = F.col("labels")[category]
-    by_score = rows.filter(label.isNotNull()).groupBy(_probability(category)).agg(F.sum(label), F.count("*"))
-    scores, hits, uses = np.array(sorted(by_score.collect(), reverse=True), float).reshape(-1, 3).T
+    vocabularies = defaultdict(list)
+    for fit, term in sorted(telling.filter(F.col("rank") <= settings.max_terms).select("fit", "term").collect()):
+        vocabularies[fits[fit]].append(term)
+    return vocabularies
+
+
+def _fit_folds(
+    rows: DataFrame, link: int, vocabularies: Sequence[np.ndarray], settings: ChainSettings
+) -> list[LogisticModel]:
+    """A link's model without each fold in turn, and last its model from all rows."""
+
+    def fit(key: tuple[pa.Scalar], training: pa.Table) -> pa.Table:
+        fold, training = key[0].as_py(), training.sort_by("text_hash")
+        inputs = Inputs(*from_lists(training["terms"]), to_matrix(training["earlier"]))
+        labels = training["label"].to_numpy()
+        model = LogisticModel.fit(inputs, labels, vocabularies[fold], settings.penalty, settings.iterations)
+        return pa.table({"left_out": [fold], "weights": [model.weights]}).filter([labels.any()])
+
+    labelled = rows.withColumn("label", F.col("labels")[link]).filter("label IS NOT NULL")
+    copies = labelled.withColumn("left_out", F.explode(F.lit(list(range(len(vocabularies))))))
+    by_model = copies.filter("left_out != fold").groupBy("left_out")
+    fitted = dict(by_model.applyInArrow(fit, "left_out long, weights array<double>").collect())
+    return [
+        LogisticModel(vocabulary, np.array(fitted[fold])) if fold in fitted else LogisticModel.never(link)
+        for fold, vocabulary in enumerate(vocabularies)
+    ]
+
+
+def _with_out_of_fold(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
+    """Append to each row's `earlier` probabilities that of the model which did not see its fold."""
+
+    def predict(terms: pa.Array, earlier: pa.Array, folds: pa.Array) -> pa.Array:
+        inputs = Inputs(*from_lists(terms), to_matrix(earlier))
+        by_model = np.array([model.probabilities(inputs) for model in models])
+        return pa.array(by_model[folds.to_numpy(), np.arange(len(folds))])
+
+    probability = arrow_function(predict, "double")("terms", "earlier", "fold")
+    return settle(rows.withColumn("earlier", F.array_append("earlier", probability)))
+
+
+def _best_threshold(rows: DataFrame, link: int) -> float:
+    """The cut between two out-of-fold probabilities that has the best F1, or 0.5 if none is mostly right."""
+    label = F.col("labels")[link]
+    by_score = rows.filter(label.isNotNull()).groupBy(F.col("earlier")[link].alias("score"))
+    ranked = by_score.agg(F.sum(label), F.count("*")).toArrow().sort_by([("score", "descending")])
+    scores, hits, uses = (column.to_numpy() for column in ranked.columns)
     hits_above, flagged = np.cumsum(hits)[:-1], np.cumsum(uses)[:-1]
     f1 = np.where(2 * hits_above > flagged, 2 * hits_above / (flagged + hits.sum()), 0.0)
     if not f1.any():
@@ -194,15 +196,19 @@ def train_chain(
     of that link's training only. A category without positive examples gets the probability 0.
     """
     sample = _training_sample(docs, labels, categories, settings)
-    n_tasks = max(1, math.ceil(sample.count() / ROWS_PER_TRAINING_TASK))
-    vectorizers = _vectorizers(sample, categories, settings)
-    for vectorizer in vectorizers:
-        sample = vectorizer.transform(sample)
-    rows = materialize(sample.drop("terms").coalesce(n_tasks))
-    links = []
-    for position, category in enumerate(categories):
-        fit = partial(_fit, rows, category, categories[:position], settings)
-        *by_fold, (model, _) = map_concurrently(docs.sparkSession, fit, range(settings.folds + 1))
-        rows = materialize(union_all(held_out for _, held_out in by_fold).coalesce(n_tasks))
-        links.append(Link(category, model, _best_threshold(rows, category)))
-    return ToxicityChain(vectorizers[-1], links)
+    vocabularies = _vocabularies(sample, len(categories), settings)
+    useful = np.array([term for terms in vocabularies.values() for term in terms], np.int64)
+
+    def keep_useful(lists: pa.Array) -> pa.Array:
+        terms, bounds = from_lists(lists)
+        kept = np.flatnonzero(np.isin(terms, useful))
+        return to_lists(terms[kept], np.searchsorted(kept, bounds))
+
+    slimmed = {"terms": arrow_function(keep_useful, "array<long>")("terms"), "earlier": F.array().cast("array<double>")}
+    rows, links = settle(sample.withColumns(slimmed)), []
+    for link, category in enumerate(categories):
+        by_fold = [np.array(vocabularies[link, fold], np.int64) for fold in range(settings.folds + 1)]
+        *fold_models, model = _fit_folds(rows, link, by_fold, settings)
+        rows = _with_out_of_fold(rows, fold_models)
+        links.append(Link(category, model, _best_threshold(rows, link)))
+    return ToxicityChain(links)

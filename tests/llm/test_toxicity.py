@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallycast.llm import toxicity
+from tallycast.llm.logistic import Inputs, LogisticModel
 from tallycast.llm.toxicity import ChainSettings, train_chain
 from tests.llm.corpora import documents, prose, row_counts
 from tests.support import to_pandas
@@ -31,9 +32,7 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def chain(corpus):
-    """Trained in a session that has observed a query, after which MLlib's summaries cannot be sent to tasks."""
     docs, labels = corpus
-    docs.observe(Observation(), F.count("*")).collect()
     return train_chain(docs, labels.filter("doc_id < 700"), CATEGORIES)
 
 
@@ -46,18 +45,32 @@ def test_held_out_documents_get_the_right_categories(chain, corpus):
 
 
 def test_later_links_use_the_earlier_probabilities(chain):
-    n_terms = len(chain.vectorizer.vocabulary)
-    assert [link.model.numFeatures for link in chain.links] == [n_terms, n_terms + 1, n_terms + 2]
-    assert (chain.links[-1].model.coefficients.toArray()[n_terms:] > 0).all()
+    for_earlier = [link.model.weights[len(link.model.vocabulary) : -1] for link in chain.links]
+    assert [len(weights) for weights in for_earlier] == [0, 1, 2] and (for_earlier[-1] > 0).all()
 
 
 def test_a_fold_is_predicted_without_its_own_labels(spark):
-    rows = [(["giveaway"] if no % 6 == 0 else ["plain"], {"toxic": int(no % 6 == 0)}, no % 3) for no in range(120)]
-    sample = spark.createDataFrame(rows, "terms array<string>, labels struct<toxic: int>, fold long")
-    vectorizers = toxicity._vectorizers(sample, ["toxic"], ChainSettings())
-    assert ["giveaway" in vectorizer.vocabulary for vectorizer in vectorizers] == [False, True, True, True]
-    _, held_out = toxicity._fit(vectorizers[0].transform(sample), "toxic", [], ChainSettings(), fold=0)
-    assert set(row_counts(held_out, "fold", "p_toxic")) == {(0, 0.0)}
+    giveaway, settings = 77, ChainSettings()
+    rows = [(no, [giveaway] * (no % 6 == 0), [int(no % 6 == 0)], no % 3, []) for no in range(120)]
+    columns = "text_hash long, terms array<long>, labels array<int>, fold long, earlier array<double>"
+    sample = spark.createDataFrame(rows, columns)
+    vocabularies = toxicity._vocabularies(sample, 1, settings)
+    assert [vocabularies[0, fold] for fold in range(4)] == [[], [giveaway], [giveaway], [giveaway]]
+    models = toxicity._fit_folds(sample, 0, [np.array([giveaway])] * 4, settings)
+    assert {row.earlier[0] for row in toxicity._with_out_of_fold(sample, models).filter("fold = 0").collect()} == {0}
+
+
+def test_a_link_finds_the_weights_that_newtons_method_finds():
+    generator = np.random.default_rng(0)
+    x = np.column_stack([generator.random((300, 5)) < 0.3, generator.random(300), np.ones(300)])
+    labels = (x @ generator.normal(size=7) + generator.logistic(size=300) > 0).astype(int)
+    weights, ridge = np.zeros(7), np.diag([0.01] * 6 + [0])
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-x @ weights))
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x / 300 + ridge, x.T @ (p - labels) / 300 + ridge @ weights)
+    rows, terms = np.nonzero(x[:, :5])
+    inputs = Inputs(terms, np.searchsorted(rows, np.arange(301)), x[:, 5:6])
+    np.testing.assert_allclose(LogisticModel.fit(inputs, labels, np.arange(5), 0.01, 100).weights, weights, atol=1e-6)
 
 
 def test_the_sample_is_bounded_and_holds_each_text_once(corpus):
@@ -68,7 +81,7 @@ def test_the_sample_is_bounded_and_holds_each_text_once(corpus):
 
 def test_abuse_at_the_end_of_a_long_text_goes_and_odd_rows_stay_unchanged(chain, odd_docs):
     is_long = F.col("doc_id").eqNullSafe(2**63 - 1)
-    spoiled = odd_docs.withColumn("text", F.when(is_long, F.concat("text", F.lit(" ZORBLAX!"))).otherwise(F.col("text")))
+    spoiled = odd_docs.withColumn("text", F.concat("text", F.when(is_long, " ZORBLAX!").otherwise("")))
     assert row_counts(chain.drop_flagged(spoiled, "toxic")) == row_counts(odd_docs.filter(~is_long))
     assert [row.is_toxic for row in chain.score(odd_docs).collect()] == [False] * odd_docs.count()
 
