@@ -58,7 +58,7 @@ def _compile_for_latin(pattern: str) -> re.Pattern:
 def _lowers_words(spec: dict) -> bool:
     """Which of the supported preparations a tokenizer file asks for."""
     steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [spec["pre_tokenizer"] or {}])
-    shapes = [(step.get("type"), step.get("pattern"), step.get("use_regex"), step.get("add_prefix_space")) for step in steps]
+    shapes = [tuple(map(step.get, ("type", "pattern", "use_regex", "add_prefix_space"))) for step in steps]
     if spec["normalizer"] is None and shapes == [("ByteLevel", None, True, False)]:
         return False
     splits_words = shapes == [("Split", {"Regex": WORD_PATTERN}, None, None), ("ByteLevel", None, False, False)]
@@ -110,24 +110,30 @@ def _read_spellings(spec: dict) -> tuple[pa.Array, bytes]:
     return pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.binary()), separator
 
 
+def _word_encoder(merges: Merges, ids: list[bytes]) -> Callable[[str], bytes]:
+    """A function from a word to its ids as little-endian 32-bit bytes, which join and cache cheaply."""
+    encode_symbols, end_shift = merges.encoder(), merges.n_symbols - 256
+
+    @lru_cache(CACHED_WORDS)
+    def encode(word: str) -> bytes:
+        symbols = word.encode().decode("latin-1")
+        return b"".join([ids[token] for token in encode_symbols(symbols[:-1] + chr(ord(symbols[-1]) + end_shift))])
+
+    return encode
+
+
 class _Encoder:
-    """The state of one task. Ids are handled as little-endian 32-bit bytes, which join and cache cheaply."""
+    """The state of one task. Its caches don't refer back to it, so they are freed as soon as the task ends."""
 
     def __init__(self, tables: dict):
-        self._merges, self._ids, self._added = Merges(*tables["merges"]), tables["ids"], tables["added"]
-        self._end_shift = self._merges.n_symbols - 256
+        self._word = _word_encoder(Merges(*tables["merges"]), tables["ids"])
+        self._added = tables["added"]
         self._lowers = tables["lowers_words"]
         self._find_latin_words = _compile_for_latin(WORD_PATTERN if self._lowers else SPACED_PATTERN).findall
         any_added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         self._split_added = re.compile(f"({any_added})").split
         self._find_unusual = re.compile(f"[^\0-{chr(END_OF_LATIN - 1)}]|{any_added}").search
         self._preparation = Tokenizer.from_str(tables["preparation"])
-        self._word = lru_cache(CACHED_WORDS)(self._encode_word)
-
-    def _encode_word(self, word: str) -> bytes:
-        symbols = word.encode().decode("latin-1")
-        tokens = self._merges.encode(symbols[:-1] + chr(ord(symbols[-1]) + self._end_shift))
-        return b"".join([self._ids[token] for token in tokens])
 
     def _words(self, text: str) -> list[str]:
         text = self._preparation.normalizer.normalize_str(text) if self._lowers else text

@@ -5,6 +5,7 @@ that end there, it is the only one that is *compatible* with the last token befo
 together gives the same two back (van Antwerpen and Neubeck 2024).
 """
 
+from collections.abc import Callable
 from functools import lru_cache, partial
 
 import ahocorasick
@@ -26,7 +27,6 @@ class Merges:
         for left, right in pairs:
             self._lengths.append(self._lengths[left] + self._lengths[right])
         self.automaton = automaton or self._build_automaton(pairs)
-        self._may_follow = lru_cache(CACHED_PAIRS)(partial(self.compatible, deadline=self.n_tokens))
 
     def _build_automaton(self, pairs: list[tuple[int, int]]) -> ahocorasick.Automaton:
         """An automaton of the tokens that their own spelling encodes to; no other can be part of an encoding."""
@@ -58,10 +58,13 @@ class Merges:
                 deadline, right = right + 1, self._lefts[right]
         return False
 
-    def encode(self, word: str) -> list[int]:
+    def encoder(self) -> Callable[[str], list[int]]:
+        """A function from a word to its tokens. It remembers recent pair tests for as long as it lives."""
+        return partial(self._encode, lru_cache(CACHED_PAIRS)(partial(self.compatible, deadline=self.n_tokens)))
+
+    def _encode(self, may_follow: Callable[[int, int], bool], word: str) -> list[int]:
         """Find the last token of every prefix, then follow them back from the end of the word."""
-        lengths, may_follow = self._lengths, self._may_follow
-        last_tokens, solved = [], -1
+        lengths, last_tokens, solved = self._lengths, [], -1
         for end, token in self.automaton.iter(word):
             if end > solved and (end < lengths[token] or may_follow(last_tokens[end - lengths[token]], token)):
                 last_tokens.append(token)

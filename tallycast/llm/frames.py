@@ -11,7 +11,7 @@ from tallycast.plans.execution import materialize, shared_folder
 
 ROW_KEY = ["id_hash", "text_hash"]
 HOT_KEYS = 10_000
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

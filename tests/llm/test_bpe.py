@@ -49,10 +49,10 @@ def test_last_tokens_give_what_replaying_random_merges_gives(seed):
     while len(pairs) < 25:
         pair = tuple(generator.randrange(min(2 + len(pairs), 9)) for _ in range(2))
         pairs += [pair] * (pair not in pairs)
-    merges = Merges(2, pairs)
+    encode = Merges(2, pairs).encoder()
     for _ in range(200):
         word = generator.choices(range(2), k=generator.randint(1, 30))
-        assert merges.encode("".join(map(chr, word))) == merged_step_by_step(word, pairs, 2)
+        assert encode("".join(map(chr, word))) == merged_step_by_step(word, pairs, 2)
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
