@@ -40,12 +40,13 @@ def settle(df: DataFrame) -> DataFrame:
     need disk for all its shuffles together.
     """
     conf = df.sparkSession.conf
-    before = conf.get(_CLEANUP_SETTING)
+    was_on = conf.get(_CLEANUP_SETTING) == "true"
     conf.set(_CLEANUP_SETTING, True)
     try:
         return materialize(df.select("*"))
     finally:
-        conf.set(_CLEANUP_SETTING, before)
+        if not was_on:
+            conf.set(_CLEANUP_SETTING, False)
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:

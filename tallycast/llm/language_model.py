@@ -276,6 +276,8 @@ def train_and_score(
     to learn from, every token is the unknown word and all scores are 0. Open the model with `LanguageModel`.
     """
     home = Location(docs.sparkSession, folder)
+    if home.children():
+        raise FileExistsError(f"{folder} is not empty.")
     with scratch_table(chunk_documents(docs, held_out, settings.chunk_tokens)) as chunks:
         vocabulary = (home / "vocabulary").write_frame(settle(count_vocabulary(chunks)))
         unigrams = Unigrams.of(vocabulary)

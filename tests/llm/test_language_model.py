@@ -131,3 +131,5 @@ def test_with_nothing_to_learn_all_scores_are_zero(spark, no_docs, tmp_path):
     scored = train_and_score(documents(spark, [(1, "some words"), (2, None)]), f"{tmp_path}/a", F.lit(True))
     assert set(row_counts(scored)) == {(1, True, 3, 0, 0, 0.0, 0.0), (2, True, 1, 0, 0, 0.0, 0.0)}
     assert train_and_score(no_docs, f"{tmp_path}/b", F.lit(False)).collect() == []
+    with pytest.raises(FileExistsError):
+        train_and_score(no_docs, f"{tmp_path}/a", F.lit(False))
