@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import is_business_day, monday_of
-from tallycast.plans.execution import spread
-from tallycast.plans.joins import broadcast_if_small
+from tallycast.plans.execution import materialize, spread
+from tallycast.plans.joins import join_lookup
 
 HOLIDAY_FLAGS = ("is_holiday", "day_before_holiday", "is_short_week")
 MONTH_EDGE_FLAGS = ("is_first_bday_of_month", "is_last_bday_of_month")
@@ -76,7 +76,7 @@ class HolidayCalendar:
             .groupBy("region", "ds")
             .agg(F.array_join(F.sort_array(F.collect_set("holiday_name")), "|").alias("holiday_names"))
         )
-        return self.catalog.select("unique_id", _region()).join(broadcast_if_small(named), "region").drop("region")
+        return join_lookup(self.catalog.select("unique_id", _region()), materialize(named), ["region"]).drop("region")
 
     def day_table(self, years: Iterable[int]) -> DataFrame:
         """`HOLIDAY_FLAGS` and `MONTH_EDGE_FLAGS` for every `region` and day `ds` of the given years."""
@@ -98,10 +98,8 @@ class HolidayCalendar:
 
         `years` must cover the panel's dates. Passing it saves computing the panel to find them.
         """
-        days = broadcast_if_small(self.day_table(years_of(panel) if years is None else years))
-        return (
-            panel.join(self.catalog.select("unique_id", _region().alias("_region")), "unique_id", "left")
-            .withColumn("_region", F.coalesce("_region", _no_region()))
-            .join(days.withColumnRenamed("region", "_region"), ["_region", "ds"], "left")
-            .select(*panel.columns, *HOLIDAY_FLAGS, *MONTH_EDGE_FLAGS)
-        )
+        days = materialize(self.day_table(years_of(panel) if years is None else years))
+        listed = panel.join(self.catalog.select("unique_id", _region().alias("_region")), "unique_id", "left")
+        located = listed.withColumn("_region", F.coalesce("_region", _no_region()))
+        flagged = join_lookup(located, days.withColumnRenamed("region", "_region"), ["_region", "ds"], "left")
+        return flagged.select(*panel.columns, *HOLIDAY_FLAGS, *MONTH_EDGE_FLAGS)

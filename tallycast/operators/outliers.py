@@ -9,7 +9,8 @@ from tallycast.functions.numeric import as_column, finite, iqr_fences, is_finite
 from tallycast.functions.reshape import one_row_each
 from tallycast.operators.panel import whole_series
 from tallycast.plans.distribution import QUARTILES, Distribution
-from tallycast.plans.joins import broadcast_if_small, join_groups
+from tallycast.plans.execution import materialize
+from tallycast.plans.joins import join_lookup
 
 Z_THRESHOLD = 3.0
 
@@ -47,7 +48,7 @@ def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), z_threshol
     """Add the quartiles of a column in groups of any size, `iqr_outlier` and `z_outlier`."""
     figures = Distribution(df, column, by).description().select(*by, *QUARTILES, "mean_value", "sd_value")
     if by:
-        rows = join_groups(df, broadcast_if_small(figures), by)
+        rows = join_lookup(df, materialize(figures), by)
     else:
         rows = df.withColumns({name: F.lit(x).cast("double") for name, x in figures.first().asDict().items()})
     value = finite(column)

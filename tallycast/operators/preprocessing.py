@@ -18,7 +18,7 @@ from tallycast.functions.reshape import one_row_each
 from tallycast.operators.profiling import column_distributions, stack_categories
 from tallycast.operators.roles import FeatureRoles
 from tallycast.plans.execution import materialize, run_concurrently
-from tallycast.plans.joins import broadcast_if_small
+from tallycast.plans.joins import join_lookup
 from tallycast.plans.ordering import POSITION, with_position
 from tallycast.sources.storage import Location
 
@@ -135,11 +135,9 @@ class Preprocessor:
         """
         standardised = {f"num__{name}": scaler.standardise(name) for name, scaler in self.scalers.items()}
         imputed = {name: self._imputed_category(name) for name in self.modes}
-        slots = (
-            df.select(key, one_row_each(imputed, "column_name", "category", "string"))
-            .join(broadcast_if_small(self.categories), ["column_name", "category"], "left_semi")
-            .select(key, self._slot_name(), F.lit(1.0).alias("feature_value"))
-        )
+        values = df.select(key, one_row_each(imputed, "column_name", "category", "string"))
+        known = join_lookup(values, self.categories, ["column_name", "category"], "left_semi")
+        slots = known.select(key, self._slot_name(), F.lit(1.0).alias("feature_value"))
         return df.select(key, one_row_each(standardised, "feature", "feature_value")).union(slots)
 
     @cached_property

@@ -16,7 +16,8 @@ from tallycast.functions.numeric import as_column, equal_width_bin, finite, is_t
 from tallycast.functions.reshape import one_row_each
 from tallycast.operators.roles import FeatureRoles
 from tallycast.plans.distribution import QUARTILES, Distribution
-from tallycast.plans.joins import broadcast_if_small, join_groups
+from tallycast.plans.execution import materialize
+from tallycast.plans.joins import join_lookup
 
 DEFAULT_BINS = 40
 MAX_TOLERATED_SKEWNESS = 0.5
@@ -181,12 +182,12 @@ def histogram(df: DataFrame, column: str, by: Sequence[str], bins: int = DEFAULT
     """
     values = df.select(*by, finite(column).alias("value")).dropna(subset="value")
     padding = F.when(varies("value"), 0.0).otherwise(0.5)
-    ranges = broadcast_if_small(
+    ranges = materialize(
         values.groupBy(*by).agg((F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high"))
     )
     low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
     return (
-        join_groups(values, ranges, by)
+        join_lookup(values, ranges, by)
         .groupBy(*by, low, high, equal_width_bin(F.col("value"), low, high, bins).alias("bin_no"))
         .count()
         .groupBy(*by, low, high)

@@ -14,7 +14,7 @@ HOT_KEYS = 1_000
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a join side once and mark it for broadcast if its row count allows.
 
-    A larger side is shuffled as usual, and adaptive execution splits the partitions of hot keys.
+    A larger side is shuffled as usual, so use `join_lookup` where one key may have many of the rows.
     """
     side = materialize(df)
     return F.broadcast(side) if side.count() <= max_rows else side
@@ -22,11 +22,32 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null is a key like any other, as it is in `groupBy`."""
-    aliases = {key: f"_group_{key}" for key in keys}
+    prefix = "_group_"
+    while any(name.lower().startswith(prefix) for name in rows.columns):
+        prefix += "_"
+    aliases = {key: prefix + key for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_groups` with a checkpointed table that has few rows per key, however unevenly `rows` use the keys.
+
+    A table of up to `MAX_BROADCAST_ROWS` is broadcast. For a larger one the keys of `rows` are counted
+    map-side, and only the entries of the `HOT_KEYS` most used are broadcast. Their rows are never shuffled,
+    even if they match nothing, so no key brings a task more than 1 / `HOT_KEYS` of the rows.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be a {how!r} join.")
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return join_groups(rows, F.broadcast(lookup), keys, how)
+    uses = rows.groupBy(F.struct(*keys).alias("key")).count()
+    hot = F.broadcast(materialize(uses.orderBy(F.desc("count"), "key").limit(HOT_KEYS).select("key.*")))
+    hot_entries = F.broadcast(join_groups(lookup, hot, keys, "left_semi"))
+    hot_rows, other_rows = (join_groups(rows, hot, keys, part) for part in ("left_semi", "left_anti"))
+    return join_groups(hot_rows, hot_entries, keys, how).union(join_groups(other_rows, lookup, keys, how))
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], value: str, row_key: str, hot_keys: int = HOT_KEYS
 ) -> DataFrame:

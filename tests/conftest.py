@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallycast.plans import joins
 from tallycast.session import build_session
 from tallycast.sources.storage import RunFolder
 from tests.awkward_tables import write_awkward_tables
@@ -31,6 +32,13 @@ def as_on_a_cluster(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def with_large_lookups(as_on_a_cluster, monkeypatch) -> None:
+    """Treat every lookup table as too large to broadcast, with two hot keys."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+
+
 def _sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)

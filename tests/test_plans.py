@@ -1,18 +1,23 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.jobs.series_features import lag_rolling_features
+from tallycast.jobs.series_features import calendar_holiday_features, lag_rolling_features
+from tallycast.jobs.series_features_sql import CALENDAR_HOLIDAY_FEATURES_SQL
 from tallycast.jobs.statistical_forecasting import theta_forecast
-from tallycast.jobs.table_exploration import extreme_quantities
+from tallycast.jobs.table_exploration import cost_outlier_treatment, extreme_quantities
+from tallycast.jobs.table_exploration_sql import COST_OUTLIER_TREATMENT_SQL
+from tallycast.jobs.training_data import feature_matrix
+from tallycast.jobs.training_data_sql import FEATURE_MATRIX_SQL
 from tallycast.plans.distribution import Distribution
 from tallycast.plans.execution import map_concurrently, materialize, shared_folder
-from tallycast.plans.joins import broadcast_if_small, look_up
+from tallycast.plans.joins import broadcast_if_small, join_lookup, look_up
 from tallycast.plans.ordering import POSITION, SLICE, running_totals, slice_by_range, with_random_position
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -79,6 +84,43 @@ def test_lookup_serves_hot_cold_null_and_unknown_keys(spark):
     assert set(map(tuple, found)) == {("hot", 1, 50), (None, 2, 20), ("cold", 3, 1), ("unknown", None, 1)}
 
 
+@pytest.mark.parametrize(
+    ("how", "expected"),
+    [
+        ("inner", {(None, 1): 50, ("cold", 2): 1, ("cold", 3): 1}),
+        ("left", {(None, 1): 50, ("cold", 2): 1, ("cold", 3): 1, ("hot stranger", None): 20, ("stranger", None): 1}),
+        ("left_semi", {(None,): 50, ("cold",): 1}),
+        ("left_anti", {("hot stranger",): 20, ("stranger",): 1}),
+    ],
+)
+def test_a_large_lookup_joins_hot_cold_null_and_unknown_keys(spark, with_large_lookups, how, expected):
+    names = [None] * 50 + ["hot stranger"] * 20 + ["cold", "stranger"]
+    rows = spark.createDataFrame([("mine", name) for name in names], "_group_name string, name string")
+    lookup = spark.createDataFrame([(None, 1), ("cold", 2), ("cold", 3), ("unused", 4)], "name string, code int")
+    found = Counter(map(tuple, join_lookup(rows, lookup, ["name"], how).collect()))
+    assert found == {("mine", *row): n_rows for row, n_rows in expected.items()}
+
+
+def test_the_rows_of_a_hot_key_stay_spread_over_their_tasks(spark, with_large_lookups):
+    rows = spark.range(0, 8000, numPartitions=8).select((F.col("id") * (F.col("id") % 2)).alias("key"))
+    joined = join_lookup(rows, spark.range(8000).toDF("key"), ["key"])
+    sizes = [row["count"] for row in joined.select(F.spark_partition_id().alias("no")).groupBy("no").count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (calendar_holiday_features, CALENDAR_HOLIDAY_FEATURES_SQL),
+        (cost_outlier_treatment, COST_OUTLIER_TREATMENT_SQL),
+        (feature_matrix, FEATURE_MATRIX_SQL),
+    ],
+    ids=["holidays", "outliers", "categories"],
+)
+def test_jobs_give_the_same_rows_when_their_lookups_are_large(spark, tiny_dir, with_large_lookups, job, sql):
+    assert_same_rows(job(spark, tiny_dir), run_sql(tiny_dir, sql))
+
+
 def test_only_a_counted_small_side_is_broadcast(spark):
     rows, side = spark.range(100), spark.range(10)
     assert "BroadcastHashJoin" in physical_plan(rows.join(broadcast_if_small(side, max_rows=10), "id"))
