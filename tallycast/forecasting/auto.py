@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallycast.forecasting.frames import DEFAULT_HORIZON, extend, hold_out_last
 from tallycast.forecasting.importance import linear_importance
-from tallycast.forecasting.methods import Additive, BestOf, LastValue, SeasonalMedian, Theta
+from tallycast.forecasting.methods import Additive, BestState, LastValue, SeasonalMedian, Theta
 from tallycast.forecasting.per_series import PerSeriesModel
 from tallycast.functions.accuracy import measures
 from tallycast.functions.dates import Frequency
@@ -24,6 +24,7 @@ CANDIDATES = (SeasonalMedian, Theta, Additive, LastValue)
 MIN_EVALUATION_HISTORY = 28
 ONLY_SERIES = "series"
 CURRENT_VERSION = "current"
+STORED_TABLES = ("last_season", "evaluation", "importance")
 
 
 def _choice() -> Column:
@@ -32,16 +33,18 @@ def _choice() -> Column:
 
 @dataclass(frozen=True)
 class AutoForecastModel:
-    """The series it was fitted on, the model of each, and an honest test of the whole procedure.
+    """The model and final state of each series, and an honest test of the whole procedure.
 
     `evaluation` has `y` and `yhat` for each long enough series' last periods, and the `choice` of the
-    method behind them, which was chosen and fitted without them.
+    method behind them, which was chosen and fitted without them. Of the history only the `last_season`
+    is kept, to date the forecasts and to stand in for any that fail, so longer series make no larger model.
     """
 
     freq: Frequency
-    history: DataFrame
     fitted: PerSeriesModel
+    last_season: DataFrame
     evaluation: DataFrame
+    importance: DataFrame
 
     @classmethod
     def fit(
@@ -51,14 +54,20 @@ class AutoForecastModel:
         require_columns(df, {time: TIME, target: NUMBER} | ({series: ANY} if series else {}))
         named = df.withColumn("_series", F.col(series) if series else F.lit(ONLY_SERIES))
         history = materialize(fill_forward(to_panel(named, "_series", time, target, freq), freq).drop("is_filled"))
-        method = BestOf(freq.season_length, candidates=tuple(kind(freq.season_length) for kind in CANDIDATES))
+        method = BestState(freq.season_length, candidates=tuple(kind(freq.season_length) for kind in CANDIDATES))
         evaluation = method.forecast(hold_out_last(history, freq, min_history=MIN_EVALUATION_HISTORY))
-        fitted = method.fit(history.withColumn("step_no", F.lit(0)))
-        return cls(freq, history, fitted, evaluation.select(*PANEL_KEY, "y", "yhat", _choice().alias("choice")))
+        frame = extend(history, freq, horizon=0)
+        return cls(
+            freq,
+            method.fit(frame),
+            frame.filter(F.col("step_no") > -freq.season_length).drop("step_no"),
+            evaluation.select(*PANEL_KEY, "y", "yhat", _choice().alias("choice")),
+            linear_importance(history, freq),
+        )
 
     def forecast(self, periods: int = DEFAULT_HORIZON) -> DataFrame:
         """`unique_id, ds, yhat` for the periods after each series' end."""
-        return self.fitted.predict(extend(self.history, self.freq, periods)).select(*PANEL_KEY, "yhat")
+        return self.fitted.predict(extend(self.last_season, self.freq, periods)).select(*PANEL_KEY, "yhat")
 
     def evaluation_metrics(self) -> DataFrame:
         """Per series: the `method` now in use, and the `evaluated_method` with its errors, null if it is too short.
@@ -71,19 +80,19 @@ class AutoForecastModel:
         return choices.join(evaluated.agg(*measures("mae", "rmse", "mape", "bias")), "unique_id", "left")
 
     def feature_importance(self) -> DataFrame:
-        return linear_importance(self.history, self.freq)
+        """Per series and `feature`, its `importance` to a linear model of the whole history."""
+        return self.importance
 
     def save(self, location: Location) -> None:
-        location.write_frames(history=self.history, evaluation=self.evaluation)
+        location.write_frames(**{name: getattr(self, name) for name in STORED_TABLES})
         self.fitted.save(location)
         (location / "frequency.json").write_json(self.freq.value)
 
     @classmethod
     def load(cls, location: Location) -> AutoForecastModel:
         freq = Frequency((location / "frequency.json").read_json())
-        history = (location / "history").read_frame()
-        evaluation = (location / "evaluation").read_frame()
-        return cls(freq, history, PerSeriesModel.load(location), evaluation)
+        tables = {name: (location / name).read_frame() for name in STORED_TABLES}
+        return cls(freq, PerSeriesModel.load(location), **tables)
 
 
 def create_forecast_model(

@@ -2,7 +2,7 @@
 
 from tallycast.forecasting.methods.arima import AutoArima, Sarimax
 from tallycast.forecasting.methods.linear import Additive, LeastSquares
-from tallycast.forecasting.methods.selection import BestOf
+from tallycast.forecasting.methods.selection import BestOf, BestState
 from tallycast.forecasting.methods.simple import LastValue, SeasonalMedian
 from tallycast.forecasting.methods.smoothing import AutoEts, ComplexSmoothing, Theta
 
@@ -11,6 +11,7 @@ __all__ = [
     "AutoArima",
     "AutoEts",
     "BestOf",
+    "BestState",
     "ComplexSmoothing",
     "LastValue",
     "LeastSquares",

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tallycast.forecasting.frames import DEFAULT_HORIZON, DEFAULT_WINDOWS
-from tallycast.forecasting.per_series import Components, Parameters, Series, SeriesMethod
+from tallycast.forecasting.per_series import Components, Parameters, Series, SeriesMethod, StateMethod
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,28 @@ class BestOf(SeriesMethod):
                 return refitted | {"choice": np.array([choice]), "tested": tested, "backtest_mae": maes[tested]}
         return None
 
+    def _chosen(self, parameters: Parameters) -> SeriesMethod:
+        return self.candidates[int(parameters["choice"][0])]
+
     def extrapolate(self, parameters: Parameters, series: Series) -> Components:
-        return self.candidates[int(parameters["choice"][0])].extrapolate(parameters, series)
+        return self._chosen(parameters).extrapolate(parameters, series)
 
     def to_json(self) -> dict:
         return super().to_json() | {"candidates": [candidate.to_json() for candidate in self.candidates]}
+
+
+@dataclass(frozen=True)
+class BestState(BestOf):
+    """Keeps the winner's final state among its parameters, so that the history can be discarded.
+
+    Its forecasts always start where the fitted history ended.
+    """
+
+    candidates: tuple[StateMethod, ...] = ()
+
+    def estimate(self, series: Series) -> Parameters | None:
+        parameters = super().estimate(series)
+        return parameters and parameters | self._chosen(parameters).final_state(parameters, series)
+
+    def extrapolate(self, parameters: Parameters, series: Series) -> Components:
+        return self._chosen(parameters).project(parameters, series.future())

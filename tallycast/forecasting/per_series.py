@@ -43,6 +43,10 @@ class Series:
         """The series as it stood after `n_rows` rows."""
         return Series(self.y[:n_rows], self.days[: n_rows + horizon], self.regressors[: n_rows + horizon])
 
+    def future(self) -> Series:
+        """The targets without any history."""
+        return Series(self.y[:0], self.days[len(self.y) :], self.regressors[len(self.y) :])
+
     def last_season_repeated(self, season_length: int) -> np.ndarray:
         """The seasonal naive forecast, or the last value if there is less than a season."""
         return np.resize(self.y[-season_length:] if len(self.y) >= season_length else self.y[-1], self.horizon)
@@ -114,6 +118,22 @@ class SeriesMethod(ABC):
         return _by_series(frame, self).applyInArrow(forecast_series, FORECAST_COLUMNS)
 
 
+@dataclass(frozen=True)
+class StateMethod(SeriesMethod):
+    """A method whose forecast takes only a few numbers from the history, however long that is."""
+
+    @abstractmethod
+    def final_state(self, parameters: Parameters, series: Series) -> Parameters:
+        """Those numbers, under other names than the parameters."""
+
+    @abstractmethod
+    def project(self, state: Parameters, future: Series) -> Components:
+        """The forecast's parts, from the parameters together with the final state."""
+
+    def extrapolate(self, parameters: Parameters, series: Series) -> Components:
+        return self.project(parameters | self.final_state(parameters, series), series.future())
+
+
 @dataclass(frozen=True)
 class PerSeriesModel:
     """A method and the table of `unique_id, parameters` that it fitted."""

@@ -7,7 +7,10 @@ import pytest
 
 from tallycast.forecasting.auto import AutoForecastModel
 from tallycast.forecasting.evaluation import rank_ensembles
+from tallycast.forecasting.frames import extend
+from tallycast.forecasting.methods import BestOf
 from tallycast.forecasting.per_series import PerSeriesModel
+from tallycast.functions.dates import Frequency
 from tallycast.jobs import shared_model_forecasting as shared
 from tallycast.jobs import statistical_forecasting as statistical
 from tallycast.jobs.inputs import REGRESSORS, Inputs
@@ -49,6 +52,18 @@ def test_errors_stand_beside_the_method_that_made_them(spark):
     )
 
 
+def test_a_saved_model_forecasts_as_from_the_whole_history_without_holding_it(spark, run):
+    noise = np.random.default_rng(0).normal(size=(4, 403))
+    week = np.resize([9.0, 2, 0, 4, -3, -5, -7], 403)
+    series = {"trend": np.arange(403) + week + noise[0], "walk": noise[1].cumsum(), "flat": 50 + week + noise[2]}
+    panel = make_panel(spark, series | {"short": noise[3, :2]}, "D")
+    AutoForecastModel.fit(panel, "ds", "y", "unique_id").save(run)
+    model = AutoForecastModel.load(run)
+    from_history = BestOf(7, candidates=model.fitted.method.candidates).forecast(extend(panel, Frequency.DAILY, 45))
+    assert_same_rows(model.forecast(45), from_history.select("unique_id", "ds", "yhat"))
+    assert model.last_season.count() == 3 * 7 + 2
+
+
 def test_an_unfinished_month_changes_no_monthly_forecast(spark, tmp_path):
     def forecast(name: str, orders: list[tuple]):
         lines = spark.createDataFrame([(no, *order) for no, order in enumerate(orders)], LINE_COLUMNS)
