@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 # HTML elements by the part that they play.
@@ -29,10 +31,23 @@ FURNITURE_WORDS = frozenset(
     related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
+# First words of names that give an element's topic or state instead of its part, as in "tag-cookies".
+QUALIFIERS = frozenset("category has no tag topic with without".split())
+# First words of names, and enclosing elements, that make a header part of the content, as in "post-header".
+CONTENT_WORDS = frozenset("article entry post story".split())
+HEADER_OWNERS = ("article", "main", "thead")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@lru_cache(maxsize=4_096)
+def _furniture_words(name: str) -> frozenset[str]:
+    """The words by which one class, id or role marks an element as furniture."""
+    first, *others = [word.lower() for word in _NAME_WORD.findall(name)] or [""]
+    words = frozenset() if first in QUALIFIERS else FURNITURE_WORDS.intersection([first, *others])
+    return words - {"header"} if first in CONTENT_WORDS else words
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """A block element, which holds the lines from `first_line` up to `end_line`."""
@@ -87,13 +102,17 @@ class LineReader(HTMLParser):
                 self._block.end_line, self._block = len(self.lines), self._block.parent
             self._n_silencing -= silences
 
+    def _is_inside(self, tags: Iterable[str]) -> bool:
+        return any(map(self._n_open.get, tags))
+
     def _is_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
         words = {tag} & FURNITURE
-        if attributes:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            words |= FURNITURE_WORDS.intersection(word.lower() for word in _NAME_WORD.findall(names))
-        # The header of an article holds its headline.
-        return bool(words - {"header"} if self._n_open["article"] else words)
+        # Classes in a listing name kinds of tokens, and ids in a heading repeat its words.
+        if attributes and not self._is_inside(("pre", "code")):
+            is_heading = tag in HEADINGS or self._is_inside(HEADINGS)
+            naming = ("class", "itemprop", "role") if is_heading else ("class", "id", "itemprop", "role")
+            words = words.union(*map(_furniture_words, " ".join(attributes.get(key) or "" for key in naming).split()))
+        return bool(words) and not (words == {"header"} and self._is_inside(HEADER_OWNERS))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)

@@ -31,6 +31,12 @@ LAYOUTS = {
     "lead and sections": f"<main><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}<section><h2>{BLOCKS[2]}</h2><p>{BLOCKS[3]}"
     f"</section><section><p>{BLOCKS[4]}</section></main>{LINKS}",
     "nested comments": f"<article>{STORY}<section><article>{CHATTER}</article></section></article>",
+    "topics in the class": f"<article class='post tag-cookies category-social has-comments'>{STORY}</article>"
+    f"<div class='comments'>{CHATTER}</div>",
+    "header of a post": f"<div class='site-header'><h1>Site</h1></div><div class='post'><div class='post-header'>"
+    f"{STORY.replace('</h1>', '</h1></div>')}</div>",
+    "header in main": f"<header><h1>Site</h1></header><main><header>{STORY.replace('</h1>', '</h1></header>')}</main>",
+    "microdata comments": f"<article>{STORY}<div itemprop='comment'>{CHATTER}</div></article>",
     "table cells": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}</tr></table>",
 }
 
@@ -41,6 +47,20 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(head + LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ("<h2 id='related-work'>Related work</h2>", ["Related work"]),
+        ("<h2><span id='Social_life'>Social life</span></h2>", ["Social life"]),
+        ("<pre><code>x = 1 <span class='token comment'># one</span></code></pre>", ["x = 1 # one"]),
+        ("<table><thead><tr class='header'><th>Year</tr></thead><tr><td>2024</table>", ["Year", "2024"]),
+        ("<h2 class='share-title'>Pass it on</h2><span class='sponsored'>Buy now</span>", []),
+    ],
+)
+def test_names_that_only_sound_like_furniture_lose_no_text(markup, blocks):
+    assert main_text(f"<article>{STORY}{markup}</article>").split("\n") == BLOCKS + blocks
+
+
 def test_references_white_space_and_broken_markup():
     page = "<article><p> caf&eacute; &amp;\n\t&#x1F600; <b>in<i>line</b> <a href=x>link</a></em><!-- note --><p>1 < 2"
     assert main_text(page) == "café & 😀 inline link\n1 < 2"
