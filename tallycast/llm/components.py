@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.frames import settle
+from tallycast.plans.joins import join_lookup
 
 
 def _rename(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    renamed = edges.join(leaders.withColumnRenamed("node", end), end)
+    renamed = join_lookup(edges, leaders.withColumnRenamed("node", end), [end])
     return renamed.withColumn(end, F.col("component")).drop("component")
 
 
@@ -19,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node takes the name of the first among itself and its neighbours, and edges
     between equal names disappear. Steps alternate between numeric order, which folds stars at once, and
     a hashed order, which shortens long chains by a constant factor. Neighbours are reduced map-side, and
-    adaptive execution splits the joins of a node that has very many.
+    the rows of a node that has very many, or of a huge component, are joined without a shuffle.
     """
     steps = []
     for step in count():
@@ -34,6 +35,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = steps.pop()
     for leaders in reversed(steps):
         later = components.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        followed = leaders.join(later, "component", "left")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+        followed = join_lookup(leaders, later, ["component"], "left")
+        components = settle(followed.select("node", F.coalesce("final", "component").alias("component")))
     return components

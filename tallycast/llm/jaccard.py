@@ -28,10 +28,12 @@ from tallycast.llm.components import connected_components
 from tallycast.llm.frames import ROW_KEY, join_skewed, row_key, settle
 from tallycast.llm.texts import TextBatch, text_function
 from tallycast.plans.execution import spread
+from tallycast.plans.joins import join_lookup
 
 TILE_SETS = 512
 # A set with more shingles than this takes the room of several in its tile.
 SHINGLES_PER_SET = 1_024
+TILES_PER_BLOCK = 64
 WORDS_PER_STEP = 1 << 20
 
 _SET_KEY = ["set_sum", "set_mix"]
@@ -124,6 +126,20 @@ def _with_tiles(members: DataFrame, tile_sets: int) -> DataFrame:
     return settle(join_skewed(members, families, ["family"], "room").withColumn("tile", tile).drop("family", "room"))
 
 
+def _join_in_blocks(postings: DataFrame, offers: DataFrame) -> DataFrame:
+    """Join on `shingle`. If many tiles have it, they are dealt into blocks, and each pair of blocks has its own key."""
+    n_blocks = F.ceil(F.count("*") / TILES_PER_BLOCK).alias("n_blocks")
+    crowded = settle(offers.groupBy("shingle").agg(n_blocks).filter("n_blocks > 1"))
+
+    def deal(rows: DataFrame, tile: str, own: str, opposite: str) -> DataFrame:
+        count = F.coalesce("n_blocks", F.lit(1))
+        blocks = {own: F.pmod(tile, count), opposite: F.explode(F.sequence(F.lit(0), count - 1))}
+        return join_lookup(rows, crowded, ["shingle"], "left").withColumns(blocks).drop("n_blocks")
+
+    dealt_offers = deal(offers, "other_tile", "other_block", "block")
+    return deal(postings, "tile", "block", "other_block").join(dealt_offers, ["shingle", "block", "other_block"])
+
+
 def _tiles_to_visit(members: DataFrame, threshold: Fraction) -> DataFrame:
     """For each group of each tile, every `other_tile` in which some prefix meets its own early enough for a link."""
     groups = members.select("tile", "group", "size", "prefix", F.size("shared").alias("n_shared")).distinct()
@@ -134,7 +150,7 @@ def _tiles_to_visit(members: DataFrame, threshold: Fraction) -> DataFrame:
     offers = postings.groupBy("shingle", F.col("tile").alias("other_tile")).agg(
         F.min("size").alias("other_size"), F.max("max_partner").alias("other_max_partner")
     )
-    meetings = postings.join(offers, "shingle").filter("other_size <= max_partner AND size <= other_max_partner")
+    meetings = _join_in_blocks(postings, offers).filter("other_size <= max_partner AND size <= other_max_partner")
     return meetings.select("tile", "group", "other_tile").distinct()
 
 
@@ -212,8 +228,8 @@ def _classify(docs: DataFrame, n_words: int, threshold: float, tile_sets: int) -
     components = connected_components(links.select(F.col("node").alias("left"), F.col("root").alias("right")))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = settle(components.join(degrees, "node").join(sets.select("node", "first"), "node"))
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    verdicts = sets.join(linked.drop("first").join(leaders, "component"), "node", "left").select(
+    leaders = settle(linked.groupBy("component").agg(F.min("first").alias("leader")))
+    verdicts = sets.join(join_lookup(linked.drop("first"), leaders, ["component"]), "node", "left").select(
         *_SET_KEY,
         "copies",
         F.coalesce("leader", "first").alias("first"),

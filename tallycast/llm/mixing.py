@@ -17,7 +17,7 @@ from tallycast.functions.randomness import DEFAULT_SEED, random_long
 from tallycast.llm.frames import settle
 from tallycast.llm.texts import text_function
 from tallycast.plans.execution import union_all
-from tallycast.plans.joins import broadcast_if_small, join_groups
+from tallycast.plans.joins import join_groups, join_lookup
 from tallycast.plans.ordering import POSITION, with_position
 
 DRAW_BITS = 60
@@ -63,9 +63,9 @@ def _targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
 def _thresholds(draws: DataFrame, shortfalls: DataFrame) -> DataFrame:
     """For each source and budget, the draw below which the documents' sizes add up closest to `missing`."""
     earlier = Window.partitionBy("source", "budget").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    boundaries = broadcast_if_small(shortfalls.withColumn("bucket", F.lit(0).cast("long")))
+    boundaries = settle(shortfalls.withColumn("bucket", F.lit(0).cast("long")))
     for shift in range(DRAW_BITS, 0, -BUCKET_BITS):
-        inside = join_groups(
+        inside = join_lookup(
             draws.withColumn("bucket", F.shiftright("draw", shift)),
             boundaries.select("source", "budget", "bucket", "missing"),
             ["source", "bucket"],
@@ -75,7 +75,7 @@ def _thresholds(draws: DataFrame, shortfalls: DataFrame) -> DataFrame:
             F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
         )
         remaining = histogram.withColumn("missing", F.col("missing") - F.zeroifnull(F.sum("words").over(earlier)))
-        boundaries = broadcast_if_small(remaining.filter("missing >= 0 AND missing < words"))
+        boundaries = settle(remaining.filter("missing >= 0 AND missing < words"))
         if boundaries.filter("lowest < highest").isEmpty():
             break
     takes_last = (2 * F.col("missing") >= F.col("words")).cast("long")
@@ -110,15 +110,15 @@ class MixPlan:
         )
         draws = sizes.filter("size > 0").select("source", "size", _draw(seed).alias("draw"))
         thresholds = _thresholds(draws, targets.filter("missing > 0").select("source", "budget", "missing"))
-        self.sources = broadcast_if_small(join_groups(targets, thresholds, ["source", "budget"], "left"))
+        self.sources = settle(join_groups(targets, thresholds, ["source", "budget"], "left"))
 
     def with_copies(self, docs: DataFrame) -> DataFrame:
         """One row per document and `budget`, with its number of `copies` and its `source_size` and `target`."""
         shown = ["budget", "source_size", "target"]
-        plan = self.sources.select(F.struct("*").alias("copies"))
+        plan = self.sources.select("source", F.struct("*").alias("copies"))
         entry = F.col("copies")
         copies = entry["passes"] + (_draw(self.seed) < F.zeroifnull(entry["threshold"])).cast("long")
-        planned = docs.drop("copies").join(plan, F.col("source").eqNullSafe(entry["source"]))
+        planned = join_lookup(docs.drop("copies"), plan, ["source"])
         return planned.withColumns({**{name: entry[name] for name in shown}, "copies": copies})
 
     def mix(self, docs: DataFrame, budget: float = 1.0) -> DataFrame:

@@ -17,8 +17,12 @@ def sizes(spark):
 
 
 @pytest.fixture(scope="module")
-def plan(spark, sizes):
-    weights = spark.createDataFrame([("hot", 1.0), ("tiny", 5.0), (None, 1.0)], WEIGHT_COLUMNS)
+def weights(spark):
+    return spark.createDataFrame([("hot", 1.0), ("tiny", 5.0), (None, 1.0)], WEIGHT_COLUMNS)
+
+
+@pytest.fixture(scope="module")
+def plan(sizes, weights):
     return MixPlan(sizes, weights, budgets=(0.3, 1.0))
 
 
@@ -45,6 +49,12 @@ def test_a_smaller_budget_takes_part_of_a_larger_one_without_a_sort(plan, sizes)
     assert "Sort" not in physical_plan(large)
 
 
+def test_too_many_sources_to_broadcast_give_the_same_mix(plan, sizes, weights, request):
+    expected = row_counts(plan.mix(sizes))
+    request.getfixturevalue("with_large_lookups")
+    assert row_counts(MixPlan(sizes, weights).mix(sizes)) == expected
+
+
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
     sources = spark.createDataFrame([("b",), (None,), ("Z",), ("ä",), ("",), ("b",)], "source string")
     assert dict(cyclic_weights(sources, (1, 2, 3)).collect()) == {"": 1, "Z": 2, "b": 3, "ä": 1, None: 2}
