@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycast.forecasting.backtest import fill_with_baseline, last_date
 from tallycast.forecasting.baselines import forecast_baselines
-from tallycast.forecasting.frames import Forecaster, hold_out_until, is_history
+from tallycast.forecasting.frames import DEFAULT_HORIZON, Forecaster, hold_out_until, is_history
 from tallycast.functions.dates import Frequency
 from tallycast.operators.panel import PANEL_KEY, fill_zero_until, whole_series
 from tallycast.plans.execution import materialize, run_concurrently
@@ -27,16 +27,31 @@ def compare_grains(
     last = last_date(panel)
     members = groups.select("unique_id", by, F.to_json(F.struct(by)).alias("group_id"))
     series = materialize(
-        hold_out_until(fill_zero_until(panel, last, freq), last, freq)
+        hold_out_until(panel, last, freq)
         .withColumn("has_history", F.bool_or(is_history()).over(whole_series()))
         .filter("has_history")
         .join(members, "unique_id")
+        .select(*PANEL_KEY, "y", "group_id")
     )
-    by_group = series.groupBy(F.col("group_id").alias("unique_id"), "ds", "step_no")
-    totals = materialize(by_group.agg(F.round(F.sum("y"), DECIMALS).alias("y")))
 
-    def forecast(frame: DataFrame) -> DataFrame:
-        return materialize(fill_with_baseline(forecaster.forecast(frame), frame, "mean", freq.season_length))
+    def filled(sparse: DataFrame) -> DataFrame:
+        """Absent periods may far outnumber the others, so their zeros are made only where they are consumed."""
+        return hold_out_until(fill_zero_until(sparse, last, freq), last, freq)
+
+    by_group = series.groupBy(F.col("group_id").alias("unique_id"), "ds")
+    totals = materialize(filled(by_group.agg(F.round(F.zeroifnull(F.sum("y")), DECIMALS).alias("y"))))
+
+    def forecast(sparse: DataFrame) -> DataFrame:
+        forecasts = forecaster.forecast(filled(sparse))
+        is_modelled = ~F.col("fallback") if "fallback" in forecasts.columns else F.lit(True)
+        modelled = materialize(forecasts.filter(is_modelled).select(*PANEL_KEY, "y", "yhat"))
+        complete = modelled.groupBy("unique_id").agg(F.count("yhat").alias("n")).filter(F.col("n") == DEFAULT_HORIZON)
+        others = filled(sparse.join(complete, "unique_id", "left_anti"))
+        return materialize(
+            modelled.join(complete, "unique_id", "left_semi")
+            .withColumn("fallback", F.lit(False))
+            .unionByName(fill_with_baseline(modelled, others, "mean", freq.season_length).drop("step_no"))
+        )
 
     of_series, direct = run_concurrently(panel.sparkSession, lambda: forecast(series), lambda: forecast(totals))
     of_series = of_series.join(members, "unique_id")
