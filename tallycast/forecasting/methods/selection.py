@@ -1,10 +1,12 @@
 """Choosing, for each series, the method that would have forecast its recent past best."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from tallycast.forecasting.frames import DEFAULT_HORIZON, DEFAULT_WINDOWS
+from tallycast.forecasting.methods.estimation import in_groups
 from tallycast.forecasting.per_series import Components, Parameters, Series, SeriesMethod, StateMethod
 
 
@@ -24,24 +26,41 @@ class BestOf(SeriesMethod):
     horizon: int = DEFAULT_HORIZON
     n_windows: int = DEFAULT_WINDOWS
 
-    def _backtest_mae(self, candidate: SeriesMethod, series: Series) -> float:
-        cutoffs = len(series.y) - self.horizon * np.arange(1, self.n_windows + 1)
-        errors = []
-        for cutoff in cutoffs[cutoffs >= self.season_length]:
-            earlier = series.as_of(cutoff, self.horizon)
-            components = candidate.try_extrapolate(candidate.try_estimate(earlier), earlier)
-            if not components:
-                return np.inf
-            errors.append(series.y[cutoff : cutoff + self.horizon] - sum(components.values()))
-        return np.abs(errors).mean() if errors else np.inf
+    def _backtest_maes(self, batch: Sequence[Series]) -> np.ndarray:
+        """By [series, candidate]; infinite where a series has no window or a candidate fails in one."""
+        owners, windows, actuals = [], [], []
+        for no, series in enumerate(batch):
+            cutoffs = len(series.y) - self.horizon * np.arange(1, self.n_windows + 1)
+            for cutoff in cutoffs[cutoffs >= self.season_length]:
+                owners.append(no)
+                windows.append(series.as_of(cutoff, self.horizon))
+                actuals.append(series.y[cutoff : cutoff + self.horizon])
+        maes = np.full((len(batch), len(self.candidates)), np.inf)
+        tested, firsts, counts = np.unique(owners, return_index=True, return_counts=True)
+        for position, candidate in enumerate(self.candidates if windows else ()):
+            forecasts = candidate.try_extrapolate_batch(candidate.try_estimate_batch(windows), windows)
+            errors = np.array(actuals, float)
+            for error, components in zip(errors, forecasts):
+                error -= sum(components.values()) if components else np.inf
+            for no, first, count in zip(tested, firsts, counts):
+                maes[no, position] = np.abs(errors[first : first + count]).mean()
+        return maes
+
+    def estimate_batch(self, batch: Sequence[Series]) -> list[Parameters | None]:
+        maes = self._backtest_maes(batch)
+        fits: list[Parameters | None] = [None] * len(batch)
+        for choices in np.argsort(maes, axis=1, kind="stable").T.tolist():
+            unfitted = [(choice, no) for no, choice in enumerate(choices) if not fits[no]]
+            for choice, numbers in in_groups(unfitted, len(batch)):
+                refits = self.candidates[choice].try_estimate_batch([batch[no] for no in numbers])
+                for no, refitted in zip(numbers, refits):
+                    tested = np.flatnonzero(np.isfinite(maes[no]))
+                    search = {"choice": np.array([choice]), "tested": tested, "backtest_mae": maes[no, tested]}
+                    fits[no] = refitted and refitted | search
+        return fits
 
     def estimate(self, series: Series) -> Parameters | None:
-        maes = np.array([self._backtest_mae(candidate, series) for candidate in self.candidates])
-        tested = np.flatnonzero(np.isfinite(maes))
-        for choice in np.argsort(maes, kind="stable"):
-            if refitted := self.candidates[choice].try_estimate(series):
-                return refitted | {"choice": np.array([choice]), "tested": tested, "backtest_mae": maes[tested]}
-        return None
+        return self.estimate_batch([series])[0]
 
     def _chosen(self, parameters: Parameters) -> SeriesMethod:
         return self.candidates[int(parameters["choice"][0])]
@@ -62,9 +81,9 @@ class BestState(BestOf):
 
     candidates: tuple[StateMethod, ...] = ()
 
-    def estimate(self, series: Series) -> Parameters | None:
-        parameters = super().estimate(series)
-        return parameters and parameters | self._chosen(parameters).final_state(parameters, series)
+    def estimate_batch(self, batch: Sequence[Series]) -> list[Parameters | None]:
+        fits = super().estimate_batch(batch)
+        return [fit and fit | self._chosen(fit).final_state(fit, series) for fit, series in zip(fits, batch)]
 
     def extrapolate(self, parameters: Parameters, series: Series) -> Components:
         return self._chosen(parameters).project(parameters, series.future())
