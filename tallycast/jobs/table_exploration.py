@@ -86,7 +86,8 @@ def top_correlation_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest and five smallest order quantities of each series."""
-    return outliers.extreme_values(Inputs(spark, data_dir).quantities(), "quantity", "line_id", by=["unique_id"])
+    lines = Inputs(spark, data_dir).table("demand_lines").filter(F.col("unique_id").isNotNull())
+    return outliers.extreme_values(lines, "quantity", "line_id", by=["unique_id"], distinct=True)
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

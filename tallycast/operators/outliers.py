@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import as_column, finite, iqr_fences, is_finite, is_true
-from tallycast.functions.reshape import one_row_each
 from tallycast.operators.panel import whole_series
 from tallycast.plans.distribution import QUARTILES, Distribution
 from tallycast.plans.execution import materialize
@@ -70,19 +69,24 @@ def treatments(value: Column | str) -> dict[str, Column]:
     }
 
 
-def extreme_values(df: DataFrame, column: str, key: str, by: Sequence[str] = (), k: int = 5) -> DataFrame:
+def extreme_values(
+    df: DataFrame, column: str, key: str, by: Sequence[str] = (), k: int = 5, distinct: bool = False
+) -> DataFrame:
     """The `k` largest and smallest finite values per group, by `side` and `rank_no`; ties go to the smaller key.
 
-    Spark applies the rank limit before the shuffle, so a hot group sends `k` rows per task.
+    Spark applies the rank limit before the shuffle, so a hot group sends `k` rows per task. With `distinct`,
+    rows of one group, key and value count once. They share a rank and are merged only after the limit, so
+    no task holds more of the table than its own input split.
     """
-    sides = one_row_each({"high": -finite(column), "low": finite(column)}, "side", "_order")
-    ranking = Window.partitionBy(*by, "side").orderBy("_order", key)
-    return (
-        df.filter(is_finite(column))
-        .select(*by, key, column, sides)
-        .select(*by, "side", F.row_number().over(ranking).alias("rank_no"), key, column)
-        .filter(F.col("rank_no") <= k)
-    )
+    rows = df.filter(is_finite(column)).select(*by, key, column)
+    rank = F.dense_rank() if distinct else F.row_number()
+
+    def side(name: str, order: Column) -> DataFrame:
+        ranked = rows.withColumn("rank_no", rank.over(Window.partitionBy(*by).orderBy(order, key)))
+        kept = ranked.filter(F.col("rank_no") <= k).select(*by, F.lit(name).alias("side"), "rank_no", key, column)
+        return kept.distinct() if distinct else kept
+
+    return side("high", as_column(column).desc()).union(side("low", as_column(column).asc()))
 
 
 def _event_cover(events: DataFrame) -> DataFrame:
