@@ -15,7 +15,7 @@ from tallycast.forecasting.per_series import PerSeriesModel
 from tallycast.functions.accuracy import measures
 from tallycast.functions.dates import Frequency
 from tallycast.operators.panel import PANEL_KEY, fill_forward, to_panel
-from tallycast.plans.execution import materialize
+from tallycast.plans.execution import materialize, spread
 from tallycast.sources.model_store import ModelStore
 from tallycast.sources.storage import Location
 from tallycast.sources.tables import ANY, NUMBER, TIME, load_query, load_table, require_columns
@@ -53,7 +53,9 @@ class AutoForecastModel:
         """Sum the rows per series and period, fill gaps forward and fit. Without `series`, all rows are one."""
         require_columns(df, {time: TIME, target: NUMBER} | ({series: ANY} if series else {}))
         named = df.withColumn("_series", F.col(series) if series else F.lit(ONLY_SERIES))
-        history = materialize(fill_forward(to_panel(named, "_series", time, target, freq), freq).drop("is_filled"))
+        filled = materialize(fill_forward(to_panel(named, "_series", time, target, freq), freq).drop("is_filled"))
+        # Left to the windows below, the shuffle would be merged into too few tasks for the fits that follow it.
+        history = spread(filled, "unique_id")
         method = BestState(freq.season_length, candidates=tuple(kind(freq.season_length) for kind in CANDIDATES))
         evaluation = method.forecast(hold_out_last(history, freq, min_history=MIN_EVALUATION_HISTORY))
         frame = extend(history, freq, horizon=0)
